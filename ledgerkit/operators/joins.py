@@ -1,0 +1,26 @@
+"""Join helpers.
+
+``broadcast_if_small`` broadcasts a side only after proving its size: it
+counts at most ``max_rows + 1`` rows (a limited scan) and broadcasts only
+when the side fits. Larger sides stay as plain frames, and Spark picks a
+shuffle join, with adaptive execution splitting skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> int:
+    """The row count of ``df`` if it is at most ``max_rows``, else ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if row_count_at_most(df, max_rows) <= max_rows:
+        return F.broadcast(df)
+    return df
