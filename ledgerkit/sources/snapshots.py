@@ -62,15 +62,42 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+class SnapshotSet:
+    """A new, uncommitted set folder under ``root``; tables are added, then the set is committed."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        self.spark = spark
+        set_id = name or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        self.folder = f"{root.rstrip('/')}/{set_id}"
+        self.tables: list[str] = []
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` as table ``name`` of the set and return it read back."""
+        path = f"{self.folder}/{name}"
+        frame.write.mode("overwrite").parquet(path)
+        self.tables.append(name)
+        return self.spark.read.parquet(path)
+
+    def commit(self, meta: dict | None = None) -> str:
+        write_text(self.spark, f"{self.folder}/{MARKER}",
+                   json.dumps({"tables": sorted(self.tables), **(meta or {})}))
+        return self.folder
+
+    def committed(self) -> bool:
+        return path_exists(self.spark, f"{self.folder}/{MARKER}")
+
+
+def read_marker(spark: SparkSession, folder: str) -> dict:
+    return json.loads(read_text(spark, f"{folder}/{MARKER}"))
+
+
 def write_snapshot_set(spark: SparkSession, root: str, frames: dict[str, DataFrame],
                        meta: dict | None = None) -> str:
     """Write every frame to ``root/<set>/<name>`` and commit the set; return its folder."""
-    set_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-    folder = f"{root.rstrip('/')}/{set_id}"
+    snap = SnapshotSet(spark, root)
     for name, frame in frames.items():
-        frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    write_text(spark, f"{folder}/{MARKER}", json.dumps({"tables": sorted(frames), **(meta or {})}))
-    return folder
+        snap.write(name, frame)
+    return snap.commit(meta)
 
 
 def latest_snapshot_set(spark: SparkSession, root: str) -> str | None:
