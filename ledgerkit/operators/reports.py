@@ -205,3 +205,51 @@ def order_counts_by_week(headers: DataFrame, lines: DataFrame) -> DataFrame:
             .groupBy("calendar_year", "week_of_year")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("line_count")))
+
+
+def hot_products(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products taking at least ``min_share`` of all place calls, with their share.
+
+    Per-product counts come from a partial (map-side) aggregate, so each task
+    sends one row per product it saw; the counts are exact, which is well
+    inside any heavy-hitter error bound and cheaper than a second sketch pass.
+    """
+    calls = actions.where((F.col("action") == "place") & F.col("product_id").isNotNull())
+    counts = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return (counts.join(F.broadcast(total), how="inner", on=F.lit(True))
+            .select("product_id", (F.col("_n") / F.col("_total")).alias("share"))
+            .where(F.col("share") >= F.lit(min_share)))
+
+
+def distinct_customers_per_day(headers: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null customers per order day.
+
+    Uses a DataSketches HLL sketch per day (relative error about
+    1.04 / sqrt(2^lg_config_k), under 1% by default). Small days stay in the
+    sketch's exact list mode, and the sketches merge across tasks, so a busy
+    day never gathers its customers in one place.
+    """
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_config_k)
+    return (headers.groupBy(F.to_date("order_date").alias("order_day"))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+                 .alias("distinct_customers")))
+
+
+def line_total_quantiles(lines: DataFrame, products: DataFrame,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Exact line counts and approximate median and 90th percentile of line totals per category.
+
+    ``percentile_approx`` keeps a bounded summary per group and task, so a
+    large category is not gathered in one place; its rank error is at most
+    1/accuracy of the group size.
+    """
+    prods = broadcast_if_small(products.select("product_id", "category_id"))
+    totals = (lines.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+              .select("product_id", line_total(F.col("quantity"), F.col("unit_price"))
+                      .cast("double").alias("total"))
+              .join(prods, "product_id"))
+    q = F.percentile_approx("total", [0.5, 0.9], accuracy)
+    return (totals.groupBy("category_id")
+            .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
+            .select("category_id", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

@@ -79,3 +79,29 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, value: str,
                                                  F.col("_off") + F.col("_lpeak")))
         out = out.drop("_lpeak", "_prev_peak")
     return out.drop("_chunk", "_lcum", "_off")
+
+
+def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
+                   chunk: Column) -> DataFrame:
+    """Add ``_prev`` (``value`` of the previous row per key in ``order``) and ``_has_prev``.
+
+    Rows are cut into chunks by ``chunk`` (which must not decrease along
+    ``order``); each chunk is ordered by its own window, and the first row of
+    a chunk takes the last value of the key's previous non-empty chunk from a
+    small per-chunk table.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    rows = (rows.withColumn("_lprev", F.lag(value).over(w))
+            .withColumn("_first", F.row_number().over(w) == 1))
+    last = rows.groupBy(*keys, "_chunk").agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_clast"))
+    before = Window.partitionBy(*keys).orderBy("_chunk")
+    last = (last.withColumn("_cprev", F.lag("_clast").over(before))
+            .withColumn("_cany", F.lag(F.lit(1)).over(before).isNotNull())
+            .select(*keys, "_chunk", "_cprev", "_cany"))
+    out = rows.join(broadcast_if_small(last), [*keys, "_chunk"])
+    return (out.withColumn("_prev", F.when(F.col("_first"), F.col("_cprev"))
+                           .otherwise(F.col("_lprev")))
+            .withColumn("_has_prev", ~F.col("_first") | F.col("_cany"))
+            .drop("_chunk", "_lprev", "_first", "_cprev", "_cany"))

@@ -119,3 +119,16 @@ def order_dates_through_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 def single_order_lines(spark: SparkSession, base_dir: str, order_id: int = 100000007) -> DataFrame:
     """All lines of one order; the filter reaches the Parquet scan."""
     return read_table(spark, base_dir, "order_lines").where(F.col("order_id") == F.lit(order_id))
+
+
+def approx_hot_products_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hot_products(read_table(spark, base_dir, "order_actions"))
+
+
+def approx_distinct_customers_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.distinct_customers_per_day(read_table(spark, base_dir, "order_headers"))
+
+
+def approx_line_total_quantiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.line_total_quantiles(read_table(spark, base_dir, "order_lines"),
+                                        read_table(spark, base_dir, "products"))
