@@ -4,18 +4,25 @@ A call is admitted when the product's current stock covers its quantity;
 then the stock falls by the quantity (negative quantities raise it). A
 rejected call uses no stock, so a later, smaller call may pass: stock 10 with
 calls 6, 6, 4 admits the first and the third. A running sum alone gets this
-wrong, so the decision runs in two phases.
+wrong, so the decision runs in two phases, both parallel within a product.
 
-1. Parallel phase. While every call is admitted, the stock before call j is
+1. Head. While every call is admitted, the stock before call j is
    ``S - cum(j-1)``, and call j passes iff ``S >= cum(j)``. So all calls up to
    the first j with ``max(cum(1..j)) > S`` are admitted. ``prefix_scan``
-   computes the running sum and its running maximum in chunks, so even a
-   product that takes a third of all calls is spread over many tasks.
-2. Tail phase. From the first rejection on, decisions depend on each other.
-   Those rows are range-partitioned by product and streamed in ``seq`` order
-   through a constant-memory fold (``mapInPandas``), one Arrow batch at a time.
-   Only products whose demand outruns their stock reach this phase, and only
-   with the calls after their first rejection.
+   computes the running sum and its running maximum in seq-range chunks.
+2. Tail. From the first rejection on, decisions depend on each other, but
+   the stock is then small: it starts at ``r`` (below the rejected quantity),
+   falls only to values >= min(r, 0) and rises only by the tail's negative
+   quantities. Over that range ``[lo, hi]`` each seq chunk computes, in
+   parallel, its transfer function (stock after the chunk for every possible
+   stock before it) by running all start values at once with numpy. The
+   functions of a product's chunks (a small table) are chained to find each
+   chunk's true start, and every chunk then folds its rows from that start,
+   again in parallel. A product whose range is wider than
+   ``MAX_TAIL_RANGE`` folds its tail in one ordered pass instead.
+
+All folds stream rows sorted by (product, chunk, seq) through
+``mapInPandas`` with constant state, one Arrow batch at a time.
 """
 
 from __future__ import annotations
@@ -29,30 +36,72 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.operators.joins import broadcast_if_small
-from ledgerkit.operators.scan import prefix_scan
+from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, prefix_scan
 
 DECISION_COLUMNS = ["_stock0", "_known", "accepted", "stock_after"]
+MAX_TAIL_RANGE = 1024
 
+TRANSFER_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("_chunk", T.LongType()),
+    T.StructField("_f", T.ArrayType(T.LongType()))])
 
-def _fold_tail(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential fold over rows sorted by (product_id, seq); state is one stock value."""
-    product = None
+
+def _transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per (product, chunk): stock after the chunk for every start stock in [lo, hi]."""
+    key = None
+    state = None
+    for pdf in batches:
+        prods = pdf["product_id"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy()
+        cand = pdf["_cand"].to_numpy(dtype=bool)
+        qty = pdf["_q"].to_numpy(dtype=np.int64)
+        lo = pdf["_lo"].to_numpy(dtype=np.int64)
+        hi = pdf["_hi"].to_numpy(dtype=np.int64)
+        done = []
+        for i in range(len(pdf)):
+            if key != (prods[i], chunks[i]):
+                if key is not None:
+                    done.append((key[0], key[1], state.tolist()))
+                key = (prods[i], chunks[i])
+                state = np.arange(lo[i], hi[i] + 1, dtype=np.int64)
+            if cand[i]:
+                np.subtract(state, qty[i], out=state, where=state >= qty[i])
+        if done:
+            yield pd.DataFrame(done, columns=["product_id", "_chunk", "_f"])
+    if key is not None:
+        yield pd.DataFrame([(key[0], key[1], state.tolist())], columns=["product_id", "_chunk", "_f"])
+
+
+def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One product's chunk functions in order: the true start stock of every chunk."""
+    pdf = pdf.sort_values("_chunk")
+    stock = int(pdf["_r"].iloc[0])
+    lo = int(pdf["_lo"].iloc[0])
+    starts = []
+    for f in pdf["_f"]:
+        starts.append(stock)
+        stock = int(f[stock - lo])
+    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(),
+                         "_chunk": pdf["_chunk"].to_numpy(), "_start": starts})
+
+
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold rows sorted by (product, chunk, seq) from each chunk's start stock."""
+    key = None
     stock = 0
     for pdf in batches:
         n = len(pdf)
         prods = pdf["product_id"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy()
         cand = pdf["_cand"].to_numpy(dtype=bool)
         qty = pdf["_q"].to_numpy(dtype=np.int64)
-        start = pdf["_stock0"].to_numpy(dtype=np.int64)
-        cum = pdf["_cum"].to_numpy(dtype=np.int64)
+        start = pdf["_start"].to_numpy(dtype=np.int64)
         accepted = np.zeros(n, dtype=bool)
         after = np.empty(n, dtype=np.int64)
         for i in range(n):
-            if prods[i] != product:
-                # The first tail row of a product is its first rejected call:
-                # the stock before it is S minus the sum of all earlier calls.
-                product = prods[i]
-                stock = int(start[i]) - (int(cum[i]) - int(qty[i]))
+            if key != (prods[i], chunks[i]):
+                key = (prods[i], chunks[i])
+                stock = int(start[i])
             if cand[i] and stock >= qty[i]:
                 stock -= int(qty[i])
                 accepted[i] = True
@@ -60,8 +109,44 @@ def _fold_tail(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.assign(accepted=accepted, stock_after=after)
 
 
+def _decide_tail(tail: DataFrame, chunk_of, max_range: int) -> DataFrame:
+    """Accepted flag and stock after every tail row (see the module text)."""
+    first = F.struct("seq", "_stock0", "_cum", "_q")
+    stats = tail.groupBy("product_id").agg(
+        F.min(first).alias("_first"),
+        F.sum(F.when(F.col("_cand") & (F.col("_q") < 0), -F.col("_q")).otherwise(0)).alias("_raise"),
+        (F.min(chunk_of(F.col("seq"))) < F.max(chunk_of(F.col("seq")))).alias("_split"))
+    r = F.col("_first._stock0") - F.col("_first._cum") + F.col("_first._q")
+    stats = stats.select("product_id", "_split", r.alias("_r"), F.least(r, F.lit(0)).alias("_lo"),
+                         (r + F.col("_raise")).alias("_hi"))
+    # Chunks are chained only for tails that span several chunks and whose
+    # stock range is narrow; any other tail is folded in one ordered pass.
+    narrow = F.col("_split") & ((F.col("_hi") - F.col("_lo") + 1) <= F.lit(max_range))
+    stats = stats.withColumn("_narrow", narrow).drop("_split")
+    rows = tail.join(stats, "product_id")
+    rows = rows.withColumn("_chunk", F.when(F.col("_narrow"), chunk_of(F.col("seq")))
+                           .otherwise(F.lit(0)).cast("long"))
+    order = ["product_id", "_chunk", "seq"]
+    functions = (rows.where(F.col("_narrow"))
+                 .select("product_id", "_chunk", "seq", "_cand", "_q", "_lo", "_hi")
+                 .repartition("product_id", "_chunk").sortWithinPartitions(*order)
+                 .mapInPandas(_transfer, TRANSFER_SCHEMA))
+    chained = (functions.join(stats.select("product_id", "_r", "_lo"), "product_id")
+               .groupBy("product_id").applyInPandas(
+                   _chain, "product_id long, _chunk long, _start long"))
+    wide = stats.where(~F.col("_narrow")).select(
+        "product_id", F.lit(0).cast("long").alias("_chunk"), F.col("_r").alias("_start"))
+    starts = chained.unionByName(wide)
+    with_start = rows.join(starts, ["product_id", "_chunk"])
+    out_schema = T.StructType(with_start.schema.fields + [
+        T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.LongType())])
+    return (with_start.repartition("product_id", "_chunk").sortWithinPartitions(*order)
+            .mapInPandas(_fold, out_schema)
+            .drop("_r", "_lo", "_hi", "_narrow", "_chunk", "_start"))
+
+
 def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = None,
-          broadcast_rows: int | None = None) -> DataFrame:
+          broadcast_rows: int | None = None, max_tail_range: int = MAX_TAIL_RANGE) -> DataFrame:
     """Decide every call against the stock left by the calls before it.
 
     ``calls`` needs seq (unique), product_id and quantity; ``products`` needs
@@ -81,18 +166,13 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
     valid = (j.where(known)
              .withColumn("_cand", F.col("quantity").isNotNull())
              .withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0)).cast("long")))
-    kwargs = {"rows_per_chunk": rows_per_chunk} if rows_per_chunk else {}
-    scanned = prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand", **kwargs)
+    plan = plan_chunks(calls, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    scanned = prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand", plan=plan)
     in_tail = F.coalesce(F.col("_peak") > F.col("_stock0"), F.lit(False))
     head = (scanned.where(~in_tail)
             .withColumn("accepted", F.col("_cand"))
             .withColumn("stock_after", F.col("_stock0") - F.col("_cum")))
-    tail_rows = scanned.where(in_tail)
-    out_schema = T.StructType(tail_rows.schema.fields + [
-        T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.LongType())])
-    tail = (tail_rows.repartitionByRange("product_id")
-            .sortWithinPartitions("product_id", "seq")
-            .mapInPandas(_fold_tail, out_schema))
+    tail = _decide_tail(scanned.where(in_tail), plan.chunk_of, max_tail_range)
     decided = head.unionByName(tail).withColumn("_known", F.lit(True))
     keep = calls.columns + DECISION_COLUMNS
     return (decided.select(*keep).unionByName(unknown.select(*keep))

@@ -76,7 +76,7 @@ def _cutoffs(proposals: DataFrame) -> DataFrame:
     boundary = over.where((F.col("_before") < F.col("remaining_seats"))
                           & (F.col("_run") >= F.col("remaining_seats")))
     boundary = boundary.select(*level, (F.col("remaining_seats") - F.col("_before")).alias("_need"))
-    at_level = proposals.join(broadcast_if_small(boundary), level)
+    at_level = proposals.join(boundary, level)
     by_id = Window.partitionBy(*level).orderBy("_p_id")
     return (at_level.withColumn("_r", F.row_number().over(by_id))
             .where(F.col("_r") == F.col("_need"))
@@ -103,9 +103,9 @@ def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame,
     cands = candidates(students, subjects).checkpoint()
     for _ in range(max_rounds):
         proposals = _best_proposals(cands)
-        cut = _cutoffs(proposals)
-        # One row per over-full subject: a small, bounded check on the driver.
-        if cut.limit(1).count() == 0:
+        # At most one row per subject, written once and read back for the check and the join.
+        cut = _cutoffs(proposals).checkpoint()
+        if cut.isEmpty():
             return proposals.select("student_id", "subject_id")
         kept = (cands.join(broadcast_if_small(cut), "subject_id", "left")
                 .where(F.col("_c_id").isNull() | ~_after_cutoff())

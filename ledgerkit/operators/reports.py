@@ -128,8 +128,10 @@ def above_average_groups(rows: DataFrame, group_col: str, value_col: str,
     # the half-up rounding to the output scale.
     overall = stats.agg(
         (F.sum("_sum").cast(T.DecimalType(28, 4)) / F.sum("_n").cast(T.DecimalType(20, 0)))
-        .cast(avg_type).alias("_overall"))
-    return (stats.join(F.broadcast(overall), F.col("average") > F.col("_overall"))
+        .cast(avg_type).alias("_overall")).withColumn("_one", F.lit(1))
+    # The overall mean is one row: joined on a constant key as a broadcast, then compared.
+    return (stats.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
+            .where(F.col("average") > F.col("_overall"))
             .select(group_col, "average", "rows"))
 
 
@@ -216,8 +218,8 @@ def hot_products(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     calls = actions.where((F.col("action") == "place") & F.col("product_id").isNotNull())
     counts = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return (counts.join(F.broadcast(total), how="inner", on=F.lit(True))
+    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .select("product_id", (F.col("_n") / F.col("_total")).alias("share"))
             .where(F.col("share") >= F.lit(min_share)))
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.joins import broadcast_if_small
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
@@ -72,7 +71,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, value: str,
         chunks = chunks.withColumn("_prev_peak",
                                    F.max(F.col("_off") + F.col("_cpeak")).over(before))
         cols.append("_prev_peak")
-    chunks = broadcast_if_small(chunks.select(*cols))
+    chunks = chunks.select(*cols)
+    if not keys:
+        # One row per chunk: bounded by the chunk plan, so it is broadcast.
+        chunks = F.broadcast(chunks)
+    # With keys the table has one row per (key, chunk); adaptive execution
+    # broadcasts it when its shuffle stage turns out small.
     out = rows.join(chunks, [*keys, "_chunk"]).withColumn("_cum", F.col("_off") + F.col("_lcum"))
     if max_flag:
         out = out.withColumn("_peak", F.greatest(F.col("_prev_peak"),
@@ -100,7 +104,7 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     last = (last.withColumn("_cprev", F.lag("_clast").over(before))
             .withColumn("_cany", F.lag(F.lit(1)).over(before).isNotNull())
             .select(*keys, "_chunk", "_cprev", "_cany"))
-    out = rows.join(broadcast_if_small(last), [*keys, "_chunk"])
+    out = rows.join(last, [*keys, "_chunk"])
     return (out.withColumn("_prev", F.when(F.col("_first"), F.col("_cprev"))
                            .otherwise(F.col("_lprev")))
             .withColumn("_has_prev", ~F.col("_first") | F.col("_cany"))

@@ -102,7 +102,7 @@ def place_batch(spark: SparkSession, calls: DataFrame, products: DataFrame, base
 
 
 def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | None = None,
-                          batch_rows: int = 2_000, stop_after: int | None = None) -> str:
+                          batch_rows: int = 5_000_000, stop_after: int | None = None) -> str:
     """Placement in seq-range batches; each committed batch records its highest seq.
 
     Called again with the same ``run_dir`` after a stop, it resumes after the
@@ -140,11 +140,14 @@ def batches_outcomes(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/batches/*/outcomes")
 
 
-def restartable_placement_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Placement run in batches that is stopped twice and resumed; ends as one run."""
-    run = run_placement_batches(spark, base_dir, stop_after=1)
-    run_placement_batches(spark, base_dir, run_dir=run, stop_after=2)
-    run_placement_batches(spark, base_dir, run_dir=run)
+def restartable_placement_outcomes(spark: SparkSession, base_dir: str,
+                                   batches: int = 4) -> DataFrame:
+    """Placement run in ``batches`` seq batches, stopped twice and resumed; ends as one run."""
+    calls = orders.calls_of(read_table(spark, base_dir, "order_actions"), "place").count()
+    size = max(1, -(-calls // batches))
+    run = run_placement_batches(spark, base_dir, batch_rows=size, stop_after=1)
+    run_placement_batches(spark, base_dir, run_dir=run, batch_rows=size, stop_after=2)
+    run_placement_batches(spark, base_dir, run_dir=run, batch_rows=size)
     return batches_outcomes(spark, run)
 
 

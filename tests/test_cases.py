@@ -124,8 +124,9 @@ def test_placement_worked_case(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("rows_per_chunk", [3, 50, 1_000_000])
-def test_placement_matches_sequential_model(spark, seed, rows_per_chunk):
+@pytest.mark.parametrize("rows_per_chunk,max_tail_range", [(3, 1024), (50, 1024), (7, 4),
+                                                           (1_000_000, 1024)])
+def test_placement_matches_sequential_model(spark, seed, rows_per_chunk, max_tail_range):
     rng = random.Random(seed)
     stock = {p: rng.choice([None, 0, 5, 20, 60, 500]) for p in range(1, 12)}
     stock[1] = 400  # a hot product with large stock
@@ -135,7 +136,8 @@ def test_placement_matches_sequential_model(spark, seed, rows_per_chunk):
         qty = rng.choice([None, -3, 0, 1, 2, 5, 7, 13, 30, 50_000])
         calls.append(action(seq, "place", seq, pid, qty))
     products = [product(p, s, 10) for p, s in stock.items()]
-    decisions, prods = _placement(spark, calls, products, rows_per_chunk=rows_per_chunk)
+    decisions, prods = _placement(spark, calls, products, rows_per_chunk=rows_per_chunk,
+                                  max_tail_range=max_tail_range)
     got = {r.seq: (r.status, r.stock_after)
            for r in orders.place_outcomes(decisions, prods).collect()}
     want = models.place([(c[0], c[3], c[5]) for c in calls], stock)
