@@ -163,3 +163,21 @@ def subject_demand(students: DataFrame, subjects: DataFrame) -> DataFrame:
     return j.select("subject_id", "remaining_seats",
                     F.coalesce(F.col("first_choice"), F.lit(0)).cast("bigint").alias("first_choice"),
                     F.coalesce(F.col("any_rank"), F.lit(0)).cast("bigint").alias("any_rank"))
+
+
+def allocation_cutoffs(students: DataFrame, subjects: DataFrame, allotments: DataFrame) -> DataFrame:
+    """Per subject: seats before the run, students allotted, and the last student let in.
+
+    The last student is the allotted one served last (lowest gpa, null last,
+    then highest id); their gpa is the subject's effective cutoff.
+    """
+    a = allotments.join(students.select("student_id", "gpa"), "student_id")
+    worst = F.struct(F.col("gpa").isNull(), F.coalesce(-F.col("gpa"), F.lit(0)),
+                     F.col("student_id"), F.col("gpa").alias("gpa"))
+    per = a.groupBy("subject_id").agg(F.count(F.lit(1)).alias("allotted"),
+                                      F.max(worst).alias("_last"))
+    return (subjects.join(per, "subject_id", "left")
+            .select("subject_id", "subject_name", F.col("remaining_seats").alias("seats_before"),
+                    F.coalesce(F.col("allotted"), F.lit(0)).cast("bigint").alias("allotted"),
+                    F.col("_last.student_id").alias("last_student_id"),
+                    F.col("_last.gpa").alias("last_gpa")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.operators import admission
+from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.operators.scan import plan_chunks
 
 ACTIONS = ("place", "update", "delete_line", "cancel_order", "lookup")
@@ -301,3 +302,14 @@ def late_actions(actions: DataFrame, allowance_seconds: int = 3600,
             .where(seconds > F.lit(allowance_seconds * 1_000_000))
             .select("seq", "requested_at", "high_before",
                     F.floor(seconds / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds")))
+
+
+def restock_plan(products_after: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Products below their reorder level, the quantity that brings them back to it,
+    and the supplier to order from (null when the supplier is unknown)."""
+    low = products_after.where(F.col("units_in_stock") < F.col("reorder_level"))
+    names = broadcast_if_small(suppliers.select("supplier_id", "company_name"))
+    return (low.join(names, "supplier_id", "left")
+            .select("product_id", "product_name", "supplier_id", "company_name",
+                    "units_in_stock", "reorder_level",
+                    (F.col("reorder_level") - F.col("units_in_stock")).alias("reorder_quantity")))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerkit.functions.dates import week_of_year
 from ledgerkit.operators.joins import broadcast_if_small
+from ledgerkit.session import checkpoint_root
 
 REPORT_COLUMNS = ["company_name", "order_id", "order_date", "product_id", "product_name",
                   "quantity", "unit_price", "total_price"]
@@ -114,24 +115,27 @@ def above_average_groups(rows: DataFrame, group_col: str, value_col: str,
                          avg_type: T.DecimalType) -> DataFrame:
     """Groups whose mean of ``value_col`` is strictly above the mean over all rows.
 
-    One pass: per group the sum and non-null count of the value and the row
-    count; the overall mean is derived from those partials, so the input is
-    scanned once. Means are compared after rounding half up to ``avg_type``.
-    Output: group_col, average, rows (null values included in the count).
+    One pass over the input: per group the mean, the sum and non-null count
+    of the value, and the row count. These per-group stats (one row per
+    group) are checkpointed; the overall mean is derived from their sums as a
+    single value and each group is compared with it. Means are compared after
+    rounding half up to ``avg_type``. Output: group_col, average, rows (null
+    values included in the count).
     """
+    checkpoint_root(rows.sparkSession)
     stats = rows.groupBy(group_col).agg(
         F.avg(value_col).cast(avg_type).alias("average"),
         F.sum(value_col).alias("_sum"),
         F.count(value_col).alias("_n"),
-        F.count(F.lit(1)).alias("rows"))
+        F.count(F.lit(1)).alias("rows")).checkpoint()
     # A narrow numerator keeps 14 decimals in Spark's decimal division before
     # the half-up rounding to the output scale.
     overall = stats.agg(
         (F.sum("_sum").cast(T.DecimalType(28, 4)) / F.sum("_n").cast(T.DecimalType(20, 0)))
-        .cast(avg_type).alias("_overall")).withColumn("_one", F.lit(1))
-    # The overall mean is one row: joined on a constant key as a broadcast, then compared.
-    return (stats.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
-            .where(F.col("average") > F.col("_overall"))
+        .cast(avg_type)).first()[0]
+    if overall is None:
+        return stats.where(F.lit(False)).select(group_col, "average", "rows")
+    return (stats.where(F.col("average") > F.lit(overall).cast(avg_type))
             .select(group_col, "average", "rows"))
 
 
@@ -217,10 +221,10 @@ def hot_products(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     inside any heavy-hitter error bound and cheaper than a second sketch pass.
     """
     calls = actions.where((F.col("action") == "place") & F.col("product_id").isNotNull())
-    counts = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("product_id", (F.col("_n") / F.col("_total")).alias("share"))
+    checkpoint_root(actions.sparkSession)
+    counts = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return (counts.select("product_id", (F.col("_n") / F.lit(max(total, 1))).alias("share"))
             .where(F.col("share") >= F.lit(min_share)))
 
 
@@ -255,3 +259,21 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame,
     return (totals.groupBy("category_id")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
             .select("category_id", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def customer_order_totals(headers: DataFrame, lines: DataFrame, products: DataFrame,
+                          dim_customer: DataFrame) -> DataFrame:
+    """Per current customer and calendar month of order date: orders, lines and exact revenue.
+
+    Totals are over the rows of the customer order report (same joins, the
+    discount not applied); revenue is null when no line has a total.
+    """
+    hc = (headers.select("order_id", "customer_id", "order_date")
+          .join(current_customers(dim_customer), "customer_id"))
+    report = _report(lines, hc, products, extra=[F.col("customer_id")])
+    return report.groupBy(
+        "customer_id", "company_name", F.year("order_date").alias("order_year"),
+        F.month("order_date").alias("order_month")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_price").cast(T.DecimalType(38, 4)).alias("revenue"))

@@ -39,11 +39,13 @@ def staging_images(staging: DataFrame, key: str = KEY, attributes: Sequence[str]
     rows = staging.select(key, stamp, *attributes)
     if per_day:
         rows = rows.withColumn("load_date", F.to_date(stamp))
-    latest = F.max(stamp).over(Window.partitionBy(*group))
-    at_latest = rows.withColumn("_latest", latest).where(F.col(stamp) == F.col("_latest"))
-    image = F.struct(*[F.col(a) for a in attributes])
+    # Re-sent copies collapse in a map-side partial aggregate before any shuffle,
+    # so a key sent again and again does not grow a group.
+    rows = rows.distinct()
+    latest = rows.groupBy(*group).agg(F.max(stamp).alias("_latest"))
+    at_latest = rows.join(latest, [*group]).where(F.col(stamp) == F.col("_latest"))
     agg = at_latest.groupBy(*group, stamp).agg(
-        F.count_distinct(image).alias("images"),
+        F.count(F.lit(1)).alias("images"),
         *[F.first(a).alias(a) for a in attributes])
     return agg.withColumn("conflict", F.col("images") > 1)
 

@@ -63,3 +63,10 @@ def changed_allotments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def allotment_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_requests.allotment_conflicts(read_table(spark, base_dir, "subject_allotments"))
+
+
+def cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_allocation(spark, base_dir)
+    return allocation.allocation_cutoffs(read_table(spark, base_dir, "students"),
+                                         read_table(spark, base_dir, "subjects"),
+                                         snapshots.read_snapshot(spark, folder, "allotments"))

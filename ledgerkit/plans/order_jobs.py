@@ -247,3 +247,9 @@ def header_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.late_actions(read_table(spark, base_dir, "order_actions"))
+
+
+def placement_restock_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_placement(spark, base_dir)
+    return orders.restock_plan(snapshots.read_snapshot(spark, folder, "products"),
+                               read_table(spark, base_dir, "suppliers"))

@@ -132,3 +132,7 @@ def approx_distinct_customers_report(spark: SparkSession, base_dir: str) -> Data
 def approx_line_total_quantiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.line_total_quantiles(read_table(spark, base_dir, "order_lines"),
                                         read_table(spark, base_dir, "products"))
+
+
+def customer_order_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_order_totals(*_order_tables(spark, base_dir))

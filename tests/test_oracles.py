@@ -72,6 +72,9 @@ JOBS = {
     "apply_change_requests": allocation_jobs.changed_allotments,
     "change_requests_stream": stream_jobs.change_requests_from_stream,
     "subject_allotment_conflicts": allocation_jobs.allotment_conflicts,
+    "restock_plan": order_jobs.placement_restock_plan,
+    "allocation_cutoffs": allocation_jobs.cutoffs,
+    "customer_order_totals": report_jobs.customer_order_totals_report,
 }
 
 FOLDERS = ["sf0.001", "odd"]
