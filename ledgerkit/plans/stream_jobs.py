@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import orders
 from ledgerkit.session import new_run_dir
-from ledgerkit.sources.tables import read_table, stream_table
+from ledgerkit.sources.tables import SCHEMAS, read_table, stream_table
 from ledgerkit.streaming import dimension_streams, order_streams
 
 
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    """No rows, with the declared columns of ``table``."""
+    return spark.createDataFrame([], SCHEMAS[table])
+
+
 def validation_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "actions_stream_validation")
     stream = stream_table(spark, base_dir, "order_actions", max_files_per_trigger)
     ledger = order_streams.validate_stream(spark, stream, root)
-    like = orders.validate_actions(read_table(spark, base_dir, "order_actions"))[1]
-    return order_streams.committed_rows(ledger, "quarantine", like)
+    return order_streams.committed_rows(
+        ledger, "quarantine", ["seq", "action", "reason"],
+        lambda: orders.validate_actions(_empty(spark, "order_actions"))[1])
 
 
 def placement_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -31,10 +37,12 @@ def placement_from_stream(spark: SparkSession, base_dir: str, root: str | None =
     lines = read_table(spark, base_dir, "order_lines")
     stream = stream_table(spark, base_dir, "order_actions", max_files_per_trigger)
     ledger = order_streams.placement_stream(spark, stream, products, lines, root)
-    like = orders.place_outcomes(
-        orders.place_decisions(read_table(spark, base_dir, "order_actions").limit(0), products),
-        products)
-    return order_streams.committed_rows(ledger, "outcomes", like)
+    columns = ["seq", "order_id", "product_id", "status", "message", "return_code",
+               "stock_after", "below_reorder"]
+    return order_streams.committed_rows(
+        ledger, "outcomes", columns,
+        lambda: orders.place_outcomes(
+            orders.place_decisions(_empty(spark, "order_actions"), products), products))
 
 
 def customer_orders_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,

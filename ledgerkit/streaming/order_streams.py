@@ -74,8 +74,9 @@ def customer_orders_stream(spark: SparkSession, lines_stream: DataFrame, headers
     return spark.read.schema(report.schema).parquet(f"{root}/rows").select(*report.columns)
 
 
-def committed_rows(ledger: BatchLedger, table: str, like: DataFrame) -> DataFrame:
+def committed_rows(ledger: BatchLedger, table: str, columns: list[str], empty) -> DataFrame:
+    """The committed rows of ``table``; ``empty()`` gives the frame to return when none exist."""
     rows = ledger.read(table)
     if rows is None:
-        return like.limit(0)
-    return rows.select(*[F.col(c) for c in like.columns])
+        return empty()
+    return rows.select(*[F.col(c) for c in columns])
