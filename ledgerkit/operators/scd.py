@@ -273,3 +273,58 @@ def dimension_integrity(dim: DataFrame, key: str = KEY) -> DataFrame:
             .select(key, "current_rows",
                     (F.coalesce(F.col("_ov"), F.lit(0)) == 1).alias("overlapping"))
             .where((F.col("current_rows") != 1) | F.col("overlapping")))
+
+
+def scd_type2_days(dim: DataFrame, daily: DataFrame, key: str = KEY,
+                   attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Successive type 2 loads, one per ``load_date`` of ``daily``, in a single pass.
+
+    ``daily`` holds at most one (non-conflicting) image per key and day. Only
+    current rows ever change in a type 2 load, so rows not flagged current
+    pass through untouched, and so do the keys without images. For each key
+    with images, its distinct current rows (with their repeat counts) are
+    folded over its images in date order with ``aggregate``: a current row
+    that differs from the day's image is closed that day, and when no current
+    row is left the image opens a new version. Per key the fold holds one
+    image per day of the batch, so its state is bounded by the batch length.
+    """
+    cols = [key, *attributes, "start_date", "end_date", "is_current"]
+    dim = dim.select(*cols)
+    touched = daily.select(key).distinct()
+    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
+    passing = dim.where(~is_cur).unionByName(
+        dim.where(is_cur).join(touched, key, "left_anti").select(*cols))
+    row = F.struct(*[F.col(a) for a in attributes], F.col("start_date"), F.col("end_date"),
+                   F.col("is_current"), F.col("_n"))
+    current = (dim.where(is_cur).join(touched, key, "left_semi")
+               .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy(key).agg(F.collect_list(row).alias("_rows")))
+    images = (daily.groupBy(key).agg(F.array_sort(F.collect_list(
+        F.struct(F.col("load_date"), *[F.col(a) for a in attributes]))).alias("_days")))
+    empty = F.array().cast(current.schema["_rows"].dataType)
+    j = images.join(current, key, "left").withColumn(
+        "_rows", F.coalesce(F.col("_rows"), empty))
+
+    def differs(r, i):
+        parts = [F.coalesce(r[a] != i[a], F.lit(False)) for a in attributes]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out | p
+        return out
+
+    def step(rows, i):
+        closed = F.transform(rows, lambda r: F.when(
+            F.coalesce(r["is_current"], F.lit(False)) & differs(r, i),
+            r.withField("end_date", i["load_date"]).withField("is_current", F.lit(False)))
+            .otherwise(r))
+        opened = F.struct(*[i[a].alias(a) for a in attributes], i["load_date"].alias("start_date"),
+                          F.lit(None).cast(T.DateType()).alias("end_date"),
+                          F.lit(True).alias("is_current"), F.lit(1).cast("long").alias("_n"))
+        has_current = F.exists(closed, lambda r: F.coalesce(r["is_current"], F.lit(False)))
+        return F.when(has_current, closed).otherwise(F.concat(closed, F.array(opened)))
+
+    folded = (j.select(key, F.explode(F.aggregate("_days", F.col("_rows"), step)).alias("_r"))
+              .select(key, F.explode(F.array_repeat(F.col("_r"), F.col("_r._n").cast("int")))
+                      .alias("_r"))
+              .select(key, *[F.col("_r")[c].alias(c) for c in cols[1:]]))
+    return passing.unionByName(folded)

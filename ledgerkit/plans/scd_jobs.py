@@ -123,19 +123,17 @@ def dimension_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd.dimension_integrity(read_table(spark, base_dir, "dim_customer"))
 
 
-def _day_folder(run: str, day: dt.date) -> str:
-    return f"{run}/days/{day.isoformat()}"
-
-
 def replay_type2(spark: SparkSession, base_dir: str, run_dir: str | None = None,
-                 stop_after: int | None = None) -> DataFrame:
+                 stop_after: int | None = None, days_per_load: int = 31) -> DataFrame:
     """Apply one type 2 load per extract day, in date order, from the starting dimension.
 
     A day's image per key is its row with that day's greatest extract time;
-    keys with disagreeing rows at that instant are skipped that day. Each day's
-    result is committed as its own snapshot set, so a stopped run resumes
-    after the last committed day when called again with the same ``run_dir``.
-    ``stop_after`` ends the call after that many newly loaded days.
+    keys with disagreeing rows at that instant are skipped that day. Days are
+    loaded in batches of ``days_per_load`` consecutive days, each batch in one
+    pass (``scd_type2_days``) and committed as its own snapshot set recording
+    its last day, so a stopped run resumes after the last committed day when
+    called again with the same ``run_dir``. ``stop_after`` ends the call
+    after that many newly committed batches.
     """
     run = run_dir or new_run_dir(spark, "scd_type2_replay")
     images_path = f"{run}/daily_images"
@@ -147,18 +145,19 @@ def replay_type2(spark: SparkSession, base_dir: str, run_dir: str | None = None,
     # One entry per calendar day: a small, bounded list.
     days = sorted(r[0] for r in daily.select("load_date").distinct().collect())
     dim = read_table(spark, base_dir, "dim_customer").select(*scd.SCD2_COLUMNS)
+    batches = [days[i:i + days_per_load] for i in range(0, len(days), days_per_load)]
     loaded = 0
-    for day in days:
-        folder = _day_folder(run, day)
+    for batch in batches:
+        name = batch[-1].isoformat()
+        folder = f"{run}/loads/{name}"
         if snapshots.path_exists(spark, f"{folder}/{snapshots.MARKER}"):
             dim = snapshots.read_snapshot(spark, folder, "dim_customer")
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        images = daily.where(F.col("load_date") == F.lit(day))
-        out = scd.scd_type2(dim, images, day)
-        snap = snapshots.SnapshotSet(spark, f"{run}/days", day.isoformat())
-        dim = snap.write("dim_customer", out)
-        snap.commit({"load_date": day.isoformat()})
+        images = daily.where(F.col("load_date").between(batch[0], batch[-1]))
+        snap = snapshots.SnapshotSet(spark, f"{run}/loads", name)
+        dim = snap.write("dim_customer", scd.scd_type2_days(dim, images))
+        snap.commit({"first_day": batch[0].isoformat(), "last_day": name})
         loaded += 1
     return dim

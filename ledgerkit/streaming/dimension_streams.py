@@ -95,17 +95,19 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
 
 def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: DataFrame,
                dim: DataFrame, loaded: dict[str, str], days: list[dt.date]) -> dict[str, str]:
-    """Type 2 loads for ``days`` in order, starting after the days in ``loaded``."""
+    """Type 2 loads for ``days`` in one pass, starting after the loads in ``loaded``.
+
+    ``loaded`` maps the last day of each committed load to its snapshot.
+    """
+    if not days:
+        return loaded
     current = (spark.read.parquet(loaded[max(loaded)]) if loaded
                else dim.select(*scd.SCD2_COLUMNS))
     daily = scd.clean_images(scd.staging_images(log, per_day=True))
-    for day in days:
-        out = scd.scd_type2(current, daily.where(F.col("load_date") == F.lit(day)), day)
-        path = f"{ledger.root}/days/{tag}/{day.isoformat()}"
-        out.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        loaded = {**loaded, day.isoformat(): path}
-    return loaded
+    images = daily.where(F.col("load_date").isin(*days))
+    path = f"{ledger.root}/loads/{tag}/{days[-1].isoformat()}"
+    scd.scd_type2_days(current, images).write.mode("overwrite").parquet(path)
+    return {**loaded, days[-1].isoformat(): path}
 
 
 def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
@@ -113,9 +115,10 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
     """Type 2 loads per extract day, each run once the day is complete.
 
     A day is complete when rows more than ``allowance_days`` days later have
-    arrived. The committed manifest lists the snapshot of every loaded day. A
-    late row for a loaded day rolls back to the snapshot before that day and
-    reloads from there, so the final dimension equals the replay of all days.
+    arrived; each micro-batch loads its newly complete days in one pass. The
+    committed manifest lists the snapshot after each load by its last day. A
+    late row for a loaded day rolls back to the last snapshot before that day
+    and reloads from there, so the final dimension equals the replay.
     """
     ledger = BatchLedger(spark, root)
 
@@ -129,9 +132,11 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
         days = sorted(r[0] for r in log.select(F.to_date("extracted_at")).distinct().collect())
         touched = sorted(r[0] for r in batch.select(F.to_date("extracted_at")).distinct().collect())
         if touched:
+            # Loads that end on or after a day this batch touched are redone.
             loaded = {d: p for d, p in loaded.items() if d < touched[0].isoformat()}
         horizon = days[-1] - dt.timedelta(days=allowance_days) if days else None
-        todo = [d for d in days if d < horizon and d.isoformat() not in loaded] if horizon else []
+        after = max(loaded) if loaded else ""
+        todo = [d for d in days if d < horizon and d.isoformat() > after] if horizon else []
         loaded = _load_days(spark, ledger, str(batch_id), log, dim, loaded, todo)
         ledger.commit(batch_id, {"loaded": loaded})
 
@@ -147,7 +152,8 @@ def finish_type2_stream(spark: SparkSession, ledger: BatchLedger, dim: DataFrame
     if log is None:
         return dim.select(*scd.SCD2_COLUMNS)
     days = sorted(r[0] for r in log.select(F.to_date("extracted_at")).distinct().collect())
-    todo = [d for d in days if d.isoformat() not in loaded]
+    after = max(loaded) if loaded else ""
+    todo = [d for d in days if d.isoformat() > after]
     loaded = _load_days(spark, ledger, "final", log, dim, loaded, todo)
     if not ledger.done("final"):
         ledger.commit("final", {"loaded": loaded})
