@@ -61,3 +61,23 @@ def register_sql_functions(spark: SparkSession) -> None:
     for name, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts TIMESTAMP_NTZ) "
                   f"RETURNS STRING RETURN {body}")
+
+
+def wall_clock_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (``timestamp_ntz``) value.
+
+    Computed from the calendar fields, so no session time zone (and no
+    daylight-saving shift) enters the result.
+    """
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a date or naive datetime, free of any time zone."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value} 00:00:00") \
+        .cast("timestamp_ntz")

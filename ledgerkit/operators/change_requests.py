@@ -18,15 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, previous_value
 
 ALLOTMENT_COLUMNS = ["student_id", "subject_id", "is_valid"]
 
 
-def _micros(c: str):
-    return F.unix_micros(F.col(c).cast(T.TimestampType()))
 
 
 def effective_requests(allotments: DataFrame, requests: DataFrame,
@@ -34,7 +32,7 @@ def effective_requests(allotments: DataFrame, requests: DataFrame,
     """The requests that take effect, with ``is_last`` marking each student's final one."""
     reqs = (requests.where(F.col("subject_id").isNotNull())
             .select("student_id", "subject_id", "requested_at").distinct()
-            .withColumn("_t", _micros("requested_at")))
+            .withColumn("_t", wall_clock_micros("requested_at")))
     plan = plan_chunks(reqs, "_t", rows_per_chunk)
     lagged = previous_value(reqs, ["student_id"], ["_t", "subject_id"], "subject_id",
                             plan.chunk_of(F.col("_t")))

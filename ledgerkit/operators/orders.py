@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators import admission
 from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.operators.scan import plan_chunks
@@ -296,8 +297,7 @@ def late_actions(actions: DataFrame, allowance_seconds: int = 3600,
     chunk_max = chunk_max.withColumn("_prev", F.max("_cmax").over(prior)).select("_chunk", "_prev")
     j = rows.join(F.broadcast(chunk_max), "_chunk")
     high = F.greatest(F.col("_local"), F.col("_prev"))
-    seconds = (F.unix_micros(F.col("high_before").cast(T.TimestampType()))
-               - F.unix_micros(F.col("requested_at").cast(T.TimestampType())))
+    seconds = wall_clock_micros("high_before") - wall_clock_micros("requested_at")
     return (j.withColumn("high_before", high)
             .where(seconds > F.lit(allowance_seconds * 1_000_000))
             .select("seq", "requested_at", "high_before",

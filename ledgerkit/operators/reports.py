@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerkit.functions.dates import week_of_year
+from ledgerkit.functions.dates import wall_clock_literal, week_of_year
 from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.session import checkpoint_root
 
@@ -63,8 +63,8 @@ def orders_on_day(headers: DataFrame, day: dt.date) -> DataFrame:
     """Headers dated on calendar ``day``; a range on the timestamp so it reaches the Parquet scan."""
     start = dt.datetime(day.year, day.month, day.day)
     end = start + dt.timedelta(days=1)
-    return headers.where((F.col("order_date") >= F.lit(start).cast(T.TimestampNTZType()))
-                         & (F.col("order_date") < F.lit(end).cast(T.TimestampNTZType())))
+    return headers.where((F.col("order_date") >= wall_clock_literal(start))
+                         & (F.col("order_date") < wall_clock_literal(end)))
 
 
 def customer_orders_yesterday(headers: DataFrame, lines: DataFrame, products: DataFrame,

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerkit.functions.dates import wall_clock_literal
+
 KEY = "customer_id"
 ATTRIBUTES = ("name", "email", "address")
 
@@ -137,7 +139,7 @@ def scd_type4(dim: DataFrame, images: DataFrame, as_of: dt.datetime, key: str =
     j = _with_image(dim.select(*cols), images, key, attributes)
     history = (j.where(F.col("_has_image") & changed(null_safe=null_safe, attributes=attributes))
                .select(key, *[F.col("d_" + a).alias(a) for a in attributes],
-                       F.lit(as_of).cast(T.TimestampNTZType()).alias("archive_date")))
+                       wall_clock_literal(as_of).alias("archive_date")))
     return scd_type1(dim, images, key, attributes), history
 
 

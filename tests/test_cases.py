@@ -440,3 +440,19 @@ def test_top_products_keep_ties(spark):
                                       for p in range(1, 9)])
     got = sorted((r.product_id, r.rank) for r in reports.top_products_per_category(lines, prods).collect())
     assert got == [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 5)]
+
+
+def test_wall_clock_values_ignore_the_session_zone(spark):
+    values = [TS(2026, 3, 8, 2, 30, 0, 123456), TS(1969, 12, 31, 23, 59, 59, 500000),
+              TS(2026, 11, 1, 1, 30)]
+    df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+    want = [round((v - TS(1970, 1, 1)).total_seconds() * 1_000_000) for v in values]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(dates.wall_clock_micros("t")).collect()] == want
+            lit = spark.range(1).select(dates.wall_clock_literal(TS(2026, 6, 14)).alias("x")).first().x
+            assert lit == TS(2026, 6, 14)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
