@@ -60,7 +60,8 @@ def change_requests_from_stream(spark: SparkSession, base_dir: str, root: str |
     allotments = read_table(spark, base_dir, "subject_allotments")
     stream = stream_table(spark, base_dir, "subject_requests", max_files_per_trigger)
     ledger = dimension_streams.change_request_stream(spark, stream, allotments, root)
-    return dimension_streams.read_state(spark, ledger, allotments)
+    return dimension_streams.read_state(
+        spark, ledger, allotments.select("student_id", "subject_id", "is_valid"), "student_id")
 
 
 def upsert_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -70,7 +71,7 @@ def upsert_from_stream(spark: SparkSession, base_dir: str, root: str | None = No
     stream = stream_table(spark, base_dir, "staging_customer", max_files_per_trigger)
     ledger = dimension_streams.upsert_stream(spark, stream, dim, root)
     return dimension_streams.read_state(
-        spark, ledger, dim.select("customer_id", "name", "email", "address"))
+        spark, ledger, dim.select("customer_id", "name", "email", "address"), "customer_id")
 
 
 def type2_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -3,7 +3,9 @@
 Rows may arrive after rows of later times. Each micro-batch first appends its
 rows to a log (one folder per batch), then recomputes only the keys it
 touched from their whole log, so the result never depends on arrival order:
-it always equals the batch job over everything received so far.
+it always equals the batch job over everything received so far. The keyed
+tables are kept in hash buckets (``BucketedState``), so a batch rewrites only
+the buckets holding the keys it touched.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.operators import change_requests, scd
-from ledgerkit.streaming.ledger import BatchLedger, run_available
+from ledgerkit.streaming.ledger import BatchLedger, BucketedState, run_available
 
 
 def _log_with(ledger: BatchLedger, batch_id: int, batch: DataFrame) -> DataFrame:
@@ -24,28 +26,22 @@ def _log_with(ledger: BatchLedger, batch_id: int, batch: DataFrame) -> DataFrame
     return current if earlier is None else earlier.unionByName(current)
 
 
-def _replace_keys(previous: DataFrame, key: str, touched: DataFrame,
-                  recomputed: DataFrame) -> DataFrame:
-    return previous.join(touched, key, "left_anti").select(*recomputed.columns).unionByName(recomputed)
-
-
 def change_request_stream(spark: SparkSession, requests_stream: DataFrame,
-                          allotments: DataFrame, root: str) -> BatchLedger:
+                          allotments: DataFrame, root: str, buckets: int = 64) -> BatchLedger:
     """Apply subject change requests as they arrive, ordered by request time, not arrival."""
     ledger = BatchLedger(spark, root)
+    state = BucketedState(ledger, allotments.select(*change_requests.ALLOTMENT_COLUMNS),
+                          "student_id", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        last = ledger.last()
-        previous = allotments if last is None else spark.read.parquet(last["state"])
         log = _log_with(ledger, batch_id, batch)
         touched = batch.select("student_id").distinct()
         recomputed = change_requests.apply_change_requests(
             allotments.join(touched, "student_id", "left_semi"),
             log.join(touched, "student_id", "left_semi"))
-        state = _replace_keys(previous, "student_id", touched, recomputed)
-        ledger.commit(batch_id, {"state": ledger.write("state", batch_id, state)})
+        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
 
     run_available(requests_stream, handle, f"{root}/_checkpoint")
     return ledger
@@ -66,7 +62,7 @@ def latest_day_images(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
-                  root: str) -> BatchLedger:
+                  root: str, buckets: int = 64) -> BatchLedger:
     """Type 1 upsert per extract day, kept current as staging rows arrive.
 
     Loading every day in order overwrites each key with each day's image, so
@@ -75,19 +71,17 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
     """
     ledger = BatchLedger(spark, root)
     base = dim.select("customer_id", "name", "email", "address")
+    state = BucketedState(ledger, base, "customer_id", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        last = ledger.last()
-        previous = base if last is None else spark.read.parquet(last["state"])
         log = _log_with(ledger, batch_id, batch)
         touched = batch.select("customer_id").distinct()
         images, conflicts = latest_day_images(log.join(touched, "customer_id", "left_semi"))
         ledger.write("conflicts", batch_id, conflicts)
         recomputed = scd.scd_type1(base.join(touched, "customer_id", "left_semi"), images)
-        state = _replace_keys(previous, "customer_id", touched, recomputed)
-        ledger.commit(batch_id, {"state": ledger.write("state", batch_id, state)})
+        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
 
     run_available(staging_stream, handle, f"{root}/_checkpoint")
     return ledger
@@ -162,9 +156,8 @@ def finish_type2_stream(spark: SparkSession, ledger: BatchLedger, dim: DataFrame
     return spark.read.parquet(loaded[max(loaded)])
 
 
-def read_state(spark: SparkSession, ledger: BatchLedger, initial: DataFrame) -> DataFrame:
-    last = ledger.last()
-    if last is None:
-        return initial
-    return spark.read.parquet(last["state"]).select(*initial.columns)
-
+def read_state(spark: SparkSession, ledger: BatchLedger, initial: DataFrame, key: str,
+               buckets: int = 64) -> DataFrame:
+    """The keyed table a bucketed stream keeps, as of its last committed batch."""
+    state = BucketedState(ledger, initial, key, buckets)
+    return state.rows(state.manifest())

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.sources import snapshots
 
@@ -72,3 +73,63 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+class BucketedState:
+    """A keyed table kept as hash buckets, so a micro-batch rewrites only the buckets it touches.
+
+    The committed manifest maps each rewritten bucket to its folder; buckets
+    never rewritten are still the initial rows. A batch writes its buckets
+    under its own folder before committing, so a replayed batch overwrites
+    only its own, uncommitted files.
+    """
+
+    def __init__(self, ledger: BatchLedger, initial: DataFrame, key: str, buckets: int = 64):
+        self.ledger = ledger
+        self.spark = ledger.spark
+        self.initial = initial
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, frame: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(frame[self.key]), F.lit(self.buckets)).cast("int")
+
+    def manifest(self) -> dict[str, str | None]:
+        last = self.ledger.last()
+        return {} if last is None else last.get("buckets", {})
+
+    def rows(self, manifest: dict[str, str | None], buckets: list[int] | None = None) -> DataFrame:
+        """The state rows of ``buckets`` (all buckets when None)."""
+        wanted = [str(b) for b in (range(self.buckets) if buckets is None else buckets)]
+        paths = [manifest[b] for b in wanted if manifest.get(b)]
+        fresh = [int(b) for b in wanted if b not in manifest]
+        cols = self.initial.columns
+        parts = []
+        if fresh:
+            parts.append(self.initial.where(self.bucket_of(self.initial).isin(*fresh)).select(*cols))
+        if paths:
+            parts.append(self.spark.read.schema(self.initial.schema).parquet(*paths).select(*cols))
+        if not parts:
+            return self.initial.limit(0)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def replace(self, batch_id: int, touched_keys: DataFrame, recomputed: DataFrame) -> dict:
+        """Swap the rows of the touched keys; return the new manifest (to commit)."""
+        manifest = self.manifest()
+        # At most ``buckets`` values: a small, bounded list.
+        touched = sorted(r[0] for r in touched_keys.select(self.bucket_of(touched_keys).alias("b"))
+                         .distinct().collect())
+        before = self.rows(manifest, touched)
+        kept = before.join(touched_keys, self.key, "left_anti").select(*self.initial.columns)
+        new = kept.unionByName(recomputed.select(*self.initial.columns))
+        path = self.ledger.folder("state", batch_id)
+        (new.withColumn("_bucket", self.bucket_of(new)).repartition("_bucket")
+         .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+        out = dict(manifest)
+        for b in touched:
+            folder = f"{path}/_bucket={b}"
+            out[str(b)] = folder if snapshots.path_exists(self.spark, folder) else None
+        return out
