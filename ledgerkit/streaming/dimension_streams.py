@@ -1,8 +1,8 @@
 """Streams that keep a keyed table current while late rows keep arriving.
 
 Rows may arrive after rows of later times. Each micro-batch first appends its
-rows to a log (one folder per batch), then recomputes only the keys it
-touched from their whole log, so the result never depends on arrival order:
+rows to a log (one folder per batch, partitioned by key bucket or by day),
+then recomputes only the keys (or days) it touched from their whole log, so the result never depends on arrival order:
 it always equals the batch job over everything received so far. The keyed
 tables are kept in hash buckets (``BucketedState``), so a batch rewrites only
 the buckets holding the keys it touched.
@@ -16,14 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.operators import change_requests, scd
-from ledgerkit.streaming.ledger import BatchLedger, BucketedState, run_available
+from ledgerkit.streaming.ledger import BatchLedger, BucketedState, PartitionedLog, run_available
 
+STAGING_COLUMNS = ["customer_id", "name", "email", "address", "extracted_at"]
 
-def _log_with(ledger: BatchLedger, batch_id: int, batch: DataFrame) -> DataFrame:
-    """This batch's rows written to the log, unioned with the committed log."""
-    current = ledger.spark.read.schema(batch.schema).parquet(ledger.write("log", batch_id, batch))
-    earlier = ledger.read("log", batch.schema)
-    return current if earlier is None else earlier.unionByName(current)
+
+def _key_log(ledger: BatchLedger, state: BucketedState) -> PartitionedLog:
+    return PartitionedLog(ledger, "_bucket", state.bucket_of)
+
+
+def _touched_buckets(state: BucketedState, keys: DataFrame) -> list[int]:
+    # At most ``state.buckets`` values: a small, bounded list.
+    return sorted(r[0] for r in keys.select(state.bucket_of(keys)).distinct().collect())
+
+
+def _day_log(ledger: BatchLedger) -> PartitionedLog:
+    return PartitionedLog(ledger, "_day", lambda frame: F.to_date(frame["extracted_at"]))
 
 
 def change_request_stream(spark: SparkSession, requests_stream: DataFrame,
@@ -33,14 +41,17 @@ def change_request_stream(spark: SparkSession, requests_stream: DataFrame,
     state = BucketedState(ledger, allotments.select(*change_requests.ALLOTMENT_COLUMNS),
                           "student_id", buckets)
 
+    log = _key_log(ledger, state)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        log = _log_with(ledger, batch_id, batch)
+        log.append(batch_id, batch)
         touched = batch.select("student_id").distinct()
+        history = log.read(batch.columns, batch_id, _touched_buckets(state, touched))
         recomputed = change_requests.apply_change_requests(
             allotments.join(touched, "student_id", "left_semi"),
-            log.join(touched, "student_id", "left_semi"))
+            history.join(touched, "student_id", "left_semi"))
         ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
 
     run_available(requests_stream, handle, f"{root}/_checkpoint")
@@ -73,12 +84,15 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
     base = dim.select("customer_id", "name", "email", "address")
     state = BucketedState(ledger, base, "customer_id", buckets)
 
+    log = _key_log(ledger, state)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        log = _log_with(ledger, batch_id, batch)
+        log.append(batch_id, batch)
         touched = batch.select("customer_id").distinct()
-        images, conflicts = latest_day_images(log.join(touched, "customer_id", "left_semi"))
+        history = log.read(batch.columns, batch_id, _touched_buckets(state, touched))
+        images, conflicts = latest_day_images(history.join(touched, "customer_id", "left_semi"))
         ledger.write("conflicts", batch_id, conflicts)
         recomputed = scd.scd_type1(base.join(touched, "customer_id", "left_semi"), images)
         ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
@@ -87,18 +101,20 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
     return ledger
 
 
-def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: DataFrame,
-               dim: DataFrame, loaded: dict[str, str], days: list[dt.date]) -> dict[str, str]:
+def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: PartitionedLog,
+               current_batch: int | None, dim: DataFrame, loaded: dict[str, str],
+               days: list[dt.date]) -> dict[str, str]:
     """Type 2 loads for ``days`` in one pass, starting after the loads in ``loaded``.
 
-    ``loaded`` maps the last day of each committed load to its snapshot.
+    ``loaded`` maps the last day of each committed load to its snapshot. Only
+    the log partitions of ``days`` are read.
     """
     if not days:
         return loaded
     current = (spark.read.parquet(loaded[max(loaded)]) if loaded
                else dim.select(*scd.SCD2_COLUMNS))
-    daily = scd.clean_images(scd.staging_images(log, per_day=True))
-    images = daily.where(F.col("load_date").isin(*days))
+    rows = log.read(STAGING_COLUMNS, current_batch, list(days))
+    images = scd.clean_images(scd.staging_images(rows, per_day=True))
     path = f"{ledger.root}/loads/{tag}/{days[-1].isoformat()}"
     scd.scd_type2_days(current, images).write.mode("overwrite").parquet(path)
     return {**loaded, days[-1].isoformat(): path}
@@ -115,15 +131,16 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
     and reloads from there, so the final dimension equals the replay.
     """
     ledger = BatchLedger(spark, root)
+    log = _day_log(ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
         last = ledger.last()
         loaded = {} if last is None else last["loaded"]
-        log = _log_with(ledger, batch_id, batch)
-        # One entry per calendar day: small, bounded lists.
-        days = sorted(r[0] for r in log.select(F.to_date("extracted_at")).distinct().collect())
+        log.append(batch_id, batch)
+        # One entry per calendar day: small, bounded lists (read from folder names).
+        days = [dt.date.fromisoformat(v) for v in log.values(batch_id)]
         touched = sorted(r[0] for r in batch.select(F.to_date("extracted_at")).distinct().collect())
         if touched:
             # Loads that end on or after a day this batch touched are redone.
@@ -131,7 +148,7 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
         horizon = days[-1] - dt.timedelta(days=allowance_days) if days else None
         after = max(loaded) if loaded else ""
         todo = [d for d in days if d < horizon and d.isoformat() > after] if horizon else []
-        loaded = _load_days(spark, ledger, str(batch_id), log, dim, loaded, todo)
+        loaded = _load_days(spark, ledger, str(batch_id), log, batch_id, dim, loaded, todo)
         ledger.commit(batch_id, {"loaded": loaded})
 
     run_available(staging_stream, handle, f"{root}/_checkpoint")
@@ -142,13 +159,11 @@ def finish_type2_stream(spark: SparkSession, ledger: BatchLedger, dim: DataFrame
     """Load the days still open when the source is drained; return the final dimension."""
     last = ledger.last()
     loaded = {} if last is None else last["loaded"]
-    log = ledger.read("log")
-    if log is None:
-        return dim.select(*scd.SCD2_COLUMNS)
-    days = sorted(r[0] for r in log.select(F.to_date("extracted_at")).distinct().collect())
+    log = _day_log(ledger)
+    days = [dt.date.fromisoformat(v) for v in log.values()]
     after = max(loaded) if loaded else ""
     todo = [d for d in days if d.isoformat() > after]
-    loaded = _load_days(spark, ledger, "final", log, dim, loaded, todo)
+    loaded = _load_days(spark, ledger, "final", log, None, dim, loaded, todo)
     if not ledger.done("final"):
         ledger.commit("final", {"loaded": loaded})
     if not loaded:

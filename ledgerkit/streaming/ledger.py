@@ -133,3 +133,49 @@ class BucketedState:
             folder = f"{path}/_bucket={b}"
             out[str(b)] = folder if snapshots.path_exists(self.spark, folder) else None
         return out
+
+
+class PartitionedLog:
+    """Every micro-batch's rows, partitioned by ``column`` so a batch reads only what it needs.
+
+    Each batch writes its rows under its own folder (``log/batch=<id>/<column>=<v>``);
+    reads cover the committed batches plus the current one and prune by
+    partition value, so a batch touching a few keys or days does not scan the
+    whole history.
+    """
+
+    def __init__(self, ledger: BatchLedger, column: str, value_of):
+        self.ledger = ledger
+        self.spark = ledger.spark
+        self.column = column
+        self.value_of = value_of
+
+    def _batch_ids(self, current: int | None) -> list:
+        ids = [meta["batch_id"] for _, meta in self.ledger.committed()
+               if isinstance(meta["batch_id"], int)]
+        return ids + ([current] if current is not None and current not in ids else [])
+
+    def append(self, batch_id: int, batch: DataFrame) -> None:
+        (batch.withColumn(self.column, self.value_of(batch)).write.mode("overwrite")
+         .partitionBy(self.column).parquet(self.ledger.folder("log", batch_id)))
+
+    def values(self, current: int | None = None) -> list[str]:
+        """Partition values present in the log, as folder text, sorted."""
+        seen = set()
+        for i in self._batch_ids(current):
+            for name in snapshots.list_dirs(self.spark, self.ledger.folder("log", i)):
+                if name.startswith(f"{self.column}="):
+                    seen.add(name.split("=", 1)[1])
+        return sorted(seen)
+
+    def read(self, columns: list[str], current: int | None = None,
+             values: list | None = None) -> DataFrame | None:
+        paths = [self.ledger.folder("log", i) for i in self._batch_ids(current)]
+        paths = [p for p in paths if any(n.startswith(f"{self.column}=")
+                                         for n in snapshots.list_dirs(self.spark, p))]
+        if not paths:
+            return None
+        rows = (self.spark.read.option("basePath", f"{self.ledger.root}/log").parquet(*paths))
+        if values is not None:
+            rows = rows.where(F.col(self.column).isin(*values))
+        return rows.select(*columns)
