@@ -164,8 +164,14 @@ def update_lines(actions: DataFrame, lines: DataFrame) -> DataFrame:
 
 def update_stock(actions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products after all update calls: stock rises by original minus final quantity per line."""
-    after = update_lines(actions, lines).select("line_id", F.col("quantity").alias("_q1"))
-    delta = (lines.select("line_id", "product_id", "quantity").join(after, "line_id")
+    return stock_after_patches(lines, update_lines(actions, lines), products)
+
+
+def stock_after_patches(lines_before: DataFrame, lines_after: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """Products with stock raised by (quantity before - quantity after) of every patched line."""
+    after = lines_after.select("line_id", F.col("quantity").alias("_q1"))
+    delta = (lines_before.select("line_id", "product_id", "quantity").join(after, "line_id")
              .where(F.col("quantity") != F.col("_q1"))
              .groupBy("product_id").agg(F.sum(F.col("quantity") - F.col("_q1")).alias("_delta")))
     j = products.join(delta, "product_id", "left")

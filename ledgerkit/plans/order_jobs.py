@@ -157,8 +157,8 @@ def run_updates(spark: SparkSession, base_dir: str, target: str | None = None) -
     actions, lines, products = _tables(spark, base_dir, "order_actions", "order_lines", "products")
     snap = snapshots.SnapshotSet(spark, target or new_run_dir(spark, "updates"))
     snap.write("outcomes", orders.update_outcomes(actions, lines))
-    snap.write("order_lines", orders.update_lines(actions, lines))
-    snap.write("products", orders.update_stock(actions, lines, products))
+    patched = snap.write("order_lines", orders.update_lines(actions, lines))
+    snap.write("products", orders.stock_after_patches(lines, patched, products))
     return snap.commit({"job": "updates"})
 
 
