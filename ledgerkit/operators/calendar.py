@@ -56,6 +56,6 @@ def calendar_for_dates(dates: DataFrame, date_col: str) -> DataFrame:
 
 
 def calendar_for_date(spark: SparkSession, day: dt.date | str) -> DataFrame:
-    """Calendar rows for the year of one date, as the single-date procedure does."""
+    """Calendar rows for the whole year of one given date."""
     value = dt.date.fromisoformat(day) if isinstance(day, str) else day
     return calendar_for_years(spark.range(1).select(F.lit(value.year).alias("year")))

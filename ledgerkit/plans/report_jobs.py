@@ -47,7 +47,9 @@ def export_customer_orders_by_day(spark: SparkSession, base_dir: str,
     """
     target = target or new_run_dir(spark, "customer_orders_daily_export")
     report = reports.customer_orders_by_day(*_order_tables(spark, base_dir))
-    (report.repartition("order_day").write.mode("overwrite")
+    # Rebalance keeps each day's rows together but lets adaptive execution
+    # split a very large day (a promotion peak) over several writers.
+    (report.hint("rebalance", "order_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("order_day").parquet(target))
     if not path_exists(spark, target):
         return report.limit(0)

@@ -64,7 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "subject_requests": _schema(
         ("student_id", T.StringType()), ("subject_id", T.StringType()),
         ("requested_at", T.TimestampNTZType())),
-    # Shared reference tables used for the staff report.
+    # Shared tables used for the staff report.
     "customer": _schema(
         ("c_custkey", T.LongType()), ("c_name", T.StringType()),
         ("c_nationkey", T.IntegerType()), ("c_acctbal", T.DoubleType()),

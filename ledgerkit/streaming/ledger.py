@@ -126,7 +126,7 @@ class BucketedState:
         kept = before.join(touched_keys, self.key, "left_anti").select(*self.initial.columns)
         new = kept.unionByName(recomputed.select(*self.initial.columns))
         path = self.ledger.folder("state", batch_id)
-        (new.withColumn("_bucket", self.bucket_of(new)).repartition("_bucket")
+        (new.withColumn("_bucket", self.bucket_of(new)).hint("rebalance", "_bucket")
          .write.mode("overwrite").partitionBy("_bucket").parquet(path))
         out = dict(manifest)
         for b in touched:

@@ -1,4 +1,4 @@
-"""Plain-Python sequential references: one call, student or day at a time.
+"""Plain-Python sequential models: one call, student or day at a time.
 
 They restate the rules in the most literal way, so the bulk Spark jobs can be
 checked against them on small inputs.

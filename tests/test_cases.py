@@ -1,4 +1,4 @@
-"""Hand-worked cases and comparisons with the sequential references in ``tests.models``."""
+"""Hand-worked cases and comparisons with the sequential models in ``tests.models``."""
 
 from __future__ import annotations
 
