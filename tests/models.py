@@ -99,3 +99,32 @@ def replay(dim, staging):
 
 def as_date(value: str) -> dt.date:
     return dt.date.fromisoformat(value)
+
+
+def update(lines, calls, stock):
+    """lines: [line_id, order_id, product_id, quantity, price, discount]; calls:
+    (seq, order_id, product_id, quantity, price, discount); stock: product_id -> stock or None.
+
+    Returns (seq -> status, final lines by id, final stock).
+    """
+    rows = {r[0]: list(r) for r in lines}
+    stock = dict(stock)
+    status = {}
+    for seq, oid, pid, qty, price, disc in sorted(calls):
+        held = [r for r in rows.values() if r[1] == oid and r[2] == pid]
+        if oid is None or pid is None or not held:
+            status[seq] = "not_found"
+        elif len(held) >= 2:
+            status[seq] = "duplicate_line"
+        elif held[0][3] is None:
+            status[seq] = "not_found"
+        else:
+            r = held[0]
+            new_q = qty if qty is not None else r[3]
+            if pid in stock and stock[pid] is not None:
+                stock[pid] += r[3] - new_q
+            r[3] = new_q
+            r[4] = price if price is not None else r[4]
+            r[5] = disc if disc is not None else r[5]
+            status[seq] = "updated"
+    return status, {k: tuple(v) for k, v in rows.items()}, stock

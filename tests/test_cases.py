@@ -456,3 +456,37 @@ def test_wall_clock_values_ignore_the_session_zone(spark):
             assert lit == TS(2026, 6, 14)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_updates_match_sequential_model(spark, seed):
+    rng = random.Random(seed)
+    lines = []
+    for line_id in range(1, 80):
+        oid, pid = rng.randint(1, 12), rng.randint(1, 6)
+        lines.append((line_id, oid, pid, rng.choice([None, 1, 4, 9]),
+                      rng.choice([None, Decimal("2.5000")]), rng.choice([None, 0.1])))
+    calls = [(seq, rng.choice([None, *range(1, 14)]), rng.choice([None, *range(1, 8)]),
+              rng.choice([None, 0, 3, 20]), rng.choice([None, Decimal("9.9900")]),
+              rng.choice([None, 0.25])) for seq in rng.sample(range(1000), 60)]
+    stock = {p: rng.choice([None, 0, 10]) for p in range(1, 7)}
+    acts = frame(spark, "order_actions", [action(s, "update", o, p, q, pr, d) for s, o, p, q, pr, d in calls])
+    line_df = frame(spark, "order_lines", lines)
+    prods = frame(spark, "products", [product(p, s) for p, s in stock.items()])
+    want_status, want_lines, want_stock = models.update(lines, calls, stock)
+    assert {r.seq: r.status for r in orders.update_outcomes(acts, line_df).collect()} == want_status
+    assert {r.line_id: tuple(r) for r in orders.update_lines(acts, line_df).collect()} == want_lines
+    assert {r.product_id: r.units_in_stock
+            for r in orders.update_stock(acts, line_df, prods).collect()} == want_stock
+
+
+def test_placement_conserves_stock(spark, sf0001):
+    from ledgerkit.sources.tables import read_table
+
+    products = read_table(spark, sf0001, "products")
+    decisions = orders.place_decisions(read_table(spark, sf0001, "order_actions"), products)
+    after = admission.stock_after_run(products, decisions)
+    placed = decisions.where("accepted").agg(F.sum("quantity")).first()[0] or 0
+    before = products.agg(F.sum("units_in_stock")).first()[0]
+    assert after.agg(F.sum("units_in_stock")).first()[0] + placed == before
+    assert decisions.where("accepted AND _stock0 IS NULL").count() == 0
