@@ -490,3 +490,20 @@ def test_placement_conserves_stock(spark, sf0001):
     before = products.agg(F.sum("units_in_stock")).first()[0]
     assert after.agg(F.sum("units_in_stock")).first()[0] + placed == before
     assert decisions.where("accepted AND _stock0 IS NULL").count() == 0
+
+
+def test_late_actions_in_chunks_match_a_plain_scan(spark):
+    rng = random.Random(12)
+    rows = []
+    for seq in range(1, 400):
+        lag = rng.choice([0, 0, 0, 30, 4000, 90_000])
+        rows.append(action(seq * 5, "place", 1, 1, 1,
+                           at=TS(2026, 1, 1) + dt.timedelta(seconds=seq * 60 - lag)))
+    acts = frame(spark, "order_actions", rows)
+    got = {r.seq: r.lateness_seconds for r in orders.late_actions(acts, rows_per_chunk=13).collect()}
+    want, high = {}, None
+    for r in sorted(rows):
+        if high is not None and (high - r[7]).total_seconds() > 3600:
+            want[r[0]] = int((high - r[7]).total_seconds())
+        high = r[7] if high is None else max(high, r[7])
+    assert got == want
