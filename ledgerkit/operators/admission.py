@@ -47,6 +47,34 @@ TRANSFER_SCHEMA = T.StructType([
     T.StructField("_f", T.ArrayType(T.LongType()))])
 
 
+class _Transfer:
+    """Stock after the rows seen so far, for every start stock in [lo, hi].
+
+    Start values quickly converge (once stock hits zero, every smaller start
+    behaves alike), so only the distinct current values are stepped, and each
+    start keeps the index of its value.
+    """
+
+    def __init__(self, lo: int, hi: int):
+        self.values = list(range(lo, hi + 1))
+        self.index = np.arange(hi - lo + 1)
+
+    def step(self, q: int) -> None:
+        values = self.values
+        for j, v in enumerate(values):
+            if v >= q:
+                values[j] = v - q
+        if len(values) > 1 and len(set(values)) < len(values):
+            distinct = sorted(set(values))
+            where = {v: k for k, v in enumerate(distinct)}
+            remap = np.array([where[v] for v in values])
+            self.index = remap[self.index]
+            self.values = distinct
+
+    def result(self) -> list[int]:
+        return np.asarray(self.values, dtype=np.int64)[self.index].tolist()
+
+
 def _transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per (product, chunk): stock after the chunk for every start stock in [lo, hi]."""
     key = None
@@ -62,15 +90,15 @@ def _transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i in range(len(pdf)):
             if key != (prods[i], chunks[i]):
                 if key is not None:
-                    done.append((key[0], key[1], state.tolist()))
+                    done.append((key[0], key[1], state.result()))
                 key = (prods[i], chunks[i])
-                state = np.arange(lo[i], hi[i] + 1, dtype=np.int64)
+                state = _Transfer(int(lo[i]), int(hi[i]))
             if cand[i]:
-                np.subtract(state, qty[i], out=state, where=state >= qty[i])
+                state.step(int(qty[i]))
         if done:
             yield pd.DataFrame(done, columns=["product_id", "_chunk", "_f"])
     if key is not None:
-        yield pd.DataFrame([(key[0], key[1], state.tolist())], columns=["product_id", "_chunk", "_f"])
+        yield pd.DataFrame([(key[0], key[1], state.result())], columns=["product_id", "_chunk", "_f"])
 
 
 def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
