@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators import orders, reports
 from ledgerkit.operators.admission import stock_after_run
-from ledgerkit.streaming.ledger import BatchLedger, run_available
+from ledgerkit.streaming.ledger import BatchLedger, BucketedState, run_available
 
 
 def validate_stream(spark: SparkSession, actions_stream: DataFrame, root: str) -> BatchLedger:
@@ -29,35 +29,54 @@ def validate_stream(spark: SparkSession, actions_stream: DataFrame, root: str) -
 
 
 def placement_stream(spark: SparkSession, actions_stream: DataFrame, products: DataFrame,
-                     lines: DataFrame, root: str) -> BatchLedger:
+                     lines: DataFrame, root: str, buckets: int = 64) -> BatchLedger:
     """Decide place calls as they arrive, carrying per-product stock across micro-batches.
 
     The stream delivers calls in seq order. Each micro-batch runs the batch
     admission against the stock the previous committed batch left, appends
-    its outcome rows and new lines, and commits its stock snapshot with the
-    running count of placed lines (line ids continue from it).
+    its outcome rows and new lines, and commits the stock of the products it
+    touched (kept in hash buckets, so only those buckets are rewritten) with
+    the running count of placed lines (line ids continue from it).
     """
     ledger = BatchLedger(spark, root)
     base_line_id = orders.max_line_id(lines)
+    stock_state = BucketedState(ledger, products.select("product_id", "units_in_stock"),
+                                "product_id", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
         last = ledger.last()
-        stock = products if last is None else spark.read.parquet(last["stock"])
         placed_before = 0 if last is None else last["placed_total"]
+        touched = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        # At most ``buckets`` values: a small, bounded list.
+        wanted = sorted(r[0] for r in touched.select(stock_state.bucket_of(touched))
+                        .distinct().collect())
+        stock = stock_state.rows(stock_state.manifest(), wanted)
         decisions = orders.place_decisions(batch, stock)
         decisions = spark.read.parquet(ledger.write("decisions", batch_id, decisions))
         ledger.write("outcomes", batch_id, orders.place_outcomes(decisions, products))
         added = spark.read.parquet(ledger.write(
             "new_lines", batch_id, orders.new_lines(decisions, products, base_line_id + placed_before)))
-        stock_path = ledger.write("stock", batch_id, stock_after_run(stock, decisions))
-        ledger.commit(batch_id, {"stock": stock_path, "placed_total": placed_before + added.count()})
+        moved = stock_after_run(stock.join(touched, "product_id", "left_semi"), decisions)
+        manifest = stock_state.replace(batch_id, touched, moved)
+        ledger.commit(batch_id, {"buckets": manifest, "placed_total": placed_before + added.count()})
 
     run_available(actions_stream, handle, f"{root}/_checkpoint")
     return ledger
 
 
+def stream_stock(spark: SparkSession, ledger: BatchLedger, products: DataFrame,
+                 buckets: int = 64) -> DataFrame:
+    """Products with the stock the placement stream has left so far."""
+    state = BucketedState(ledger, products.select("product_id", "units_in_stock"),
+                          "product_id", buckets)
+    current = state.rows(state.manifest()).withColumnRenamed("units_in_stock", "_stock")
+    return (products.join(current, "product_id", "left")
+            .select(*[F.col("_stock").alias(c) if c == "units_in_stock" else F.col(c)
+                      for c in products.columns]))
+
+
 def customer_orders_stream(spark: SparkSession, lines_stream: DataFrame, headers: DataFrame,
                            products: DataFrame, dim_customer: DataFrame, root: str) -> DataFrame:
     """Append report rows per micro-batch of arriving lines (stream-static inner joins).

@@ -110,3 +110,17 @@ def test_restartable_placement_resumes(spark, tmp_path, sf0001):
     order_jobs.run_placement_batches(spark, sf0001, run_dir=run, batch_rows=150, stop_after=1)
     order_jobs.run_placement_batches(spark, sf0001, run_dir=run, batch_rows=150)
     assert_same(order_jobs.batches_outcomes(spark, run), load_sql("place_order_outcomes"), sf0001)
+
+
+def test_placement_stream_stock_equals_batch_stock(spark, tmp_path, sf0001):
+    from ledgerkit.sources.tables import read_table
+    from ledgerkit.streaming import order_streams
+
+    data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
+    live = str(tmp_path / "live")
+    split_table(sf0001, live, "order_actions", seq_parts(data, 3))
+    root = str(tmp_path / "state")
+    stream_jobs.placement_from_stream(spark, live, root=root, max_files_per_trigger=1)
+    ledger = order_streams.BatchLedger(spark, root)
+    got = order_streams.stream_stock(spark, ledger, read_table(spark, sf0001, "products"))
+    assert_same(got, load_sql("place_order_stock"), sf0001)
