@@ -55,29 +55,33 @@ def customer_orders_from_stream(spark: SparkSession, base_dir: str, root: str |
 
 
 def change_requests_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                compact_every: int = 50) -> DataFrame:
     root = root or new_run_dir(spark, "change_requests_stream")
     allotments = read_table(spark, base_dir, "subject_allotments")
     stream = stream_table(spark, base_dir, "subject_requests", max_files_per_trigger)
-    ledger = dimension_streams.change_request_stream(spark, stream, allotments, root)
+    ledger = dimension_streams.change_request_stream(spark, stream, allotments, root,
+                                                     compact_every=compact_every)
     return dimension_streams.read_state(
         spark, ledger, allotments.select("student_id", "subject_id", "is_valid"), "student_id")
 
 
 def upsert_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 50) -> DataFrame:
     root = root or new_run_dir(spark, "staging_stream_upsert")
     dim = read_table(spark, base_dir, "dim_customer")
     stream = stream_table(spark, base_dir, "staging_customer", max_files_per_trigger)
-    ledger = dimension_streams.upsert_stream(spark, stream, dim, root)
+    ledger = dimension_streams.upsert_stream(spark, stream, dim, root, compact_every=compact_every)
     return dimension_streams.read_state(
         spark, ledger, dim.select("customer_id", "name", "email", "address"), "customer_id")
 
 
 def type2_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int = 50) -> DataFrame:
     root = root or new_run_dir(spark, "staging_stream_scd2")
     dim = read_table(spark, base_dir, "dim_customer")
     stream = stream_table(spark, base_dir, "staging_customer", max_files_per_trigger)
-    ledger = dimension_streams.type2_stream(spark, stream, dim, root)
+    ledger = dimension_streams.type2_stream(spark, stream, dim, root, compact_every=compact_every)
     return dimension_streams.finish_type2_stream(spark, ledger, dim)

@@ -21,8 +21,8 @@ from ledgerkit.streaming.ledger import BatchLedger, BucketedState, PartitionedLo
 STAGING_COLUMNS = ["customer_id", "name", "email", "address", "extracted_at"]
 
 
-def _key_log(ledger: BatchLedger, state: BucketedState) -> PartitionedLog:
-    return PartitionedLog(ledger, "_bucket", state.bucket_of)
+def _key_log(ledger: BatchLedger, state: BucketedState, compact_every: int) -> PartitionedLog:
+    return PartitionedLog(ledger, "_bucket", state.bucket_of, compact_every)
 
 
 def _touched_buckets(state: BucketedState, keys: DataFrame) -> list[int]:
@@ -30,29 +30,33 @@ def _touched_buckets(state: BucketedState, keys: DataFrame) -> list[int]:
     return sorted(r[0] for r in keys.select(state.bucket_of(keys)).distinct().collect())
 
 
-def _day_log(ledger: BatchLedger) -> PartitionedLog:
-    return PartitionedLog(ledger, "_day", lambda frame: F.to_date(frame["extracted_at"]))
+def _day_log(ledger: BatchLedger, compact_every: int = 50) -> PartitionedLog:
+    return PartitionedLog(ledger, "_day", lambda frame: F.to_date(frame["extracted_at"]),
+                          compact_every)
 
 
 def change_request_stream(spark: SparkSession, requests_stream: DataFrame,
-                          allotments: DataFrame, root: str, buckets: int = 64) -> BatchLedger:
+                          allotments: DataFrame, root: str, buckets: int = 64,
+                          compact_every: int = 50) -> BatchLedger:
     """Apply subject change requests as they arrive, ordered by request time, not arrival."""
     ledger = BatchLedger(spark, root)
     state = BucketedState(ledger, allotments.select(*change_requests.ALLOTMENT_COLUMNS),
                           "student_id", buckets)
 
-    log = _key_log(ledger, state)
+    log = _key_log(ledger, state, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
+        meta = ledger.last()
         log.append(batch_id, batch)
         touched = batch.select("student_id").distinct()
-        history = log.read(batch.columns, batch_id, _touched_buckets(state, touched))
+        history = log.read(batch.columns, meta, batch_id, _touched_buckets(state, touched))
         recomputed = change_requests.apply_change_requests(
             allotments.join(touched, "student_id", "left_semi"),
             history.join(touched, "student_id", "left_semi"))
-        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
+        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed),
+                                 **log.commit_meta(batch_id, meta, batch.columns)})
 
     run_available(requests_stream, handle, f"{root}/_checkpoint")
     return ledger
@@ -73,7 +77,7 @@ def latest_day_images(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
-                  root: str, buckets: int = 64) -> BatchLedger:
+                  root: str, buckets: int = 64, compact_every: int = 50) -> BatchLedger:
     """Type 1 upsert per extract day, kept current as staging rows arrive.
 
     Loading every day in order overwrites each key with each day's image, so
@@ -84,26 +88,28 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
     base = dim.select("customer_id", "name", "email", "address")
     state = BucketedState(ledger, base, "customer_id", buckets)
 
-    log = _key_log(ledger, state)
+    log = _key_log(ledger, state, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
+        meta = ledger.last()
         log.append(batch_id, batch)
         touched = batch.select("customer_id").distinct()
-        history = log.read(batch.columns, batch_id, _touched_buckets(state, touched))
+        history = log.read(batch.columns, meta, batch_id, _touched_buckets(state, touched))
         images, conflicts = latest_day_images(history.join(touched, "customer_id", "left_semi"))
         ledger.write("conflicts", batch_id, conflicts)
         recomputed = scd.scd_type1(base.join(touched, "customer_id", "left_semi"), images)
-        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed)})
+        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed),
+                                 **log.commit_meta(batch_id, meta, batch.columns)})
 
     run_available(staging_stream, handle, f"{root}/_checkpoint")
     return ledger
 
 
 def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: PartitionedLog,
-               current_batch: int | None, dim: DataFrame, loaded: dict[str, str],
-               days: list[dt.date]) -> dict[str, str]:
+               meta: dict | None, current_batch: int | None, dim: DataFrame,
+               loaded: dict[str, str], days: list[dt.date]) -> dict[str, str]:
     """Type 2 loads for ``days`` in one pass, starting after the loads in ``loaded``.
 
     ``loaded`` maps the last day of each committed load to its snapshot. Only
@@ -113,7 +119,7 @@ def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: Partitio
         return loaded
     current = (spark.read.parquet(loaded[max(loaded)]) if loaded
                else dim.select(*scd.SCD2_COLUMNS))
-    rows = log.read(STAGING_COLUMNS, current_batch, list(days))
+    rows = log.read(STAGING_COLUMNS, meta, current_batch, list(days))
     images = scd.clean_images(scd.staging_images(rows, per_day=True))
     path = f"{ledger.root}/loads/{tag}/{days[-1].isoformat()}"
     scd.scd_type2_days(current, images).write.mode("overwrite").parquet(path)
@@ -121,7 +127,7 @@ def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: Partitio
 
 
 def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
-                 root: str, allowance_days: int = 0) -> BatchLedger:
+                 root: str, allowance_days: int = 0, compact_every: int = 50) -> BatchLedger:
     """Type 2 loads per extract day, each run once the day is complete.
 
     A day is complete when rows more than ``allowance_days`` days later have
@@ -131,7 +137,7 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
     and reloads from there, so the final dimension equals the replay.
     """
     ledger = BatchLedger(spark, root)
-    log = _day_log(ledger)
+    log = _day_log(ledger, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
@@ -139,17 +145,18 @@ def type2_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame,
         last = ledger.last()
         loaded = {} if last is None else last["loaded"]
         log.append(batch_id, batch)
-        # One entry per calendar day: small, bounded lists (read from folder names).
-        days = [dt.date.fromisoformat(v) for v in log.values(batch_id)]
+        # One entry per calendar day: small, bounded lists, kept in the commits.
         touched = sorted(r[0] for r in batch.select(F.to_date("extracted_at")).distinct().collect())
+        days = sorted({dt.date.fromisoformat(d) for d in (last or {}).get("days", [])} | set(touched))
         if touched:
             # Loads that end on or after a day this batch touched are redone.
             loaded = {d: p for d, p in loaded.items() if d < touched[0].isoformat()}
         horizon = days[-1] - dt.timedelta(days=allowance_days) if days else None
         after = max(loaded) if loaded else ""
         todo = [d for d in days if d < horizon and d.isoformat() > after] if horizon else []
-        loaded = _load_days(spark, ledger, str(batch_id), log, batch_id, dim, loaded, todo)
-        ledger.commit(batch_id, {"loaded": loaded})
+        loaded = _load_days(spark, ledger, str(batch_id), log, last, batch_id, dim, loaded, todo)
+        ledger.commit(batch_id, {"loaded": loaded, "days": [d.isoformat() for d in days],
+                                 **log.commit_meta(batch_id, last, STAGING_COLUMNS)})
 
     run_available(staging_stream, handle, f"{root}/_checkpoint")
     return ledger
@@ -160,12 +167,12 @@ def finish_type2_stream(spark: SparkSession, ledger: BatchLedger, dim: DataFrame
     last = ledger.last()
     loaded = {} if last is None else last["loaded"]
     log = _day_log(ledger)
-    days = [dt.date.fromisoformat(v) for v in log.values()]
+    days = [dt.date.fromisoformat(d) for d in (last or {}).get("days", [])]
     after = max(loaded) if loaded else ""
     todo = [d for d in days if d.isoformat() > after]
-    loaded = _load_days(spark, ledger, "final", log, None, dim, loaded, todo)
-    if not ledger.done("final"):
-        ledger.commit("final", {"loaded": loaded})
+    # Reading the final state writes its own snapshot but commits nothing:
+    # the stream, when it runs again, continues from its last micro-batch.
+    loaded = _load_days(spark, ledger, "final", log, last, None, dim, loaded, todo)
     if not loaded:
         return dim.select(*scd.SCD2_COLUMNS)
     return spark.read.parquet(loaded[max(loaded)])

@@ -33,18 +33,24 @@ class BatchLedger:
         snapshots.write_text(self.spark, self._marker(batch_id),
                              json.dumps({"batch_id": batch_id, **(meta or {})}))
 
-    def committed(self) -> list[tuple[str, dict]]:
-        """Committed batches in commit-name order, with their metadata."""
+    def names(self) -> list[str]:
+        """Names of the commit markers, in order (one listing, no marker is read)."""
         fs, jpath = snapshots._fs(self.spark, f"{self.root}/commits")
         if not fs.exists(jpath):
             return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
-        return [(n, json.loads(snapshots.read_text(self.spark, f"{self.root}/commits/{n}")))
-                for n in names if not n.startswith(".")]
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath)
+                      if s.isFile() and not s.getPath().getName().startswith("."))
+
+    def ids(self) -> list[int]:
+        """Ids of the committed micro-batches."""
+        return [int(n) for n in self.names() if n.isdigit()]
 
     def last(self) -> dict | None:
-        done = self.committed()
-        return done[-1][1] if done else None
+        """Metadata of the newest commit; only that marker is read."""
+        names = self.names()
+        if not names:
+            return None
+        return json.loads(snapshots.read_text(self.spark, f"{self.root}/commits/{names[-1]}"))
 
     def folder(self, table: str, batch_id: int | str) -> str:
         return f"{self.root}/{table}/batch={batch_id}"
@@ -55,16 +61,18 @@ class BatchLedger:
         frame.write.mode("overwrite").parquet(path)
         return path
 
-    def read(self, table: str, schema=None) -> DataFrame | None:
-        """Union of the committed batches' parts of ``table`` (None when there are none)."""
-        paths = [self.folder(table, meta["batch_id"]) for _, meta in self.committed()
-                 if snapshots.path_exists(self.spark, self.folder(table, meta["batch_id"]))]
-        if not paths:
+    def read(self, table: str) -> DataFrame | None:
+        """The committed batches' parts of ``table`` (None when there are none).
+
+        The table is read as one dataset partitioned by batch id and pruned to
+        the committed ids, so a partial write of an unfinished batch is never read.
+        """
+        ids = self.ids()
+        base = f"{self.root}/{table}"
+        if not ids or not snapshots.path_exists(self.spark, base):
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        rows = self.spark.read.option("basePath", base).parquet(base)
+        return rows.where(F.col("batch").isin(*ids)).drop("batch")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -138,44 +146,66 @@ class BucketedState:
 class PartitionedLog:
     """Every micro-batch's rows, partitioned by ``column`` so a batch reads only what it needs.
 
-    Each batch writes its rows under its own folder (``log/batch=<id>/<column>=<v>``);
-    reads cover the committed batches plus the current one and prune by
-    partition value, so a batch touching a few keys or days does not scan the
-    whole history.
+    Each batch writes its rows under its own folder (``log/batch=<id>/<column>=<v>``).
+    Every ``compact_every`` batches the log is rewritten into one compacted
+    folder, recorded in the commit, so reads cover that folder plus the few
+    batches since, and never list or read the whole history batch by batch.
+    Reads prune by partition value.
     """
 
-    def __init__(self, ledger: BatchLedger, column: str, value_of):
+    def __init__(self, ledger: BatchLedger, column: str, value_of, compact_every: int = 50):
         self.ledger = ledger
         self.spark = ledger.spark
         self.column = column
         self.value_of = value_of
-
-    def _batch_ids(self, current: int | None) -> list:
-        ids = [meta["batch_id"] for _, meta in self.ledger.committed()
-               if isinstance(meta["batch_id"], int)]
-        return ids + ([current] if current is not None and current not in ids else [])
+        self.compact_every = compact_every
 
     def append(self, batch_id: int, batch: DataFrame) -> None:
         (batch.withColumn(self.column, self.value_of(batch)).write.mode("overwrite")
          .partitionBy(self.column).parquet(self.ledger.folder("log", batch_id)))
 
-    def values(self, current: int | None = None) -> list[str]:
-        """Partition values present in the log, as folder text, sorted."""
-        seen = set()
-        for i in self._batch_ids(current):
-            for name in snapshots.list_dirs(self.spark, self.ledger.folder("log", i)):
-                if name.startswith(f"{self.column}="):
-                    seen.add(name.split("=", 1)[1])
-        return sorted(seen)
-
-    def read(self, columns: list[str], current: int | None = None,
-             values: list | None = None) -> DataFrame | None:
-        paths = [self.ledger.folder("log", i) for i in self._batch_ids(current)]
+    def _sources(self, meta: dict | None, current: int | None) -> list[DataFrame]:
+        meta = meta or {}
+        since = meta.get("log_since", 0)
+        ids = [i for i in self.ledger.ids() if i >= since]
+        if current is not None and current not in ids:
+            ids.append(current)
+        base = f"{self.ledger.root}/log"
+        paths = [self.ledger.folder("log", i) for i in ids]
         paths = [p for p in paths if any(n.startswith(f"{self.column}=")
                                          for n in snapshots.list_dirs(self.spark, p))]
-        if not paths:
+        parts = []
+        if paths:
+            parts.append(self.spark.read.option("basePath", base).parquet(*paths).drop("batch"))
+        compacted = meta.get("log_compacted")
+        if compacted:
+            parts.append(self.spark.read.parquet(compacted))
+        return parts
+
+    def read(self, columns: list[str], meta: dict | None, current: int | None = None,
+             values: list | None = None) -> DataFrame | None:
+        parts = self._sources(meta, current)
+        if not parts:
             return None
-        rows = (self.spark.read.option("basePath", f"{self.ledger.root}/log").parquet(*paths))
+        rows = parts[0].select(*columns, self.column)
+        for p in parts[1:]:
+            rows = rows.unionByName(p.select(*columns, self.column))
         if values is not None:
             rows = rows.where(F.col(self.column).isin(*values))
         return rows.select(*columns)
+
+    def commit_meta(self, batch_id: int, meta: dict | None, columns: list[str]) -> dict:
+        """Log entries for this batch's commit; compacts the log every ``compact_every`` batches."""
+        meta = meta or {}
+        out = {"log_since": meta.get("log_since", 0), "log_compacted": meta.get("log_compacted")}
+        if (batch_id + 1) % self.compact_every:
+            return out
+        parts = self._sources(meta, batch_id)
+        if not parts:
+            return out
+        rows = parts[0].select(*columns, self.column)
+        for p in parts[1:]:
+            rows = rows.unionByName(p.select(*columns, self.column))
+        path = f"{self.ledger.root}/log_compacted/upto={batch_id}"
+        rows.write.mode("overwrite").partitionBy(self.column).parquet(path)
+        return {"log_since": batch_id + 1, "log_compacted": path}

@@ -124,3 +124,20 @@ def test_placement_stream_stock_equals_batch_stock(spark, tmp_path, sf0001):
     ledger = order_streams.BatchLedger(spark, root)
     got = order_streams.stream_stock(spark, ledger, read_table(spark, sf0001, "products"))
     assert_same(got, load_sql("place_order_stock"), sf0001)
+
+
+def test_streams_with_compacted_logs(spark, tmp_path, sf0001):
+    requests = pq.read_table(os.path.join(sf0001, "subject_requests.parquet"))
+    live = str(tmp_path / "requests")
+    split_table(sf0001, live, "subject_requests", random_parts(requests, 5, 6))
+    got = stream_jobs.change_requests_from_stream(spark, live, max_files_per_trigger=1,
+                                                  compact_every=2)
+    assert_same(got, load_sql("apply_change_requests"), sf0001)
+    staging = pq.read_table(os.path.join(sf0001, "staging_customer.parquet"))
+    live = str(tmp_path / "staging")
+    split_table(sf0001, live, "staging_customer", random_parts(staging, 5, 7))
+    got = stream_jobs.upsert_from_stream(spark, live, max_files_per_trigger=1, compact_every=2)
+    assert_same(got, load_sql("staging_customer_stream_upsert"), sf0001)
+    got = stream_jobs.type2_from_stream(spark, live, max_files_per_trigger=1,
+                                        compact_every=2).collect()
+    assert multiset(got) == multiset(scd_jobs.replay_type2(spark, sf0001).collect())
