@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, prefix_scan
-from ledgerkit.session import checkpoint_root
+from ledgerkit.session import materialize
 
 DECISION_COLUMNS = ["_stock0", "_known", "accepted", "stock_after"]
 MAX_TAIL_RANGE = 1024
@@ -197,9 +197,8 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
              .withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0)).cast("long")))
     plan = plan_chunks(calls, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     # Head and tail both read the scan: write it once instead of running it twice.
-    checkpoint_root(calls.sparkSession)
-    scanned = prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand",
-                          plan=plan).checkpoint()
+    scanned = materialize(prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand",
+                                      plan=plan), "admission-scan")
     in_tail = F.coalesce(F.col("_peak") > F.col("_stock0"), F.lit(False))
     head = (scanned.where(~in_tail)
             .withColumn("accepted", F.col("_cand"))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.joins import broadcast_if_small
-from ledgerkit.session import checkpoint_root
+from ledgerkit.session import materialize
 
 MAX_RANKS = 5
 
@@ -96,21 +96,20 @@ def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame,
              max_rounds: int = 10_000) -> DataFrame:
     """(student_id, subject_id) of every allotted student.
 
-    Each round checkpoints the remaining candidates, so the plan does not grow
+    Each round writes the remaining candidates to the work folder, so the plan does not grow
     with the number of rounds and a lost executor recomputes one round only.
     """
-    checkpoint_root(spark)
-    cands = candidates(students, subjects).checkpoint()
+    cands = materialize(candidates(students, subjects), "allocation-candidates")
     for _ in range(max_rounds):
         proposals = _best_proposals(cands)
         # At most one row per subject, written once and read back for the check and the join.
-        cut = _cutoffs(proposals).checkpoint()
+        cut = materialize(_cutoffs(proposals), "allocation-cutoffs")
         if cut.isEmpty():
             return proposals.select("student_id", "subject_id")
         kept = (cands.join(broadcast_if_small(cut), "subject_id", "left")
                 .where(F.col("_c_id").isNull() | ~_after_cutoff())
                 .drop("_c_null", "_c_gpa", "_c_id"))
-        cands = kept.checkpoint()
+        cands = materialize(kept, "allocation-candidates")
     raise RuntimeError("allocation did not settle")
 
 

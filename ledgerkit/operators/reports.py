@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerkit.functions.dates import wall_clock_literal, week_of_year
 from ledgerkit.operators.joins import broadcast_if_small
-from ledgerkit.session import checkpoint_root
+from ledgerkit.session import materialize
 
 REPORT_COLUMNS = ["company_name", "order_id", "order_date", "product_id", "product_name",
                   "quantity", "unit_price", "total_price"]
@@ -122,12 +122,11 @@ def above_average_groups(rows: DataFrame, group_col: str, value_col: str,
     rounding half up to ``avg_type``. Output: group_col, average, rows (null
     values included in the count).
     """
-    checkpoint_root(rows.sparkSession)
-    stats = rows.groupBy(group_col).agg(
+    stats = materialize(rows.groupBy(group_col).agg(
         F.avg(value_col).cast(avg_type).alias("average"),
         F.sum(value_col).alias("_sum"),
         F.count(value_col).alias("_n"),
-        F.count(F.lit(1)).alias("rows")).checkpoint()
+        F.count(F.lit(1)).alias("rows")), "group-stats")
     # A narrow numerator keeps 14 decimals in Spark's decimal division before
     # the half-up rounding to the output scale.
     overall = stats.agg(
@@ -221,8 +220,8 @@ def hot_products(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     inside any heavy-hitter error bound and cheaper than a second sketch pass.
     """
     calls = actions.where((F.col("action") == "place") & F.col("product_id").isNotNull())
-    checkpoint_root(actions.sparkSession)
-    counts = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    counts = materialize(calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")),
+                         "product-call-counts")
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return (counts.select("product_id", (F.col("_n") / F.lit(max(total, 1))).alias("share"))
             .where(F.col("share") >= F.lit(min_share)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import scd
 from ledgerkit.sources import snapshots
 from ledgerkit.sources.tables import read_table
-from ledgerkit.session import checkpoint_root, new_run_dir
+from ledgerkit.session import materialize, new_run_dir
 
 LOAD_DATE = dt.date(2027, 1, 4)
 AS_OF_REPORT_DATE = dt.date(2025, 6, 30)
@@ -25,8 +25,8 @@ AS_OF_REPORT_DATE = dt.date(2025, 6, 30)
 def _inputs(spark: SparkSession, base_dir: str):
     dim = read_table(spark, base_dir, "dim_customer")
     # Each load reads the images several times (join, new keys, report): build them once.
-    checkpoint_root(spark)
-    images = scd.staging_images(read_table(spark, base_dir, "staging_customer")).checkpoint()
+    images = materialize(scd.staging_images(read_table(spark, base_dir, "staging_customer")),
+                         "staging-images")
     return dim, images
 
 

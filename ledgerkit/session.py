@@ -56,3 +56,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(frame, label: str):
+    """Write ``frame`` once under the shared work folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (an unpersisted ``checkpoint()`` runs it a second time to write its files).
+    """
+    spark = frame.sparkSession
+    path = new_run_dir(spark, f"materialized/{label}")
+    frame.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

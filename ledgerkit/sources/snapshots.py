@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """Modification time of ``path`` in milliseconds (0 when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
@@ -76,7 +82,8 @@ class SnapshotSet:
         path = f"{self.folder}/{name}"
         frame.write.mode("overwrite").parquet(path)
         self.tables.append(name)
-        return self.spark.read.parquet(path)
+        # The schema is known: reading back needs no inference pass over the files.
+        return self.spark.read.schema(frame.schema).parquet(path)
 
     def commit(self, meta: dict | None = None) -> str:
         write_text(self.spark, f"{self.folder}/{MARKER}",

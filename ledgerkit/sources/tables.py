@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerkit.sources.snapshots import modified_at
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -75,6 +77,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+_CHECKED: set[tuple[str, int]] = set()
+
+
 class SchemaMismatch(ValueError):
     """The stored table does not have the declared columns and types."""
 
@@ -116,7 +121,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = Tru
     path = table_path(base_dir, name)
     declared = SCHEMAS[name]
     if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        # One check per table version: later reads of an unchanged table skip it.
+        key = (path, modified_at(spark, path))
+        if key not in _CHECKED:
+            check_schema(spark.read.parquet(path).schema, declared, name)
+            _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

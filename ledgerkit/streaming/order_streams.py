@@ -54,10 +54,11 @@ def placement_stream(spark: SparkSession, actions_stream: DataFrame, products: D
                         .distinct().collect())
         stock = stock_state.rows(stock_state.manifest(), wanted)
         decisions = orders.place_decisions(batch, stock)
-        decisions = spark.read.parquet(ledger.write("decisions", batch_id, decisions))
+        decisions = spark.read.schema(decisions.schema).parquet(
+            ledger.write("decisions", batch_id, decisions))
         ledger.write("outcomes", batch_id, orders.place_outcomes(decisions, products))
-        added = spark.read.parquet(ledger.write(
-            "new_lines", batch_id, orders.new_lines(decisions, products, base_line_id + placed_before)))
+        new = orders.new_lines(decisions, products, base_line_id + placed_before)
+        added = spark.read.schema(new.schema).parquet(ledger.write("new_lines", batch_id, new))
         moved = stock_after_run(stock.join(touched, "product_id", "left_semi"), decisions)
         manifest = stock_state.replace(batch_id, touched, moved)
         ledger.commit(batch_id, {"buckets": manifest, "placed_total": placed_before + added.count()})
