@@ -102,14 +102,18 @@ def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame,
     cands = materialize(candidates(students, subjects), "allocation-candidates")
     for _ in range(max_rounds):
         proposals = _best_proposals(cands)
-        # At most one row per subject, written once and read back for the check and the join.
-        cut = materialize(_cutoffs(proposals), "allocation-cutoffs")
+        # At most one row per subject with seats (the side ``candidates`` already
+        # proved small enough to broadcast): kept in memory for the check and the
+        # join; its lineage starts at the written candidates, so it can be rebuilt.
+        cut = _cutoffs(proposals).cache()
         if cut.isEmpty():
+            cut.unpersist()
             return proposals.select("student_id", "subject_id")
-        kept = (cands.join(broadcast_if_small(cut), "subject_id", "left")
+        kept = (cands.join(F.broadcast(cut), "subject_id", "left")
                 .where(F.col("_c_id").isNull() | ~_after_cutoff())
                 .drop("_c_null", "_c_gpa", "_c_id"))
         cands = materialize(kept, "allocation-candidates")
+        cut.unpersist()
     raise RuntimeError("allocation did not settle")
 
 
