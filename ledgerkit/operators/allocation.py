@@ -14,9 +14,10 @@ runs in bulk rounds:
 
 The cutoff of a subject is found without sorting all its proposals: counts
 per (subject, gpa) come from a partial aggregate, a running count over that
-small table finds the gpa level that straddles the seat count, and only the
-proposers at that one level are ranked by id. So a subject wanted by every
-student does not put all proposals into one task.
+small table finds the gpa level that straddles the seat count, the same is
+done over id ranges inside that level, and only the proposers of one id
+range are ranked. So a subject wanted by every student, even with all gpas
+tied, does not put its proposals into one task.
 """
 
 from __future__ import annotations
@@ -62,23 +63,45 @@ def _best_proposals(cands: DataFrame) -> DataFrame:
     return cands.join(best, ["student_id", "rank"])
 
 
-def _cutoffs(proposals: DataFrame) -> DataFrame:
-    """Per over-full subject: the priority of the last proposer that keeps a seat."""
+def _boundary(counts: DataFrame, group: list[str], order: list[str], need: str) -> DataFrame:
+    """Per group, the row of ``counts`` (ordered by ``order``) holding the ``need``-th item.
+
+    ``counts`` has one row per (group, order...) with ``_n`` items; returns
+    the group, the order columns of that row and ``_need`` = the position of
+    the item inside it. The table is small (one row per distinct level).
+    """
+    upto = (Window.partitionBy(*group).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counts.withColumn("_run", F.sum("_n").over(upto))
+              .withColumn("_before", F.col("_run") - F.col("_n")))
+    hit = ranked.where((F.col("_before") < F.col(need)) & (F.col("_run") >= F.col(need)))
+    return hit.select(*group, *order, (F.col(need) - F.col("_before")).alias("_need"))
+
+
+def _cutoffs(proposals: DataFrame, id_buckets: int = 1024) -> DataFrame:
+    """Per over-full subject: the priority of the last proposer that keeps a seat.
+
+    Two histogram levels keep every sort small: proposals are counted per
+    (subject, gpa level) to find the level that holds the last seat, then the
+    proposers of that level are counted per id range to find the range that
+    holds it, and only that range is ranked by id.
+    """
     level = ["subject_id", "_p_null", "_p_gpa"]
     counts = proposals.groupBy(*level, "remaining_seats").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("subject_id").agg(F.sum("_n").alias("_total"))
     over = counts.join(totals, "subject_id").where(F.col("_total") > F.col("remaining_seats"))
-    upto = (Window.partitionBy("subject_id").orderBy("_p_null", "_p_gpa")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    over = (over.withColumn("_run", F.sum("_n").over(upto))
-            .withColumn("_before", F.col("_run") - F.col("_n")))
-    # The level holding the last seat: the seats-th proposer falls inside it.
-    boundary = over.where((F.col("_before") < F.col("remaining_seats"))
-                          & (F.col("_run") >= F.col("remaining_seats")))
-    boundary = boundary.select(*level, (F.col("remaining_seats") - F.col("_before")).alias("_need"))
-    at_level = proposals.join(boundary, level)
-    by_id = Window.partitionBy(*level).orderBy("_p_id")
-    return (at_level.withColumn("_r", F.row_number().over(by_id))
+    at_gpa = _boundary(over, ["subject_id"], ["_p_null", "_p_gpa"], "remaining_seats")
+    tied = proposals.join(at_gpa, level)
+    span = tied.groupBy(*level).agg(F.min("_p_id").alias("_lo"), F.max("_p_id").alias("_hi"))
+    width = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo")) / F.lit(id_buckets)) + 1)
+    tied = (tied.join(span, level)
+            .withColumn("_idb", F.floor((F.col("_p_id") - F.col("_lo")) / width)))
+    by_range = tied.groupBy(*level, "_idb", "_need").agg(F.count(F.lit(1)).alias("_n"))
+    at_range = _boundary(by_range.withColumnRenamed("_need", "_need_level"), level, ["_idb"],
+                         "_need_level")
+    last = tied.drop("_need").join(at_range, [*level, "_idb"])
+    by_id = Window.partitionBy(*level, "_idb").orderBy("_p_id")
+    return (last.withColumn("_r", F.row_number().over(by_id))
             .where(F.col("_r") == F.col("_need"))
             .select("subject_id", F.col("_p_null").alias("_c_null"),
                     F.col("_p_gpa").alias("_c_gpa"), F.col("_p_id").alias("_c_id")))
