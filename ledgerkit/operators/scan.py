@@ -109,3 +109,25 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
                            .otherwise(F.col("_lprev")))
             .withColumn("_has_prev", ~F.col("_first") | F.col("_cany"))
             .drop("_chunk", "_lprev", "_first", "_cprev", "_cany"))
+
+
+def running_max_before(df: DataFrame, keys: list[str], order: list, value: str,
+                       chunk: Column) -> DataFrame:
+    """Add ``_max_before``: the greatest ``value`` among the key's earlier rows in ``order``.
+
+    Null for a key's first row. As in ``previous_value``, rows are cut into
+    chunks by ``chunk`` (not decreasing along ``order``), so a key with very
+    many rows is scanned by many tasks.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    earlier = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_lmax", F.max(value).over(earlier))
+    per_chunk = rows.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
+    before = (Window.partitionBy(*keys).orderBy("_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    per_chunk = (per_chunk.withColumn("_pmax", F.max("_cmax").over(before))
+                 .select(*keys, "_chunk", "_pmax"))
+    out = rows.join(per_chunk, [*keys, "_chunk"])
+    return (out.withColumn("_max_before", F.greatest(F.col("_lmax"), F.col("_pmax")))
+            .drop("_chunk", "_lmax", "_pmax"))

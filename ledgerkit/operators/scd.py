@@ -20,11 +20,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.functions.dates import wall_clock_literal
+from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, running_max_before
 
 KEY = "customer_id"
 ATTRIBUTES = ("name", "email", "address")
@@ -247,27 +248,30 @@ def rows_valid_on(dim: DataFrame, day: dt.date) -> DataFrame:
                      & (F.col("end_date").isNull() | (d < F.col("end_date")))).distinct()
 
 
-def dimension_integrity(dim: DataFrame, key: str = KEY) -> DataFrame:
+def dimension_integrity(dim: DataFrame, key: str = KEY,
+                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Keys with other than one current row, or with overlapping validity intervals.
 
     Exact repeated rows count once. Versions are the distinct rows of a key;
     two overlap when their half-open [start_date, end_date) intervals
-    intersect (null end = open; zero-length versions overlap nothing). Overlap
-    is found with a sort by start date per key: a version overlaps an earlier
-    one iff it starts before the greatest end seen so far among non-empty
-    earlier versions.
+    intersect (null end = open; zero-length versions overlap nothing). Sorted
+    by start date (longer first on ties), a version overlaps an earlier one
+    iff it starts before the greatest end among the earlier non-empty
+    versions; that running maximum is a chunked scan (``running_max_before``),
+    so a key with a very long history is not one task.
     """
     rows = dim.distinct()
     far = F.lit(dt.date(9999, 12, 31))
     end = F.coalesce(F.col("end_date"), far)
-    nonempty = rows.where(F.col("start_date") < end)
-    # Versions are distinct rows; two distinct rows with the same interval still overlap.
-    w = (Window.partitionBy(key).orderBy("start_date", F.col("_end").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ov = (nonempty.select(key, "start_date", end.alias("_end"))
-          .withColumn("_prev_end", F.max("_end").over(w))
-          .groupBy(key).agg(F.max(F.coalesce(F.col("start_date") < F.col("_prev_end"),
-                                             F.lit(False)).cast("int")).alias("_ov")))
+    epoch = F.lit(dt.date(1970, 1, 1))
+    nonempty = (rows.where(F.col("start_date") < end)
+                .select(key, "start_date", end.alias("_end"),
+                        F.datediff(F.col("start_date"), epoch).cast("long").alias("_sd")))
+    plan = plan_chunks(nonempty, "_sd", rows_per_chunk)
+    scanned = running_max_before(nonempty, [key], [F.col("_sd"), F.col("_end").desc()], "_end",
+                                 plan.chunk_of(F.col("_sd")))
+    ov = (scanned.groupBy(key).agg(F.max(F.coalesce(F.col("start_date") < F.col("_max_before"),
+                                                    F.lit(False)).cast("int")).alias("_ov")))
     cur = rows.groupBy(key).agg(
         F.sum(F.coalesce(F.col("is_current"), F.lit(False)).cast("int")).cast("bigint")
         .alias("current_rows"))

@@ -338,9 +338,10 @@ def test_integrity_and_as_of(spark):
             (4, "g", None, None, None, D(2020, 1, 1), None, True),
             (4, "g", None, None, None, D(2020, 1, 1), None, True)]
     dim = frame(spark, "dim_customer", rows)
-    got = {r.customer_id: (r.current_rows, r.overlapping)
-           for r in scd.dimension_integrity(dim).collect()}
-    assert got == {2: (2, True), 3: (0, False)}
+    for rows_per_chunk in (1, 1_000_000):
+        got = {r.customer_id: (r.current_rows, r.overlapping)
+               for r in scd.dimension_integrity(dim, rows_per_chunk=rows_per_chunk).collect()}
+        assert got == {2: (2, True), 3: (0, False)}
     valid = sorted(r.name for r in scd.rows_valid_on(dim, D(2020, 6, 30)).collect())
     assert valid == ["a", "c", "f", "g"]
 
