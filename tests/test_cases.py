@@ -508,3 +508,19 @@ def test_late_actions_in_chunks_match_a_plain_scan(spark):
             want[r[0]] = int((high - r[7]).total_seconds())
         high = r[7] if high is None else max(high, r[7])
     assert got == want
+
+
+def test_allocation_invariants_on_tables(spark, sf001):
+    from ledgerkit.plans import allocation_jobs
+    from ledgerkit.sources.tables import read_table
+
+    allotted = allocation_jobs.allotments(spark, sf001)
+    missing = allocation_jobs.unallotted_students(spark, sf001)
+    seats = {r.subject_id: r.remaining_seats for r in read_table(spark, sf001, "subjects").collect()}
+    taken = {r.subject_id: r["count"] for r in allotted.groupBy("subject_id").count().collect()}
+    assert all(seats[s] is not None and n <= seats[s] for s, n in taken.items())
+    ids = [r.student_id for r in allotted.select("student_id").union(missing).collect()]
+    students = read_table(spark, sf001, "students").count()
+    assert len(ids) == len(set(ids)) == students
+    left = {r.subject_id: r.remaining_seats for r in allocation_jobs.seats_left(spark, sf001).collect()}
+    assert all(left[s] >= 0 for s in taken)
