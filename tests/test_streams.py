@@ -141,3 +141,15 @@ def test_streams_with_compacted_logs(spark, tmp_path, sf0001):
     got = stream_jobs.type2_from_stream(spark, live, max_files_per_trigger=1,
                                         compact_every=2).collect()
     assert multiset(got) == multiset(scd_jobs.replay_type2(spark, sf0001).collect())
+
+
+def test_order_report_stream_in_batches_and_after_restart(spark, tmp_path, sf0001):
+    lines = pq.read_table(os.path.join(sf0001, "order_lines.parquet"))
+    parts = random_parts(lines, 3, 8)
+    live = str(tmp_path / "live")
+    split_table(sf0001, live, "order_lines", parts[:2])
+    root = str(tmp_path / "state")
+    stream_jobs.customer_orders_from_stream(spark, live, root=root, max_files_per_trigger=1)
+    split_table(sf0001, live, "order_lines", parts)
+    got = stream_jobs.customer_orders_from_stream(spark, live, root=root, max_files_per_trigger=1)
+    assert_same(got, load_sql("customer_orders"), sf0001)
