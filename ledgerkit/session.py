@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -59,12 +60,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(frame, label: str):
-    """Write ``frame`` once under the shared work folder and return it read back.
+    """Compute ``frame`` once, write it to the checkpoint folder and return it with its lineage cut.
 
-    This cuts the lineage like ``checkpoint()`` but computes the plan once
-    (an unpersisted ``checkpoint()`` runs it a second time to write its files).
+    The frame is persisted before the checkpoint, so the checkpoint files are
+    written from the computed blocks: the plan runs once (a bare
+    ``checkpoint()`` runs it a second time to write its files). ``label``
+    names the step for readers of the code and logs.
     """
-    spark = frame.sparkSession
-    path = new_run_dir(spark, f"materialized/{label}")
-    frame.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    checkpoint_root(frame.sparkSession)
+    frame.sparkSession.sparkContext.setJobDescription(f"materialize {label}")
+    cached = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    frame.sparkSession.sparkContext.setJobDescription(None)
+    return out
