@@ -32,7 +32,9 @@ def placement_stream(spark: SparkSession, actions_stream: DataFrame, products: D
                      lines: DataFrame, root: str, buckets: int = 64) -> BatchLedger:
     """Decide place calls as they arrive, carrying per-product stock across micro-batches.
 
-    The stream delivers calls in seq order. Each micro-batch runs the batch
+    The stream must deliver calls in seq order; a micro-batch holding a seq at
+    or below one already decided stops the stream with an error instead of
+    deciding it against the wrong stock. Each micro-batch runs the batch
     admission against the stock the previous committed batch left, appends
     its outcome rows and new lines, and commits the stock of the products it
     touched (kept in hash buckets, so only those buckets are rewritten) with
@@ -48,6 +50,10 @@ def placement_stream(spark: SparkSession, actions_stream: DataFrame, products: D
             return
         last = ledger.last()
         placed_before = 0 if last is None else last["placed_total"]
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        seen = None if last is None else last.get("max_seq")
+        if seen is not None and low is not None and low <= seen:
+            raise ValueError(f"calls arrived out of seq order: seq {low} after {seen} was decided")
         touched = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
         # At most ``buckets`` values: a small, bounded list.
         wanted = sorted(r[0] for r in touched.select(stock_state.bucket_of(touched))
@@ -61,7 +67,9 @@ def placement_stream(spark: SparkSession, actions_stream: DataFrame, products: D
         added = spark.read.schema(new.schema).parquet(ledger.write("new_lines", batch_id, new))
         moved = stock_after_run(stock.join(touched, "product_id", "left_semi"), decisions)
         manifest = stock_state.replace(batch_id, touched, moved)
-        ledger.commit(batch_id, {"buckets": manifest, "placed_total": placed_before + added.count()})
+        ledger.commit(batch_id, {"buckets": manifest, "placed_total": placed_before + added.count(),
+                                 "max_seq": max((v for v in (high, seen) if v is not None),
+                                                default=None)})
 
     run_available(actions_stream, handle, f"{root}/_checkpoint")
     return ledger

@@ -153,3 +153,16 @@ def test_order_report_stream_in_batches_and_after_restart(spark, tmp_path, sf000
     split_table(sf0001, live, "order_lines", parts)
     got = stream_jobs.customer_orders_from_stream(spark, live, root=root, max_files_per_trigger=1)
     assert_same(got, load_sql("customer_orders"), sf0001)
+
+
+def test_placement_stream_rejects_calls_out_of_order(spark, tmp_path, sf0001):
+    import pytest
+
+    data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
+    early, late = seq_parts(data, 2)
+    live = str(tmp_path / "live")
+    # The later seq range arrives first, so the next file goes back in seq.
+    split_table(sf0001, live, "order_actions", [late, early])
+    with pytest.raises(Exception, match="out of seq order"):
+        stream_jobs.placement_from_stream(spark, live, root=str(tmp_path / "state"),
+                                          max_files_per_trigger=1)
