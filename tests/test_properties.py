@@ -51,3 +51,30 @@ def test_placement_matches_model(spark, calls, stock, rows_per_chunk, tail_range
            for r in orders.place_outcomes(decisions, prods).collect()}
     want = models.place([(r[0], r[3], r[5]) for r in rows], stock)
     assert got == want
+
+
+rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                                   st.integers(min_value=0, max_value=500),
+                                   st.integers(min_value=-50, max_value=50)),
+                         min_size=1, max_size=80, unique_by=lambda r: (r[0], r[1]))
+
+
+@given(rows=rows_strategy, chunk_rows=st.integers(min_value=1, max_value=40))
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_chunked_previous_and_running_max(spark, rows, chunk_rows):
+    from pyspark.sql import functions as F
+
+    from ledgerkit.operators.scan import plan_chunks, previous_value, running_max_before
+
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    plan = plan_chunks(df, "t", chunk_rows)
+    prev = {(r.k, r.t): (r._prev, r._has_prev)
+            for r in previous_value(df, ["k"], ["t"], "v", plan.chunk_of(F.col("t"))).collect()}
+    high = {(r.k, r.t): r._max_before
+            for r in running_max_before(df, ["k"], [F.col("t")], "v",
+                                        plan.chunk_of(F.col("t"))).collect()}
+    for key in {r[0] for r in rows}:
+        seen = sorted((t, v) for k, t, v in rows if k == key)
+        for i, (t, v) in enumerate(seen):
+            assert prev[(key, t)] == ((seen[i - 1][1], True) if i else (None, False))
+            assert high[(key, t)] == (max(x for _, x in seen[:i]) if i else None)
