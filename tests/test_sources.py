@@ -43,3 +43,12 @@ def test_daily_export_rerun_replaces_partitions(spark, tmp_path, sf0001):
     days = {r.order_day for r in second.select("order_day").distinct().collect()}
     folders = {n for n in os.listdir(target) if n.startswith("order_day=")}
     assert folders == {f"order_day={d.isoformat()}" for d in days}
+
+
+def test_strict_reader_allows_extra_columns(spark, tmp_path, sf0001):
+    base = tmp_path / "tables"
+    spark.read.parquet(os.path.join(sf0001, "subjects.parquet")) \
+        .withColumn("campus", F.lit("north")).write.parquet(str(base / "subjects.parquet"))
+    got = read_table(spark, str(base), "subjects")
+    assert got.columns == ["subject_id", "subject_name", "remaining_seats"]
+    assert got.count() == spark.read.parquet(os.path.join(sf0001, "subjects.parquet")).count()
