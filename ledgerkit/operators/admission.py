@@ -11,7 +11,9 @@ wrong, so the decision runs in two phases, both parallel within a product.
    the first j with ``max(cum(1..j)) > S`` are admitted. ``prefix_scan``
    computes the running sum and its running maximum in seq-range chunks.
 2. Tail. From the first rejection on, decisions depend on each other, but
-   the stock is then small: it starts at ``r`` (below the rejected quantity),
+   the stock is then small: it starts at ``r`` (below the rejected quantity,
+   and calls larger than the stock plus all possible raises are rejected up
+   front, so ``r`` is not left large by one oversized call),
    falls only to values >= min(r, 0) and rises only by the tail's negative
    quantities. Over that range ``[lo, hi]`` each seq chunk computes, in
    parallel, its transfer function (stock after the chunk for every possible
@@ -192,9 +194,19 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
                .withColumn("_known", F.lit(False))
                .withColumn("accepted", F.lit(False))
                .withColumn("stock_after", F.lit(None).cast("long")))
-    valid = (j.where(known)
-             .withColumn("_cand", F.col("quantity").isNotNull())
-             .withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0)).cast("long")))
+    known_rows = j.where(known)
+    # No call can take more than the opening stock plus every raise the
+    # product's calls could bring, so larger calls are rejected whatever the
+    # order: they leave the stock alone and never start a tail.
+    raises = (known_rows.where(F.col("quantity") < 0).groupBy("product_id")
+              .agg(F.sum(-F.col("quantity").cast("long")).alias("_raises")))
+    ceiling = F.col("_stock0") + F.coalesce(F.col("_raises"), F.lit(0))
+    valid = (known_rows.join(raises, "product_id", "left")
+             .withColumn("_cand", F.col("quantity").isNotNull()
+                         & (F.col("quantity").cast("long") <= ceiling))
+             .withColumn("_q", F.when(F.col("_cand"), F.col("quantity")).otherwise(F.lit(0))
+                         .cast("long"))
+             .drop("_raises"))
     plan = plan_chunks(calls, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     # Head and tail both read the scan: write it once instead of running it twice.
     scanned = materialize(prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand",
