@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import (decontamination, packing, personal_data, quality_ranking, quality_rules,
-                           sharding)
+from ledgerkit.llm import (decontamination, packing, personal_data, phrase_dedup, quality_ranking,
+                           quality_rules, sharding, suffix_dedup)
 from ledgerkit.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -27,6 +27,20 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def recurring_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the words of 35-word passages that occur more than once."""
+    kept = phrase_dedup.drop_recurring_phrases(table(spark, base_dir, "documents"))
+    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the bytes of 200-byte strings that occur more than once."""
+    kept = suffix_dedup.drop_repeated_bytes(table(spark, base_dir, "documents"))
+    return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels.
 
