@@ -153,12 +153,14 @@ def _crowded_spans(texts: DataFrame, units: Units) -> DataFrame:
 def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     """For each ``doc`` and ``size`` with repeated windows, ``spans``: their first and end units."""
     filed = _filed(docs, units)
-    recurring = filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first: a join of two plain shuffles is one whose hot anchors Spark can split.
+    recurring = stored(filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                       "recurring-anchors")
     found = stored(filed.join(recurring, "anchor"), "recurring-pieces")
     kinds = stored(found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "size", "at", "starts")).alias("one")),
         "distinct-pieces")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
     wanted = kinds.join(mixed, "anchor").select("anchor", "content", "kinds", "one.*")
     texts = stored(_texts(docs, wanted, units).join(mixed, "anchor"), "piece-texts")
     held = texts.where(F.col("kinds") <= CROWDED)

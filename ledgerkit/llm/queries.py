@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import (decontamination, packing, personal_data, phrase_dedup, quality_ranking,
-                           quality_rules, sharding, suffix_dedup)
+from ledgerkit.llm import (decontamination, near_duplicates, packing, personal_data, phrase_dedup,
+                           quality_ranking, quality_rules, sharding, suffix_dedup)
 from ledgerkit.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -77,6 +77,11 @@ def byte_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicates_by_shingles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(table(spark, base_dir, "documents"), size=4, percent=85)
+
+
 def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     kinds = F.transform("found", lambda s: s["kind"])
