@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.flat import mix, range_hashes, text_batches, words_of
@@ -175,18 +175,14 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          size: int = 5, percent: int = 80) -> DataFrame:
-    """``id_col``, ``n_shingles`` and ``component_id`` for every row.
+def _row(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
 
-    Documents are linked when the Jaccard similarity of their ``size``-word
-    shingles is at least ``percent`` in a hundred; a component is named by its
-    smallest id. Null texts and texts without words are linked with nothing.
-    Repeated rows are copies of each other.
-    """
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """``id``, ``doc``, the number of shingles ``n`` and the ``component`` of every row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("doc"),
-                        text.alias("text"))
+    keyed = docs.select(F.col(id_col).alias("id"), _row(id_col, text_col).alias("doc"), text.alias("text"))
     sets = stored(_sets(keyed, size), "shingle-sets")
     shared = stored(_sharing(keyed, size, percent), "shared-signatures")
     wanted = stored(shared.select("set").union(shared.select("lead")).distinct(), "candidate-sets")
@@ -210,9 +206,34 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     more = stored(_linked(cross, texts, size, percent), "more-links")
     if more.head(1):
         labels = components(links.union(more))
-    grouped = stored(sets.join(labels.withColumnRenamed("node", "set"), "set", "left")
-                     .select("id", "n", F.coalesce("component", "set").alias("component")), "set-components")
+    return stored(sets.join(labels.withColumnRenamed("node", "set"), "set", "left")
+                  .select("id", "doc", "n", F.coalesce("component", "set").alias("component")), "set-components")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          size: int = 5, percent: int = 80) -> DataFrame:
+    """``id_col``, ``n_shingles`` and ``component_id`` for every row.
+
+    Documents are linked when the Jaccard similarity of their ``size``-word
+    shingles is at least ``percent`` in a hundred; a component is named by its
+    smallest id. Null texts and texts without words are linked with nothing.
+    Repeated rows are copies of each other.
+    """
+    grouped = _grouped(docs, id_col, text_col, size, percent)
     smallest = stored(grouped.where("n > 0").groupBy("component").agg(F.min("id").alias("smallest")), "names")
     return grouped.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component, the one with the smallest id.
+
+    Texts without words are linked with nothing and all stay.
+    """
+    groups = _grouped(docs, id_col, text_col, size, percent).where("n > 0")
+    first = groups.groupBy("component").agg(F.min(F.struct("id", "doc"))["doc"].alias("_doc"))
+    blank = ~F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = docs.where(~blank).withColumn("_doc", _row(id_col, text_col)).join(first.select("_doc"), "_doc")
+    return kept.dropDuplicates(["_doc"]).select(docs.columns).unionByName(docs.where(blank))
