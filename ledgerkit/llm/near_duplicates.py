@@ -6,10 +6,10 @@ sets differ in at most ``k`` shingles. The domain of shingles is divided into
 more than ``k`` parts; at least one part, and in small bands one pair of parts,
 must then agree completely. Its content is a signature both sets have.
 
-Equal sets are one from the start. Sets that share a signature are compared
-with the first of them; only sets still in different components are then
-compared with each other, so a large group of near copies needs few
-comparisons and no link is lost.
+Equal sets are one from the start. Sets that share a signature meet under its
+smallest set, their lead. There, a search from text to text finds which are
+connected by similar ones. It gives one link for each text reached, never all
+pairs, and no connection is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from ledgerkit.llm.flat import mix, range_hashes, text_batches, words_of
 from ledgerkit.llm.store import stored
 
 PAIRED = 6      # up to so many differences, pairs of parts make the signatures
+BLOCK = 2048    # sets of one lead that are compared at once
+SHARD_BYTES = 1 << 20
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,20 +142,68 @@ def _sharing(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .sortWithinPartitions("signature", "set").mapInArrow(share, "signature long, set long, lead long")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, one in text_batches(batches, "one", 1 << 18):
-            two = batch.column("two").cast(pa.binary()).to_pylist()
-            (x, i), (y, j) = shingles(one, size), shingles(two, size)
-            both = np.array([len(np.intersect1d(x[i[r]:i[r + 1]], y[j[r]:j[r + 1]], assume_unique=True))
-                             for r in range(len(one))], dtype=np.int64)
-            enough = 100 * both >= percent * (np.diff(i) + np.diff(j) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(enough))
+def spanning_links(texts: list[bytes], size: int, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all texts that similar ones connect.
 
-    return pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("one")), "a") \
-        .join(texts.select(F.col("set").alias("b"), F.col("text").alias("two")), "b") \
-        .select("a", "b", "one", "two").mapInArrow(check, "a long, b long")
+    From each text reached, those not reached yet are found by counting the
+    shingles they share with it, all at once.
+    """
+    parts, at, held = [], 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held >= 1 << 20 or i + 1 == len(texts):
+            parts.append(shingles(texts[at:i + 1], size))
+            at, held = i + 1, 0
+    sizes = np.concatenate([np.diff(first) for _, first in parts])
+    begin = np.concatenate(([0], np.cumsum(sizes)))
+    _, mark = np.unique(np.concatenate([marks for marks, _ in parts]), return_inverse=True)
+    order = np.argsort(mark, kind="stable")
+    holder = np.repeat(np.arange(len(texts)), sizes)[order]          # texts by shingle
+    opens = np.searchsorted(mark[order], np.arange(mark.max(initial=-1) + 2))
+    waiting, links = np.ones(len(texts), dtype=bool), []
+    while waiting.any():
+        reached = [int(waiting.argmax())]
+        waiting[reached] = False
+        while reached and waiting.any():
+            one = reached.pop()
+            own = mark[begin[one]:begin[one + 1]]
+            holders = np.concatenate([holder[opens[m]:opens[m + 1]] for m in own]) if len(own) else own
+            both = np.bincount(holders, minlength=len(texts))
+            near = np.flatnonzero(waiting & (both > 0)
+                                  & (100 * both >= percent * (sizes + sizes[one] - both)))
+            waiting[near] = False
+            links += [(one, int(x)) for x in near]
+            reached += near.tolist()
+    return links
+
+
+def _links(shared: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets among those with a common lead.
+
+    A lead with many sets is worked on in pairs of blocks, so that no task
+    holds more than two blocks of one lead.
+    """
+    pairs = stored(shared.select("lead", "set").distinct(), "candidate-pairs")
+    sizes = stored(pairs.groupBy("lead").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks")),
+                   "candidate-counts")
+    members = pairs.union(sizes.select("lead", F.col("lead").alias("set"))).join(sizes, "lead") \
+        .withColumn("block", F.pmod("set", "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("set", F.xxhash64("lead", F.least("block", "other"), F.greatest("block", "other")).alias("cluster"))
+    full = members.join(texts, "set")
+    mean = texts.agg(F.coalesce(F.avg(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = int(mean * members.count()) // SHARD_BYTES + 1
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, group in rows.groupby("cluster"):
+            sets = group["set"].to_numpy()
+            links = spanning_links([t.encode() for t in group["text"]], size, percent)
+            if links:
+                found.append(pd.DataFrame(sets[np.array(links)], columns=["a", "b"]))
+        return pd.concat(found)
+
+    return full.groupBy(F.pmod("cluster", F.lit(shards))).applyInPandas(link, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -189,23 +239,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     one = sets.groupBy("set").agg(F.min("doc").alias("doc")).join(wanted, "set")
     texts = stored(keyed.select("doc", "text").join(one, "doc").dropDuplicates(["set"])
                    .select("set", "text"), "candidate-texts")
-    links = stored(_linked(shared.select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct(),
-                           texts, size, percent), "first-links")
-    labels = components(links)
-    # Of each signature: its sets outside the component of its smallest.
-    part = shared.select("signature", "set").union(shared.select("signature", "lead")).distinct() \
-        .join(labels.withColumnRenamed("node", "set"), "set", "left") \
-        .withColumn("component", F.coalesce("component", "set"))
-    several = stored(part.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                     .where("x < y").select("signature"), "open-signatures")
-    part = stored(part.join(several, "signature"), "open-sets")
-    other = part.select("signature", F.col("set").alias("b"), F.col("component").alias("other"))
-    cross = part.withColumnRenamed("set", "a").join(other, "signature") \
-        .where("component != other AND a < b").select("a", "b").distinct() \
-        .join(shared.select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct(), ["a", "b"], "left_anti")
-    more = stored(_linked(cross, texts, size, percent), "more-links")
-    if more.head(1):
-        labels = components(links.union(more))
+    labels = components(stored(_links(shared, texts, size, percent), "set-links"))
     return stored(sets.join(labels.withColumnRenamed("node", "set"), "set", "left")
                   .select("id", "doc", "n", F.coalesce("component", "set").alias("component")), "set-components")
 
