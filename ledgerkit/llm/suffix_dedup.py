@@ -54,11 +54,10 @@ def direct_order(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarr
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes of ``text`` (symbols up to 255), in order of their first ``depth`` symbols."""
-    small = small_suffixes(text)
-    small[-1] = True                                     # nothing follows it that could place it
-    direct = direct_order(text, np.flatnonzero(small), depth)
+    direct = direct_order(text, np.flatnonzero(small_suffixes(text)), depth)
     edges = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
+    waiting[text[-1]].append(np.array([len(text) - 1]))  # the last suffix comes first in its bucket
     done = []
     for symbol in np.flatnonzero(np.bincount(text, minlength=256)).tolist():
         bucket = waiting[symbol]
