@@ -115,29 +115,26 @@ def _after_cutoff() -> Column:
                & (F.col("_p_id") > F.col("_c_id"))))
 
 
-def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame,
-             max_rounds: int = 10_000) -> DataFrame:
+def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame) -> DataFrame:
     """(student_id, subject_id) of every allotted student.
 
     Each round writes the remaining candidates to the work folder, so the plan does not grow
     with the number of rounds and a lost executor recomputes one round only.
     """
     cands = materialize(candidates(students, subjects), "allocation-candidates")
-    for _ in range(max_rounds):
+    while True:                                          # every round rejects a candidate or ends
         proposals = _best_proposals(cands)
-        # At most one row per subject with seats (the side ``candidates`` already
-        # proved small enough to broadcast): kept in memory for the check and the
+        # At most one row per subject with seats, kept in memory for the check and the
         # join; its lineage starts at the written candidates, so it can be rebuilt.
         cut = _cutoffs(proposals).cache()
         if cut.isEmpty():
             cut.unpersist()
             return proposals.select("student_id", "subject_id")
-        kept = (cands.join(F.broadcast(cut), "subject_id", "left")
+        kept = (cands.join(cut, "subject_id", "left")
                 .where(F.col("_c_id").isNull() | ~_after_cutoff())
                 .drop("_c_null", "_c_gpa", "_c_id"))
         cands = materialize(kept, "allocation-candidates")
         cut.unpersist()
-    raise RuntimeError("allocation did not settle")
 
 
 def unallotted(students: DataFrame, allotments: DataFrame) -> DataFrame:

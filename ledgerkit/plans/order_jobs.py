@@ -106,33 +106,44 @@ def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | Non
     """Placement in seq-range batches; each committed batch records its highest seq.
 
     Called again with the same ``run_dir`` after a stop, it resumes after the
-    last committed batch, with the stock that batch left. ``stop_after`` ends
-    the call after that many newly committed batches. Returns ``run_dir``.
+    last committed seq, with the stock that batch left, whatever the new
+    ``batch_rows``. ``stop_after`` ends the call after that many newly
+    committed batches. Once no call is left, the set ``final`` holds the
+    ``order_lines`` and ``products`` of the whole run. Returns ``run_dir``.
     """
     run = run_dir or new_run_dir(spark, "placement_batches")
-    actions, products0, lines = _tables(spark, base_dir, "order_actions", "products", "order_lines")
+    actions, products, lines = _tables(spark, base_dir, "order_actions", "products", "order_lines")
     calls = orders.calls_of(actions, "place")
-    plan = plan_chunks(calls, "seq", batch_rows)
-    base = orders.max_line_id(lines)
-    products, placed_total, last_seq, done = products0, 0, None, 0
-    for b in range(plan.chunks):
-        folder = f"{run}/batches/{b:08d}"
-        if snapshots.path_exists(spark, f"{folder}/{snapshots.MARKER}"):
-            meta = snapshots.read_marker(spark, folder)
-            products = snapshots.read_snapshot(spark, folder, "products")
-            placed_total, last_seq = meta["placed_total"], meta["last_seq"]
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        hi = plan.low + (b + 1) * plan.width - 1
-        batch = calls.where(F.col("seq") <= F.lit(hi))
-        if last_seq is not None:
-            batch = batch.where(F.col("seq") > F.lit(last_seq))
-        meta = place_batch(spark, batch, products, base, placed_total, f"{run}/batches",
-                           f"{b:08d}", {"batch": b, "last_seq": hi})
+    base, placed_total = orders.max_line_id(lines), 0
+    done = [f for f in snapshots.list_dirs(spark, f"{run}/batches")
+            if snapshots.path_exists(spark, f"{run}/batches/{f}/{snapshots.MARKER}")]
+    number = len(done)
+    if done:
+        folder = f"{run}/batches/{done[-1]}"
+        meta = snapshots.read_marker(spark, folder)
+        products = snapshots.read_snapshot(spark, folder, "products")
+        placed_total = meta["placed_total"]
+        calls = calls.where(F.col("seq") > F.lit(meta["last_seq"]))
+    newly = 0
+    while not calls.isEmpty():
+        if stop_after is not None and newly >= stop_after:
+            return run
+        plan = plan_chunks(calls, "seq", batch_rows)
+        last_seq = plan.low + plan.width - 1
+        meta = place_batch(spark, calls.where(F.col("seq") <= F.lit(last_seq)), products, base,
+                           placed_total, f"{run}/batches", f"{number:08d}",
+                           {"batch": number, "last_seq": last_seq})
         products = snapshots.read_snapshot(spark, meta["folder"], "products")
-        placed_total, last_seq = meta["placed_total"], hi
-        done += 1
+        placed_total = meta["placed_total"]
+        calls = calls.where(F.col("seq") > F.lit(last_seq))
+        number, newly = number + 1, newly + 1
+    final = snapshots.SnapshotSet(spark, run, "final")
+    if not final.committed():
+        added = (spark.read.schema(lines.schema).parquet(f"{run}/batches/*/new_lines")
+                 if number else lines.limit(0))
+        final.write("order_lines", lines.unionByName(added))
+        final.write("products", products)
+        final.commit({"placed_total": placed_total})
     return run
 
 
@@ -140,15 +151,25 @@ def batches_outcomes(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/batches/*/outcomes")
 
 
-def restartable_placement_outcomes(spark: SparkSession, base_dir: str,
-                                   batches: int = 4) -> DataFrame:
-    """Placement run in ``batches`` seq batches, stopped twice and resumed; ends as one run."""
+def _stopped_and_resumed(spark: SparkSession, base_dir: str, batches: int) -> str:
+    """A run that stops twice and resumes, each time with another batch size."""
     calls = orders.calls_of(read_table(spark, base_dir, "order_actions"), "place").count()
     size = max(1, -(-calls // batches))
     run = run_placement_batches(spark, base_dir, batch_rows=size, stop_after=1)
-    run_placement_batches(spark, base_dir, run_dir=run, batch_rows=size, stop_after=2)
-    run_placement_batches(spark, base_dir, run_dir=run, batch_rows=size)
-    return batches_outcomes(spark, run)
+    run_placement_batches(spark, base_dir, run_dir=run, batch_rows=max(1, size // 2), stop_after=1)
+    return run_placement_batches(spark, base_dir, run_dir=run, batch_rows=2 * size)
+
+
+def restartable_placement_outcomes(spark: SparkSession, base_dir: str,
+                                   batches: int = 4) -> DataFrame:
+    """Outcomes of a placement run that was stopped twice and resumed; they equal those of one run."""
+    return batches_outcomes(spark, _stopped_and_resumed(spark, base_dir, batches))
+
+
+def restartable_placement_lines(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """The order lines that such a run leaves: all earlier ones and one for each placed call."""
+    run = _stopped_and_resumed(spark, base_dir, batches)
+    return snapshots.read_snapshot(spark, f"{run}/final", "order_lines")
 
 
 # --- updates, lookups, deletes, cancellations -------------------------------------

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions import dates
 from ledgerkit.operators import calendar, reports
-from ledgerkit.sources.snapshots import path_exists
 from ledgerkit.sources.tables import read_table
 from ledgerkit.session import new_run_dir
 
@@ -51,9 +50,7 @@ def export_customer_orders_by_day(spark: SparkSession, base_dir: str,
     # split a very large day (a promotion peak) over several writers.
     (report.hint("rebalance", "order_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("order_day").parquet(target))
-    if not path_exists(spark, target):
-        return report.limit(0)
-    return spark.read.parquet(target).select(*report.columns)
+    return spark.read.schema(report.schema).parquet(target).select(*report.columns)
 
 
 def active_products_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -139,11 +139,12 @@ def replay_type2(spark: SparkSession, base_dir: str, run_dir: str | None = None,
     """
     run = run_dir or new_run_dir(spark, "scd_type2_replay")
     images_path = f"{run}/daily_images"
+    staging = read_table(spark, base_dir, "staging_customer")
+    daily = scd.clean_images(scd.staging_images(staging, per_day=True))
+    daily_schema = daily.schema                          # an empty extract leaves no file to infer it from
     if not snapshots.path_exists(spark, f"{images_path}/_SUCCESS"):
-        staging = read_table(spark, base_dir, "staging_customer")
-        daily = scd.clean_images(scd.staging_images(staging, per_day=True))
         daily.write.mode("overwrite").partitionBy("load_date").parquet(images_path)
-    daily = spark.read.parquet(images_path)
+    daily = spark.read.schema(daily_schema).parquet(images_path)
     # One entry per calendar day: a small, bounded list.
     days = sorted(r[0] for r in daily.select("load_date").distinct().collect())
     dim = read_table(spark, base_dir, "dim_customer").select(*scd.SCD2_COLUMNS)

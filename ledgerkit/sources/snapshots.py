@@ -35,14 +35,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits the glob ``pattern``."""
+    fs, jpath = _fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file (a marker or a manifest) on the cluster file system."""
+    """Create a small file (a marker or a manifest) on the cluster file system.
+
+    It is written under another name and renamed, so it appears whole or not at all.
+    """
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerkit.sources.snapshots import modified_at
+from ledgerkit.sources.snapshots import is_folder, matches, modified_at
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -131,12 +131,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = Tru
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``name`` as a file stream: every Parquet file in ``base_dir`` named after it.
+    """Read ``name`` as a file stream.
 
-    A folder ``base_dir/name/`` of part files, as an upstream writer lays down
-    new batches, is read the same way.
+    The table is the folder ``base_dir/name.parquet`` of part files, as
+    writers of large tables lay them down, or else every Parquet file in
+    ``base_dir`` named after it. A table that is neither raises
+    ``FileNotFoundError``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder = table_path(base_dir, name)
+    if is_folder(spark, folder):
+        return reader.parquet(folder)
+    if not matches(spark, f"{base_dir.rstrip('/')}/{name}*.parquet"):
+        raise FileNotFoundError(f"no table {folder}")
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)

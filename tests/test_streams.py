@@ -9,10 +9,11 @@ import shutil
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerkit.plans import order_jobs, scd_jobs, stream_jobs
 from ledgerkit.plans.sql import load_sql
-from tests.oracle import assert_same, multiset
+from tests.oracle import assert_same, multiset, spark_rows
 
 OTHER_TABLES = ["products", "order_lines", "order_headers", "dim_customer", "subject_allotments"]
 
@@ -22,7 +23,7 @@ def split_table(src: str, dst: str, table: str, parts: list, first_time: int = 1
     os.makedirs(dst, exist_ok=True)
     for name in OTHER_TABLES:
         if name != table:
-            shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+            shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
     for i, mask in enumerate(parts):
         path = os.path.join(dst, f"{table}-{i:03d}.parquet")
@@ -166,3 +167,34 @@ def test_placement_stream_rejects_calls_out_of_order(spark, tmp_path, sf0001):
     with pytest.raises(Exception, match="out of seq order"):
         stream_jobs.placement_from_stream(spark, live, root=str(tmp_path / "state"),
                                           max_files_per_trigger=1)
+
+
+def rows_of(frame):
+    return multiset(spark_rows(frame)[1])
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path, sf0001):
+    live = tmp_path / "live"
+    split_table(sf0001, str(live), "order_actions", [])
+    data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
+    (live / "order_actions.parquet").mkdir()
+    for i, mask in enumerate(seq_parts(data, 3)):
+        pq.write_table(data.filter(mask), live / "order_actions.parquet" / f"part-{i}.parquet")
+    got = stream_jobs.validation_from_stream(spark, str(live), root=str(tmp_path / "state"))
+    assert rows_of(got) == rows_of(order_jobs.quarantined_actions(spark, sf0001))
+
+
+def test_stream_of_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_jobs.validation_from_stream(spark, str(tmp_path), root=str(tmp_path / "state"))
+
+
+@pytest.mark.parametrize("sizes", [(150, 60, 400), (60, 400, 90)])
+def test_placement_resumes_with_other_batch_sizes(spark, sf0001, sizes):
+    run = order_jobs.run_placement_batches(spark, sf0001, batch_rows=sizes[0], stop_after=1)
+    order_jobs.run_placement_batches(spark, sf0001, run_dir=run, batch_rows=sizes[1], stop_after=1)
+    order_jobs.run_placement_batches(spark, sf0001, run_dir=run, batch_rows=sizes[2])
+    assert rows_of(order_jobs.batches_outcomes(spark, run)) == \
+        rows_of(order_jobs.placement_outcomes(spark, sf0001))
+    lines = spark.read.parquet(f"{run}/final/order_lines")
+    assert rows_of(lines) == rows_of(order_jobs.placement_lines(spark, sf0001))
