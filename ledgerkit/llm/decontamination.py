@@ -76,19 +76,20 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     found = place.join(first, "word") \
         .where((start >= 0) & (start + F.size("window") <= F.col("n"))) \
         .groupBy("_key").agg(F.collect_set(F.struct(start.alias("start"), "window", "items")).alias("_maybe"))
-    real = F.filter("_maybe", lambda m: F.slice(F.col("_words"), m["start"] + 1, F.size(m["window"]))
-                    == m["window"])
-    hit = F.flatten(F.transform("_found", lambda m: F.sequence(
+    # The words are bound once, so that the text isn't split again for each place to look at.
+    look = F.transform(F.array(words(text)), lambda w: F.struct(
+        F.size(w).alias("n"),
+        F.filter("_maybe", lambda m: F.slice(w, m["start"] + 1, F.size(m["window"])) == m["window"])
+        .alias("found")))[0]
+    hit = F.flatten(F.transform("_look.found", lambda m: F.sequence(
         m["start"], m["start"] + F.size(m["window"]) - 1)))
+    held = F.array_sort(F.array_distinct(F.flatten(F.transform("_look.found", lambda m: m["items"]))))
     none = F.array().cast("array<string>")
     return docs.drop("n_words", "n_hit", "items").withColumn("_key", key).join(found, "_key", "left") \
-        .withColumn("_words", words(text)).withColumn("_found", real) \
-        .withColumn("n_words", F.size("_words").cast("long")) \
-        .withColumn("n_hit", F.coalesce(F.size(F.array_distinct(hit)), F.lit(0)).cast("long")) \
-        .withColumn("items", F.coalesce(F.array_sort(F.array_distinct(F.flatten(
-            F.transform("_found", lambda m: m["items"])))), none)) \
-        .withColumn("n_hit", F.when(F.col("_found").isNull(), 0).otherwise(F.col("n_hit"))) \
-        .drop("_key", "_maybe", "_words", "_found")
+        .withColumn("_look", look).withColumn("n_words", F.col("_look.n").cast("long")) \
+        .withColumn("n_hit", F.when(F.col("_look.found").isNull(), 0)
+                    .otherwise(F.size(F.array_distinct(hit))).cast("long")) \
+        .withColumn("items", F.coalesce(held, none)).drop("_key", "_maybe", "_look")
 
 
 def contaminated(share: int = 20) -> Column:
