@@ -37,7 +37,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, prefix_scan
 from ledgerkit.session import materialize
 
@@ -177,7 +176,7 @@ def _decide_tail(tail: DataFrame, chunk_of, max_range: int) -> DataFrame:
 
 
 def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = None,
-          broadcast_rows: int | None = None, max_tail_range: int = MAX_TAIL_RANGE) -> DataFrame:
+          max_tail_range: int = MAX_TAIL_RANGE) -> DataFrame:
     """Decide every call against the stock left by the calls before it.
 
     ``calls`` needs seq (unique), product_id and quantity; ``products`` needs
@@ -187,7 +186,6 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
     with a null quantity are never accepted and leave the stock as it is.
     """
     stock = products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock0"))
-    stock = broadcast_if_small(stock, broadcast_rows) if broadcast_rows else broadcast_if_small(stock)
     j = calls.join(stock, "product_id", "left")
     known = F.col("_stock0").isNotNull()
     unknown = (j.where(~known)

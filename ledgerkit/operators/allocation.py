@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.session import materialize
 
 MAX_RANKS = 5
@@ -50,8 +49,7 @@ def candidates(students: DataFrame, subjects: DataFrame) -> DataFrame:
     ranked = students.select(
         "student_id", *_priority(F.col("gpa"), F.col("student_id")),
         F.posexplode(first_ranks(F.col("choices"))).alias("_pos", "subject_id"))
-    seats = broadcast_if_small(subjects.where(F.col("remaining_seats") > 0)
-                               .select("subject_id", "remaining_seats"))
+    seats = subjects.where(F.col("remaining_seats") > 0).select("subject_id", "remaining_seats")
     return (ranked.where(F.col("subject_id").isNotNull())
             .join(seats, "subject_id")
             .groupBy("student_id", "_p_null", "_p_gpa", "_p_id", "subject_id", "remaining_seats")
@@ -159,8 +157,7 @@ def preference_issues(students: DataFrame, subjects: DataFrame) -> DataFrame:
         (F.size(known) - F.size(F.array_distinct(known))).cast("int").alias("repeated_subjects"),
         F.greatest(F.size("choices") - MAX_RANKS, F.lit(0)).cast("int").alias("ignored_choices"),
         known.alias("_known"))
-    ids = broadcast_if_small(subjects.select("subject_id").distinct()
-                             .withColumn("_exists", F.lit(True)))
+    ids = subjects.select("subject_id").distinct().withColumn("_exists", F.lit(True))
     unknown = (base.select("student_id", F.explode("_known").alias("subject_id"))
                .join(ids, "subject_id", "left").where(F.col("_exists").isNull())
                .groupBy("student_id").agg(F.count(F.lit(1)).cast("int").alias("unknown_subjects")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators import admission
-from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.operators.scan import plan_chunks
 
 ACTIONS = ("place", "update", "delete_line", "cancel_order", "lookup")
@@ -120,10 +119,11 @@ def reorder_alerts(products_after: DataFrame) -> DataFrame:
 
 # --- updating lines ----------------------------------------------------------
 
-def _pair_stats(lines: DataFrame) -> DataFrame:
-    """Per pair: number of lines holding it, and the quantity when exactly one does."""
-    return lines.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_holders"),
-                                    F.first("quantity").alias("_q0"))
+def _called_pairs(actions: DataFrame, action: str, lines: DataFrame) -> DataFrame:
+    """Per pair that an ``action`` call names: the lines holding it, and the quantity when one does."""
+    called = calls_of(actions, action).select(*PAIR)
+    return lines.join(called, PAIR, "left_semi").groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("_holders"), F.first("quantity").alias("_q0"))
 
 
 def update_outcomes(actions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def update_outcomes(actions: DataFrame, lines: DataFrame) -> DataFrame:
     never make a quantity null), or updatable. So statuses need no ordering.
     """
     calls = calls_of(actions, "update").select("seq", *PAIR)
-    j = calls.join(_pair_stats(lines), PAIR, "left")
+    j = calls.join(_called_pairs(actions, "update", lines), PAIR, "left")
     status = (F.when(F.col("_holders") >= 2, F.lit("duplicate_line"))
               .when(F.col("_holders").isNull() | F.col("_q0").isNull(), F.lit("not_found"))
               .otherwise(F.lit("updated")))
@@ -149,36 +149,44 @@ def _latest_non_null(c: str) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq")))
 
 
-def update_lines(actions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order lines after all update calls: each field takes its latest non-null patch."""
-    stats = _pair_stats(lines).where((F.col("_holders") == 1) & F.col("_q0").isNotNull())
-    patches = (calls_of(actions, "update").join(stats.select(*PAIR), PAIR, "left_semi")
-               .groupBy(*PAIR).agg(*[_latest_non_null(c).alias("_p_" + c)
-                                     for c in ("quantity", "unit_price", "discount")]))
+def line_patches(actions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per pair that updates change, the latest non-null value of each field."""
+    stats = _called_pairs(actions, "update", lines).where(
+        (F.col("_holders") == 1) & F.col("_q0").isNotNull())
+    return (calls_of(actions, "update").join(stats.select(*PAIR), PAIR, "left_semi")
+            .groupBy(*PAIR).agg(*[_latest_non_null(c).alias("_p_" + c)
+                                  for c in ("quantity", "unit_price", "discount")]))
+
+
+def apply_patches(lines: DataFrame, patches: DataFrame) -> DataFrame:
+    """Order lines with their patches."""
     j = lines.join(patches, PAIR, "left")
     return j.select(*[F.coalesce(F.col("_p_" + c), F.col(c)).alias(c)
                       if c in ("quantity", "unit_price", "discount") else F.col(c)
                       for c in LINE_COLUMNS])
 
 
-def update_stock(actions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Products after all update calls: stock rises by original minus final quantity per line."""
-    return stock_after_patches(lines, update_lines(actions, lines), products)
-
-
-def stock_after_patches(lines_before: DataFrame, lines_after: DataFrame,
-                        products: DataFrame) -> DataFrame:
+def stock_after_patches(lines: DataFrame, patches: DataFrame, products: DataFrame) -> DataFrame:
     """Products with stock raised by (quantity before - quantity after) of every patched line."""
-    after = lines_after.select("line_id", F.col("quantity").alias("_q1"))
-    delta = (lines_before.select("line_id", "product_id", "quantity").join(after, "line_id")
-             .where(F.col("quantity") != F.col("_q1"))
-             .groupBy("product_id").agg(F.sum(F.col("quantity") - F.col("_q1")).alias("_delta")))
+    changed = patches.where(F.col("_p_quantity").isNotNull()).select(*PAIR, "_p_quantity")
+    delta = (lines.select(*PAIR, "quantity").join(changed, PAIR)
+             .groupBy("product_id").agg(F.sum(F.col("quantity") - F.col("_p_quantity")).alias("_delta")))
     j = products.join(delta, "product_id", "left")
     stock = (F.col("units_in_stock") + F.coalesce(F.col("_delta"), F.lit(0))).cast("int")
     return j.select(*[stock.alias(c) if c == "units_in_stock" else F.col(c)
                       for c in products.columns])
 
 
+def update_lines(actions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order lines after all update calls: each field takes its latest non-null patch."""
+    return apply_patches(lines, line_patches(actions, lines))
+
+
+def update_stock(actions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Products after all update calls: stock rises by original minus final quantity per line."""
+    return stock_after_patches(lines, line_patches(actions, lines), products)
+
+
 # --- lookups -----------------------------------------------------------------
 
 def lookup_lines(actions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -205,7 +213,7 @@ def delete_outcomes(actions: DataFrame, lines: DataFrame) -> DataFrame:
     calls = calls_of(actions, "delete_line").select("seq", *PAIR)
     first = (calls.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
              .groupBy(*PAIR).agg(F.min("seq").alias("_first")))
-    held = lines.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_held"))
+    held = _called_pairs(actions, "delete_line", lines).select(*PAIR, F.col("_holders").alias("_held"))
     j = (calls.join(first, PAIR, "left").join(held, PAIR, "left"))
     deleted = (F.col("seq") == F.col("_first")) & F.col("_held").isNotNull()
     deleted = F.coalesce(deleted, F.lit(False))
@@ -313,7 +321,7 @@ def restock_plan(products_after: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Products below their reorder level, the quantity that brings them back to it,
     and the supplier to order from (null when the supplier is unknown)."""
     low = products_after.where(F.col("units_in_stock") < F.col("reorder_level"))
-    names = broadcast_if_small(suppliers.select("supplier_id", "company_name"))
+    names = suppliers.select("supplier_id", "company_name")
     return (low.join(names, "supplier_id", "left")
             .select("product_id", "product_name", "supplier_id", "company_name",
                     "units_in_stock", "reorder_level",

@@ -1,9 +1,8 @@
 """Sales reports: the customer order report and its variants, product and staff reports.
 
-All are declarative joins and aggregations. Dimension sides (products,
-suppliers, categories) are broadcast only after ``broadcast_if_small`` proves
-their size; otherwise Spark shuffles and adaptive execution splits hot keys
-such as a best-selling product.
+All are declarative joins and aggregations. Dimension tables carry no
+broadcast hints: Spark broadcasts them within its size limit; beyond it, it
+shuffles, and adaptive execution splits hot keys such as a best-selling product.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.functions.dates import wall_clock_literal, week_of_year
-from ledgerkit.operators.joins import broadcast_if_small
 from ledgerkit.session import materialize
 
 REPORT_COLUMNS = ["company_name", "order_id", "order_date", "product_id", "product_name",
@@ -35,7 +33,7 @@ def current_customers(dim_customer: DataFrame) -> DataFrame:
 
 def _report(lines: DataFrame, headers_with_customer: DataFrame, products: DataFrame,
             extra: list[Column] | None = None) -> DataFrame:
-    products = broadcast_if_small(products.select("product_id", "product_name"))
+    products = products.select("product_id", "product_name")
     joined = (lines.select("order_id", "product_id", "quantity", "unit_price")
               .join(headers_with_customer, "order_id")
               .join(products, "product_id"))
@@ -103,8 +101,8 @@ def customer_orders_point_in_time(headers: DataFrame, lines: DataFrame, products
 
 def active_products(products: DataFrame, suppliers: DataFrame, categories: DataFrame) -> DataFrame:
     """Products not discontinued (a null flag drops out), with supplier and category names."""
-    s = broadcast_if_small(suppliers.select("supplier_id", "company_name"))
-    c = broadcast_if_small(categories.select("category_id", "category_name"))
+    s = suppliers.select("supplier_id", "company_name")
+    c = categories.select("category_id", "category_name")
     return (products.where(~F.col("discontinued"))
             .join(s, "supplier_id").join(c, "category_id")
             .select("product_id", "product_name", "quantity_per_unit", "unit_price",
@@ -146,7 +144,7 @@ def above_average_departments(employees: DataFrame, departments: DataFrame) -> D
     of unknown departments still count in the overall mean.
     """
     groups = above_average_groups(employees, "department_id", "salary", T.DecimalType(23, 8))
-    names = broadcast_if_small(departments.select("department_id", "name"))
+    names = departments.select("department_id", "name")
     return groups.join(names, "department_id").select(
         F.col("name").alias("department_name"),
         F.col("average").alias("average_salary"),
@@ -167,7 +165,7 @@ def above_average_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_category_revenue(headers: DataFrame, lines: DataFrame,
                              products: DataFrame) -> DataFrame:
     """Matched lines and exact revenue per (order year, order month, product category)."""
-    prods = broadcast_if_small(products.select("product_id", "category_id"))
+    prods = products.select("product_id", "category_id")
     h = headers.select("order_id", F.year("order_date").alias("order_year"),
                        F.month("order_date").alias("order_month"))
     joined = (lines.select("order_id", "product_id",
@@ -185,7 +183,7 @@ def top_products_per_category(lines: DataFrame, products: DataFrame, k: int = 5)
     first, so a best-selling product is not a hot key. The rank filter lets
     Spark cut each category to its top rows before the window's shuffle.
     """
-    prods = broadcast_if_small(products.select("product_id", "category_id"))
+    prods = products.select("product_id", "category_id")
     totals = (lines.where(F.col("quantity").isNotNull())
               .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
               .join(prods, "product_id"))
@@ -249,7 +247,7 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame,
     large category is not gathered in one place; its rank error is at most
     1/accuracy of the group size.
     """
-    prods = broadcast_if_small(products.select("product_id", "category_id"))
+    prods = products.select("product_id", "category_id")
     totals = (lines.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
               .select("product_id", line_total(F.col("quantity"), F.col("unit_price"))
                       .cast("double").alias("total"))

@@ -17,7 +17,7 @@ from ledgerkit.operators.admission import stock_after_run
 from ledgerkit.operators.scan import plan_chunks
 from ledgerkit.sources import snapshots
 from ledgerkit.sources.tables import read_table
-from ledgerkit.session import new_run_dir
+from ledgerkit.session import materialize, new_run_dir
 
 
 def _tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -58,14 +58,18 @@ def placement_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def placement_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_placement(spark, base_dir)
-    decisions = snapshots.read_snapshot(spark, folder, "decisions")
-    return orders.stock_ledger(read_table(spark, base_dir, "products"), decisions)
+    actions, products = _tables(spark, base_dir, "order_actions", "products")
+    return orders.stock_ledger(products, orders.place_decisions(actions, products))
+
+
+def _stock_left(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products after the placement run, for reports that need no new order lines."""
+    actions, products = _tables(spark, base_dir, "order_actions", "products")
+    return stock_after_run(products, orders.place_decisions(actions, products))
 
 
 def placement_reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_placement(spark, base_dir)
-    return orders.reorder_alerts(snapshots.read_snapshot(spark, folder, "products"))
+    return orders.reorder_alerts(_stock_left(spark, base_dir))
 
 
 def guarded_insert_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,8 +182,9 @@ def run_updates(spark: SparkSession, base_dir: str, target: str | None = None) -
     actions, lines, products = _tables(spark, base_dir, "order_actions", "order_lines", "products")
     snap = snapshots.SnapshotSet(spark, target or new_run_dir(spark, "updates"))
     snap.write("outcomes", orders.update_outcomes(actions, lines))
-    patched = snap.write("order_lines", orders.update_lines(actions, lines))
-    snap.write("products", orders.stock_after_patches(lines, patched, products))
+    patches = materialize(orders.line_patches(actions, lines), "line-patches")
+    snap.write("order_lines", orders.apply_patches(lines, patches))
+    snap.write("products", orders.stock_after_patches(lines, patches, products))
     return snap.commit({"job": "updates"})
 
 
@@ -271,6 +276,4 @@ def late_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def placement_restock_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_placement(spark, base_dir)
-    return orders.restock_plan(snapshots.read_snapshot(spark, folder, "products"),
-                               read_table(spark, base_dir, "suppliers"))
+    return orders.restock_plan(_stock_left(spark, base_dir), read_table(spark, base_dir, "suppliers"))

@@ -69,30 +69,41 @@ def load_type3(spark: SparkSession, base_dir: str, target: str | None = None) ->
                  "dim_customer", target)
 
 
-def _type4(spark: SparkSession, base_dir: str, as_of: dt.date, target: str | None,
-           history_table: str | None) -> str:
+def _type4_loads(spark: SparkSession, root: str) -> dict[str, str]:
+    """The committed set folder of each load date under ``root``."""
+    folders = [f"{root}/{name}" for name in snapshots.list_dirs(spark, root)]
+    return {snapshots.read_marker(spark, f)["load_date"]: f for f in folders
+            if snapshots.path_exists(spark, f"{f}/{snapshots.MARKER}")}
+
+
+def _type4(spark: SparkSession, base_dir: str, as_of: dt.date, target: str | None) -> str:
+    root = target or new_run_dir(spark, "scd_type4")
+    done = _type4_loads(spark, root).get(as_of.isoformat())
+    if done:
+        return done
     dim, images = _inputs(spark, base_dir)
     stamp = dt.datetime(as_of.year, as_of.month, as_of.day)
     out, history = scd.scd_type4(dim, scd.clean_images(images), stamp)
-    folder = snapshots.write_snapshot_set(
-        spark, target or new_run_dir(spark, "scd_type4"),
-        {"dim_customer": out, "history": history, "conflicts": _conflicts(images)})
-    if history_table:
-        # The archive only grows: this load's rows are appended, never rewritten.
-        snapshots.read_snapshot(spark, folder, "history").write.mode("append").parquet(history_table)
-    return folder
+    return snapshots.write_snapshot_set(
+        spark, root, {"dim_customer": out, "history": history, "conflicts": _conflicts(images)},
+        {"load_date": as_of.isoformat()})
 
 
 def load_type4(spark: SparkSession, base_dir: str, as_of: dt.date = LOAD_DATE,
-               target: str | None = None, history_table: str | None = None) -> DataFrame:
-    folder = _type4(spark, base_dir, as_of, target, history_table)
-    return snapshots.read_snapshot(spark, folder, "dim_customer")
+               target: str | None = None) -> DataFrame:
+    return snapshots.read_snapshot(spark, _type4(spark, base_dir, as_of, target), "dim_customer")
 
 
 def load_type4_history(spark: SparkSession, base_dir: str, as_of: dt.date = LOAD_DATE,
-                       target: str | None = None, history_table: str | None = None) -> DataFrame:
-    folder = _type4(spark, base_dir, as_of, target, history_table)
-    return snapshots.read_snapshot(spark, folder, "history")
+                       target: str | None = None) -> DataFrame:
+    """The history table after the load: the rows of every load committed under ``target``.
+
+    A load adds its rows by committing its set, so a stopped load adds none. A
+    load date that is committed already is not loaded again.
+    """
+    root = target or new_run_dir(spark, "scd_type4")
+    _type4(spark, base_dir, as_of, root)
+    return spark.read.parquet(*[f"{f}/history" for f in _type4_loads(spark, root).values()])
 
 
 def load_type6(spark: SparkSession, base_dir: str, as_of: dt.date = LOAD_DATE,

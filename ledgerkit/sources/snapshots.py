@@ -90,7 +90,9 @@ class SnapshotSet:
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
-        set_id = name or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        now = time.time_ns()                             # sets of one second keep their order
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+        set_id = name or f"{stamp}.{now % 10**9:09d}-{uuid.uuid4().hex[:12]}"
         self.folder = f"{root.rstrip('/')}/{set_id}"
         self.tables: list[str] = []
 

@@ -49,6 +49,9 @@ def change_request_stream(spark: SparkSession, requests_stream: DataFrame,
         if ledger.done(batch_id):
             return
         meta = ledger.last()
+        if batch.isEmpty():
+            ledger.commit(batch_id, {**(meta or {}), "batch_id": batch_id})
+            return
         log.append(batch_id, batch)
         touched = batch.select("student_id").distinct()
         history = log.read(batch.columns, meta, batch_id, _touched_buckets(state, touched))
@@ -94,6 +97,9 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
         if ledger.done(batch_id):
             return
         meta = ledger.last()
+        if batch.isEmpty():
+            ledger.commit(batch_id, {**(meta or {}), "batch_id": batch_id})
+            return
         log.append(batch_id, batch)
         touched = batch.select("customer_id").distinct()
         history = log.read(batch.columns, meta, batch_id, _touched_buckets(state, touched))

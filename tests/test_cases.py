@@ -13,6 +13,7 @@ from ledgerkit.functions import dates
 from ledgerkit.operators import (admission, allocation, calendar, change_requests, orders, reports,
                                  scd)
 from ledgerkit.operators.scan import plan_chunks, prefix_scan, previous_value
+from ledgerkit.plans import scd_jobs
 from ledgerkit.sources.tables import SCHEMAS
 from tests import models
 
@@ -317,6 +318,12 @@ def test_reloading_changes_nothing(spark, load):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
 
 
+def test_type4_history_grows_by_each_load_once(spark, tmp_path, sf0001):
+    days = [D(2027, 1, 4), D(2027, 1, 5), D(2027, 1, 4)]
+    sizes = [scd_jobs.load_type4_history(spark, sf0001, day, str(tmp_path)).count() for day in days]
+    assert sizes[0] > 0 and sizes[1:] == [2 * sizes[0]] * 2
+
+
 def test_audit_statuses(spark):
     dim = _dim(spark).unionByName(frame(spark, "dim_customer", [
         (7, "G", "g", "T", None, D(2020, 1, 1), D(2021, 1, 1), False)]))
@@ -347,7 +354,6 @@ def test_integrity_and_as_of(spark):
 
 
 def test_replay_matches_sequential_model(spark, tmp_path):
-    from ledgerkit.plans import scd_jobs
 
     rng = random.Random(11)
     dim_rows = [(k, f"n{k}", f"e{k}", f"a{k}", None, D(2020, 1, 1), None, rng.random() < 0.9)

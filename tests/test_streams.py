@@ -52,6 +52,16 @@ def random_parts(data, n: int, seed: int):
     return [pc.equal(arr, k) for k in range(n)]
 
 
+@pytest.mark.parametrize("table,job,base", [
+    ("subject_requests", stream_jobs.change_requests_from_stream, "subject_allotments"),
+    ("staging_customer", stream_jobs.upsert_from_stream, "dim_customer")])
+def test_keyed_streams_over_an_empty_table(spark, tmp_path, sf0001, table, job, base):
+    live = str(tmp_path / "live")
+    data = split_table(sf0001, live, table, [])
+    pq.write_table(data.slice(0, 0), os.path.join(live, f"{table}.parquet"))
+    assert job(spark, live).count() == pq.read_table(os.path.join(live, f"{base}.parquet")).num_rows
+
+
 def test_placement_stream_in_batches_and_after_restart(spark, tmp_path, sf0001):
     data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
     parts = seq_parts(data, 4)
