@@ -354,7 +354,6 @@ def test_integrity_and_as_of(spark):
 
 
 def test_replay_matches_sequential_model(spark, tmp_path):
-
     rng = random.Random(11)
     dim_rows = [(k, f"n{k}", f"e{k}", f"a{k}", None, D(2020, 1, 1), None, rng.random() < 0.9)
                 for k in range(1, 30)]
