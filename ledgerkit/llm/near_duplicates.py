@@ -146,7 +146,9 @@ def spanning_links(texts: list[bytes], size: int, percent: int) -> list[tuple[in
     """Links that connect all texts that similar ones connect.
 
     From each text reached, those not reached yet are found by counting the
-    shingles they share with it, all at once.
+    shingles they share with it, all at once. A text is left out when too few
+    of its shingles are in any other. The index by shingle is cut down to the
+    texts still waiting whenever half of them have been reached.
     """
     parts, at, held = [], 0, 0
     for i, text in enumerate(texts):
@@ -156,24 +158,32 @@ def spanning_links(texts: list[bytes], size: int, percent: int) -> list[tuple[in
             at, held = i + 1, 0
     sizes = np.concatenate([np.diff(first) for _, first in parts])
     begin = np.concatenate(([0], np.cumsum(sizes)))
-    _, mark = np.unique(np.concatenate([marks for marks, _ in parts]), return_inverse=True)
+    _, mark, times = np.unique(np.concatenate([marks for marks, _ in parts]),
+                               return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    elsewhere = np.bincount(owner[times[mark] > 1], minlength=len(texts))
+    waiting = (sizes > 0) & (100 * elsewhere >= percent * sizes)
     order = np.argsort(mark, kind="stable")
-    holder = np.repeat(np.arange(len(texts)), sizes)[order]          # texts by shingle
-    opens = np.searchsorted(mark[order], np.arange(mark.max(initial=-1) + 2))
-    waiting, links = np.ones(len(texts), dtype=bool), []
-    while waiting.any():
-        reached = [int(waiting.argmax())]
-        waiting[reached] = False
-        while reached and waiting.any():
-            one = reached.pop()
-            own = mark[begin[one]:begin[one + 1]]
-            holders = np.concatenate([holder[opens[m]:opens[m + 1]] for m in own]) if len(own) else own
-            both = np.bincount(holders, minlength=len(texts))
-            near = np.flatnonzero(waiting & (both > 0)
-                                  & (100 * both >= percent * (sizes + sizes[one] - both)))
-            waiting[near] = False
-            links += [(one, int(x)) for x in near]
-            reached += near.tolist()
+    holder, held_mark = owner[order], mark[order]                    # texts by shingle
+    indexed, links, reached = 2 * len(texts), [], []
+    while left := np.count_nonzero(waiting):
+        if 2 * left <= indexed:
+            keep = waiting[holder]
+            holder, held_mark, indexed = holder[keep], held_mark[keep], left
+            opens = np.concatenate(([0], np.cumsum(np.bincount(held_mark, minlength=len(times)))))
+        if not reached:
+            reached = [int(waiting.argmax())]
+            waiting[reached] = False
+        one = reached.pop()
+        own = mark[begin[one]:begin[one + 1]]
+        count = opens[own + 1] - opens[own]
+        holders = holder[np.repeat(opens[own] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        both = np.bincount(holders, minlength=len(texts))
+        near = np.flatnonzero(waiting & (both > 0)
+                              & (100 * both >= percent * (sizes + sizes[one] - both)))
+        waiting[near] = False
+        links += [(one, int(x)) for x in near]
+        reached += near.tolist()
     return links
 
 
