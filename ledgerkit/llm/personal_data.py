@@ -29,7 +29,7 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"//[^\s/?#@:]+(?::[^\s/?#@]*)?@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"""[ "']{0,2}[=:#]? ?["']?([A-Za-z0-9][A-Za-z0-9_-]{7,63})(?![A-Za-z0-9_-])""")
+ACCOUNT = re.compile(r"""[ "']{0,2}[=:#]? ?["']?([A-Za-z0-9][A-Za-z0-9_-]{7,})""")
 
 
 @functools.cache
@@ -68,6 +68,7 @@ def find(text: str) -> list[tuple[str, int, int]]:
     """All spans of a text, by kind as in ``KINDS``, then by start."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     read = dict.fromkeys(KINDS, 0)                       # how far each kind has read
+    plain = 0                                            # end of the last word with too few digits
     for last, (kind, length) in anchors().iter(text):
         at, low, out = last + 1 - length, read[kind], spans[kind]
         if at < low:
@@ -96,9 +97,12 @@ def find(text: str) -> list[tuple[str, int, int]]:
             if m := LOGIN.match(text, at + 1):
                 out.append((m.start() + 2, m.end()))
                 read[kind] = m.end()
-        elif (m := ACCOUNT.match(text, last + 1)) and sum(c.isdigit() for c in m[1]) >= 4:
-            out.append(m.span(1))
-            read[kind] = m.end()
+        elif last + 1 >= plain and (m := ACCOUNT.match(text, last + 1)):
+            if sum(c.isdigit() for c in m[1]) >= 4:
+                out.append(m.span(1))
+                read[kind] = m.end()
+            else:
+                plain = m.end()                          # cues inside it have no more digits after them
     return [(kind, a, b) for kind in KINDS for a, b in spans[kind]]
 
 

@@ -159,6 +159,14 @@ def test_personal_data_at_anchors():
     assert personal_data.mask("nothing here 12") == "nothing here 12"
 
 
+@pytest.mark.parametrize("length", [8, 64, 65, 93, 200, 5000])
+def test_identifiers_of_any_length_are_found_whole(length):
+    key = ("k3_Y9-token" * length)[:length - 4] + "2468"  # made up for the test
+    text = f"my_token token: {key}, done"
+    assert personal_data.find(text) == [("account", 16, 16 + length)]
+    assert personal_data.mask(text) == "my_token token: [ACCOUNT], done"
+
+
 def test_url_filter_finds_listed_urls_only(spark):
     # Invented URLs.
     pages = [(1, "http://www.Bad.org/a/?utm_source=x#top"), (2, "https://bad.org/b"), (3, None), (4, "no scheme"),
