@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -37,7 +39,9 @@ class Encoder:
     """Byte-level BPE ids as little-endian 32-bit numbers.
 
     Most words recur, so the ids of each space-separated part are kept, up to
-    ``CACHED`` of them. Names of special tokens in a text are plain text.
+    ``CACHED`` of them. The tokenizer's JSON file, beside the ranks and of the
+    same name, lists added tokens such as ``<|endoftext|>``: each is one id
+    wherever it stands in a text, and the text around it is encoded apart.
     """
 
     def __init__(self, ranks_file: str):
@@ -47,6 +51,13 @@ class Encoder:
         self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.width[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {token["content"]: np.array([token["id"]], dtype="<u4").tobytes() for token in added}
+        names = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(names) or '(?!)'})")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.bpe.encode_ordinary(text), dtype="<u4")
@@ -60,6 +71,12 @@ class Encoder:
         self.known.update((w, raw[a:b]) for w, a, b in zip(words, at, at[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        cuts = [self.names.split(t) for t in texts]      # text and added token in turn
+        plain = iter(self._plain([t for one in cuts for t in one[::2]]))
+        return [b"".join([self.added[t] if i % 2 else next(plain) for i, t in enumerate(one)]) for one in cuts]
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without added tokens."""
         parts = [(JOINT.split(t) if WIDE_SPACE.search(t) else t.split(" ")) for t in texts]
         if len(self.known) > CACHED:
             self.known.clear()
@@ -85,7 +102,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                  size: int = SEQUENCE, end_id: int = 0) -> DataFrame:
     """``id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` for each piece of each document.
 
-    ``ranks_file`` holds the vocabulary, a base64 token and its rank on each line.
+    ``ranks_file`` holds the vocabulary, a base64 token and its rank on each line;
+    the tokenizer's JSON file stands beside it.
     ``end_id`` follows every document, so an empty or null text has one id.
     """
     kind = docs.schema[id_col].dataType.simpleString()

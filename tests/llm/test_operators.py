@@ -125,7 +125,6 @@ def test_benchmark_passages(spark, docs, rows):
 def test_packing_holds_every_token_once(docs, rows):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), size=64, open_bins=8).toPandas()
     for _, one in got.sort_values("offset").groupby("sequence_id"):
         assert one["offset"].tolist() == [0, *one["length"].cumsum()[:-1]]
@@ -140,6 +139,18 @@ def test_packing_holds_every_token_once(docs, rows):
                                              for a, n in zip(own["start"], own["length"])]
 
 
+def test_added_tokens_in_a_text_are_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    # Made up for the test: the token at either end, repeated, inside words and after several spaces.
+    texts = [f"a {end} b", end, f"{end}{end}x", f"one  {end}  two\n {end}\n", f"don{end}'t é{end}", f"<{end[:-1]} {end}>", ""]
+    got = packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken")).encode(texts)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(got[0]) == 4 * 4
+
+
 def test_shards_are_near_equal_and_gapless(docs, rows):
     got = sharding.shard_by_bytes(docs, 4).toPandas()
     assert len(got) == len(rows)
