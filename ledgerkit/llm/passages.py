@@ -7,11 +7,12 @@ neighbouring windows mostly share theirs, so a text falls into overlapping
 pieces, about one for each half window, that hold each window once.
 
 1. Count anchors. A piece whose anchor occurs once has no repeated window.
-2. Among pieces of one anchor, equal ones repeat as a whole. One of each goes on.
-3. Different pieces of an anchor may still share windows. They meet in a shard,
-   where the caller's ``search`` compares their texts. An anchor with very many
-   different pieces would fill its shard; the windows of such pieces are counted
-   by fingerprint instead, which Spark splits over all tasks.
+2. Equal pieces of an anchor are searched as two and share what is found, so
+   that very many copies never meet in one task.
+3. The pieces of an anchor meet in a shard, where the caller's ``search``
+   locates the windows that repeat. An anchor with very many different pieces
+   would fill its shard; such pieces are filed again, each window by itself,
+   and so spread over all shards.
 
 Texts are told apart by a 64-bit fingerprint of id and text and by their length.
 """
@@ -19,7 +20,7 @@ Texts are told apart by a 64-bit fingerprint of id and text and by their length.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -108,46 +109,41 @@ def _filed(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, units: Units) -> DataFrame:
-    """The text of each piece in ``wanted``: ``anchor``, ``content``, ``piece``."""
-    lists = wanted.groupBy("doc", "size").agg(
-        F.collect_list(F.struct("at", "starts", "anchor", "content")).alias("cuts"))
+    """The text of each piece in ``wanted``: ``anchor``, ``content``, ``copies``, ``crowded``, ``piece``.
+
+    Pieces of a repeated row may come more than once.
+    """
+    names = ["anchor", "content", "copies", "crowded"]
+    lists = wanted.groupBy("doc", "size").agg(F.collect_list(F.struct("at", "starts", *names)).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch, texts in text_batches(batches, "text"):
-            out: list[tuple[int, int, bytes]] = []
-            for text, cuts in zip(texts, batch.column("cuts").to_pylist()):
+            out: list[tuple] = []
+            keys = zip(batch.column("doc").to_pylist(), batch.column("size").to_pylist())
+            for key, text, cuts in zip(keys, texts, batch.column("cuts").to_pylist()):
+                if key in seen:
+                    continue
+                seen.add(key)
                 whole = units.split(text)
-                out += [(c["anchor"], c["content"], units.join(
+                out += [(*(c[n] for n in names), units.join(
                     whole[c["at"]:c["at"] + c["starts"] + units.window - 1])) for c in cuts]
-            anchor, content, piece = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(piece, pa.binary())],
-                ["anchor", "content", "piece"])
+            columns = zip(*out) if out else [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), [*names, "piece"])
 
-    # Repeated rows have one text; each piece is wanted once.
     return docs.join(lists, ["doc", "size"]).mapInArrow(
-        run, "anchor long, content long, piece binary").dropDuplicates(["anchor", "content"])
+        run, "anchor long, content long, copies int, crowded boolean, piece binary")
 
 
-def _crowded_spans(texts: DataFrame, units: Units) -> DataFrame:
-    """Repeated spans of pieces whose anchor has very many, from counts of window fingerprints."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in text_batches(batches, "piece"):
-            values, first = units.values(found)
-            count = np.diff(first) - units.window + 1
-            own = np.repeat(np.arange(len(found)), count)
-            begin = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
-            at = first[own] + begin
-            print_ = range_hashes(values, at, at + units.window).view(np.int64)
-            own = pa.array(own, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("anchor").take(own), batch.column("content").take(own),
-                 pa.array(begin, pa.int32()), pa.array(print_)], ["anchor", "content", "a", "print"])
-
-    windows = texts.mapInArrow(run, "anchor long, content long, a int, print long")
-    again = windows.groupBy("anchor", "print").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return windows.join(again, ["anchor", "print"]).select(
-        "anchor", "content", "a", (F.col("a") + units.window).alias("b"))
+def _crowded_spans(texts: DataFrame, units: Units, search: Search) -> DataFrame:
+    """Repeated spans of pieces whose anchor has very many: each window is a piece, its own anchor."""
+    keyed = texts.select("anchor", "content", "copies", F.xxhash64("anchor", "content").alias("doc"),
+                         F.octet_length("piece").alias("size"), F.col("piece").alias("text"))
+    twice = keyed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc", "size", "text")
+    spans = repeated_spans(twice, replace(units, gram=units.window), search)
+    return keyed.select("anchor", "content", "doc", "size").distinct().join(spans, ["doc", "size"]).select(
+        "anchor", "content", F.inline("spans"))
 
 
 def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
@@ -158,27 +154,30 @@ def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
                        "recurring-anchors")
     found = stored(filed.join(recurring, "anchor"), "recurring-pieces")
     kinds = stored(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "size", "at", "starts")).alias("one")),
-        "distinct-pieces")
-    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
-    wanted = kinds.join(mixed, "anchor").select("anchor", "content", "kinds", "one.*")
-    texts = stored(_texts(docs, wanted, units).join(mixed, "anchor"), "piece-texts")
-    held = texts.where(F.col("kinds") <= CROWDED)
-    total = held.agg(F.coalesce(F.sum(F.octet_length("piece")), F.lit(0))).first()[0]
+        F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"),
+        F.min(F.struct("doc", "size", "at", "starts")).alias("one")), "distinct-pieces")
+    crowds = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWDED)
+                    .select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
+    wanted = kinds.join(crowds, "anchor", "left").select(
+        "anchor", "content", "copies", F.coalesce("crowded", F.lit(False)).alias("crowded"), "one.*")
+    texts = stored(_texts(docs, wanted, units), "piece-texts")
+    held = texts.where(~F.col("crowded"))
+    total = held.agg(F.coalesce(F.sum(F.octet_length("piece") * F.col("copies")), F.lit(0))).first()[0]
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["anchor", "content"])
+        rows = rows.loc[rows.index.repeat(rows["copies"])]
         piece, a, b = search(rows["piece"].tolist(), rows["anchor"].to_numpy())
-        return rows[["anchor", "content"]].iloc[piece].assign(a=a, b=b)
+        return rows[["anchor", "content"]].iloc[piece].assign(a=a, b=b).drop_duplicates()
 
     spans = held.groupBy(F.pmod("anchor", F.lit(total // SHARD_BYTES + 1))).applyInPandas(
         shard, "anchor long, content long, a int, b int")
-    crowded = _crowded_spans(texts.where(F.col("kinds") > CROWDED), units)
-    single = kinds.where("copies = 1").select("anchor", "content", "one.doc", "one.size", "one.at")
-    parts = spans.unionByName(crowded).join(single, ["anchor", "content"]).select(
-        "doc", "size", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))
-    whole = found.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select(
-        "doc", "size", F.col("at").alias("a"), (F.col("at") + F.col("starts") + units.window - 1).alias("b"))
-    return parts.unionByName(whole).groupBy("doc", "size").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    if units.gram < units.window and not crowds.isEmpty():
+        spans = spans.unionByName(_crowded_spans(texts.where("crowded"), units, search))
+    # Written first, as above: pieces with very many copies can be split.
+    return found.join(stored(spans, "repeated-spans"), ["anchor", "content"]).select(
+        "doc", "size", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b")).groupBy(
+        "doc", "size").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
 
 
 def drop_repeats(docs: DataFrame, units: Units, search: Search, id_col: str = "doc_id",

@@ -70,14 +70,24 @@ def test_repeated_passages_are_removed(docs, rows, words):
     assert collections.Counter((a, b, c, bytes(d)) for a, b, c, d in got) == want
 
 
-def test_very_many_pieces_of_one_anchor_give_the_same_result(docs, monkeypatch):
-    take = lambda: sorted(map(tuple, suffix_dedup.drop_repeated_bytes(docs, window=60)
+@pytest.mark.parametrize("drop, window", [(suffix_dedup.drop_repeated_bytes, 60),
+                                          (phrase_dedup.drop_recurring_phrases, 12)])
+def test_very_many_pieces_of_one_anchor_give_the_same_result(docs, monkeypatch, drop, window):
+    take = lambda: sorted(map(tuple, drop(docs, window=window)
                               .select("doc_id", "n_removed", "n_spans").collect()), key=str)
     usual = take()
     monkeypatch.setattr(passages, "CROWDED", 1)
     assert take() == usual
 
 
+@pytest.mark.parametrize("crowded", [1, 2000])
+def test_only_what_the_search_locates_is_removed(docs, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    nothing = lambda pieces, anchors: tuple(np.zeros((3, 0), dtype=np.int64))
+    got = passages.drop_repeats(docs, passages.Units(False, 60, gram=16), nothing)
+    assert got.where("n_removed > 0").count() == 0
+
+
 def test_suffix_array_orders_all_suffixes():
     rng = np.random.default_rng(1)
     for symbols in (2, 4, 200):
