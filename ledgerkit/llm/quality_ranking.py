@@ -85,14 +85,17 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: flo
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
         sample: int = 10_000) -> Ranker:
-    """Fit on at most about ``sample`` labelled texts, drawn by the hash of the text.
+    """Fit on at most about ``sample`` labelled texts, drawn by the hash of the row but for its label.
 
-    Rows without a label are left out. An empty table gives a ranker that keeps all.
+    Copies of a text under other ids are so drawn one by one. Rows without a label are left out. An empty table gives a ranker that keeps all.
     """
+    # Without the label, Spark can draw documents before they are joined with their labels.
+    own = [c for c in labelled.columns if c != label_col]
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
+        F.pmod(F.xxhash64(*own, F.lit("sample")), F.lit(1 << 20)).alias("draw"))
     share = sample / max(rows.count(), 1)
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20)
+    drawn = F.col("draw") < share * (1 << 20)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):

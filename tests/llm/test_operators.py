@@ -224,6 +224,14 @@ def test_ranking_separates_held_out_texts(spark):
     assert 0 <= scored[-1].score <= 1
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_ranking, "fit_pairs", lambda x, good: sizes.append(len(x)))
+    rows = [(i, "the same text", i % 2) for i in range(4000)]
+    quality_ranking.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"), sample=400)
+    assert 300 < sizes[0] < 500
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert phrase_dedup.drop_recurring_phrases(none).count() == 0
