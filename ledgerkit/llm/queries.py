@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import (decontamination, near_duplicates, packing, personal_data, phrase_dedup,
+from ledgerkit.llm import (decontamination, minhash_dedup, near_duplicates, packing, personal_data, phrase_dedup,
                            quality_ranking, quality_rules, sharding, suffix_dedup)
 from ledgerkit.sources.tables import table_path
 
@@ -82,6 +82,11 @@ def near_duplicates_by_shingles(spark: SparkSession, base_dir: str) -> DataFrame
     return near_duplicates.near_duplicate_groups(table(spark, base_dir, "documents"), size=4, percent=85)
 
 
+def near_duplicates_by_minhash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their three-word shingles, and which document of each is kept."""
+    return minhash_dedup.near_duplicate_groups(table(spark, base_dir, "documents"), size=3, percent=85)
+
+
 def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     kinds = F.transform("found", lambda s: s["kind"])
