@@ -10,18 +10,14 @@ wrong, so the decision runs in two phases, both parallel within a product.
    ``S - cum(j-1)``, and call j passes iff ``S >= cum(j)``. So all calls up to
    the first j with ``max(cum(1..j)) > S`` are admitted. ``prefix_scan``
    computes the running sum and its running maximum in seq-range chunks.
-2. Tail. From the first rejection on, decisions depend on each other, but
-   the stock is then small: it starts at ``r`` (below the rejected quantity,
-   and calls larger than the stock plus all possible raises are rejected up
-   front, so ``r`` is not left large by one oversized call),
-   falls only to values >= min(r, 0) and rises only by the tail's negative
-   quantities. Over that range ``[lo, hi]`` each seq chunk computes, in
-   parallel, its transfer function (stock after the chunk for every possible
-   stock before it) by running all start values at once with numpy. The
-   functions of a product's chunks (a small table) are chained to find each
-   chunk's true start, and every chunk then folds its rows from that start,
-   again in parallel. A product whose range is wider than
-   ``MAX_TAIL_RANGE`` folds its tail in one ordered pass instead.
+2. Tail. From the first rejection on, decisions depend on each other. Each
+   seq chunk is folded from a guessed start stock, all chunks at once. Starts
+   soon lead to the same stock (once it runs out, earlier differences are
+   forgotten), so most chunks end as they would from their true start. A chunk's
+   end is the next one's start; where it is not the one that was guessed, the
+   product's chunks are folded again from there, and from the second time on
+   neighbouring chunks are joined first. The passes are thus bounded by the
+   logarithm of the number of chunks, whatever the stock.
 
 All folds stream rows sorted by (product, chunk, seq) through
 ``mapInPandas`` with constant state, one Arrow batch at a time.
@@ -31,9 +27,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,142 +36,105 @@ from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, prefix
 from ledgerkit.session import materialize
 
 DECISION_COLUMNS = ["_stock0", "_known", "accepted", "stock_after"]
-MAX_TAIL_RANGE = 1024
 
-TRANSFER_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("_chunk", T.LongType()),
-    T.StructField("_f", T.ArrayType(T.LongType()))])
 
-
-class _Transfer:
-    """Stock after the rows seen so far, for every start stock in [lo, hi].
-
-    Start values quickly converge (once stock hits zero, every smaller start
-    behaves alike), so only the distinct current values are stepped, and each
-    start keeps the index of its value.
-    """
-
-    def __init__(self, lo: int, hi: int):
-        self.values = list(range(lo, hi + 1))
-        self.index = np.arange(hi - lo + 1)
-
-    def step(self, q: int) -> None:
-        values = self.values
-        for j, v in enumerate(values):
-            if v >= q:
-                values[j] = v - q
-        if len(values) > 1 and len(set(values)) < len(values):
-            distinct = sorted(set(values))
-            where = {v: k for k, v in enumerate(distinct)}
-            remap = np.array([where[v] for v in values])
-            self.index = remap[self.index]
-            self.values = distinct
-
-    def result(self) -> list[int]:
-        return np.asarray(self.values, dtype=np.int64)[self.index].tolist()
-
-
-def _transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per (product, chunk): stock after the chunk for every start stock in [lo, hi]."""
-    key = None
-    state = None
-    for pdf in batches:
-        prods = pdf["product_id"].to_numpy()
-        chunks = pdf["_chunk"].to_numpy()
-        cand = pdf["_cand"].to_numpy(dtype=bool)
-        qty = pdf["_q"].to_numpy(dtype=np.int64)
-        lo = pdf["_lo"].to_numpy(dtype=np.int64)
-        hi = pdf["_hi"].to_numpy(dtype=np.int64)
-        done = []
-        for i in range(len(pdf)):
-            if key != (prods[i], chunks[i]):
-                if key is not None:
-                    done.append((key[0], key[1], state.result()))
-                key = (prods[i], chunks[i])
-                state = _Transfer(int(lo[i]), int(hi[i]))
-            if cand[i]:
-                state.step(int(qty[i]))
-        if done:
-            yield pd.DataFrame(done, columns=["product_id", "_chunk", "_f"])
-    if key is not None:
-        yield pd.DataFrame([(key[0], key[1], state.result())], columns=["product_id", "_chunk", "_f"])
-
-
-def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One product's chunk functions in order: the true start stock of every chunk."""
-    pdf = pdf.sort_values("_chunk")
-    stock = int(pdf["_r"].iloc[0])
-    lo = int(pdf["_lo"].iloc[0])
-    starts = []
-    for f in pdf["_f"]:
-        starts.append(stock)
-        stock = int(f[stock - lo])
-    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(),
-                         "_chunk": pdf["_chunk"].to_numpy(), "_start": starts})
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (product, chunk, seq) from each chunk's start stock."""
-    key = None
-    stock = 0
+def _folded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bool], list[int]]]:
+    """Rows sorted by (product, group, seq), which calls pass, and the stock after each, from every group's start."""
+    key, stock = None, 0
     for pdf in batches:
-        n = len(pdf)
-        prods = pdf["product_id"].to_numpy()
-        chunks = pdf["_chunk"].to_numpy()
-        cand = pdf["_cand"].to_numpy(dtype=bool)
-        qty = pdf["_q"].to_numpy(dtype=np.int64)
-        start = pdf["_start"].to_numpy(dtype=np.int64)
-        accepted = np.zeros(n, dtype=bool)
-        after = np.empty(n, dtype=np.int64)
-        for i in range(n):
-            if key != (prods[i], chunks[i]):
-                key = (prods[i], chunks[i])
-                stock = int(start[i])
-            if cand[i] and stock >= qty[i]:
-                stock -= int(qty[i])
-                accepted[i] = True
-            after[i] = stock
+        accepted, after = [], []
+        columns = ["product_id", "_group", "_cand", "_forced", "_q", "_start"]
+        for product, group, cand, forced, q, start in zip(*[pdf[c].tolist() for c in columns]):
+            if key != (product, group):
+                key, stock = (product, group), start
+            passes = cand and (forced or stock >= q)
+            if passes:
+                stock -= q
+            accepted.append(passes)
+            after.append(stock)
+        yield pdf, accepted, after
+
+
+def _decisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf, accepted, after in _folded(batches):
         yield pdf.assign(accepted=accepted, stock_after=after)
 
 
-def _decide_tail(tail: DataFrame, chunk_of, max_range: int) -> DataFrame:
+def _ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stock after the last row of each (product, group), known once the next one begins."""
+    last = None
+    for pdf, _, after in _folded(batches):
+        ends = pdf[["product_id", "_group"]].assign(_end=after)
+        if last is not None:
+            ends = pd.concat([last, ends])
+        ends = ends.drop_duplicates(["product_id", "_group"], keep="last")
+        last = ends.tail(1)
+        yield ends.iloc[:-1]
+    if last is not None:
+        yield last
+
+
+def _first_starts(rows: DataFrame) -> DataFrame:
+    """Per product and chunk, a guess of the stock before it: what is left if calls pass until none is."""
+    chunks = rows.groupBy("product_id", "_chunk").agg(
+        F.min(F.struct("seq", (F.col("_stock0") - F.col("_cum") + F.col("_q")).alias("stock"))).alias("_first"),
+        F.sum("_q").alias("_used"))
+    by_chunk = Window.partitionBy("product_id").orderBy("_chunk")
+    before = F.sum("_used").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.first("_first.stock").over(by_chunk)
+    return chunks.select("product_id", "_chunk", F.col("_chunk").alias("_group"),
+                         F.when(before.isNull(), opening).otherwise(F.greatest(opening - before, F.lit(0))).alias("_start"))
+
+
+def _true_starts(rows: DataFrame) -> DataFrame:
+    """Per product and chunk, its group of chunks and the stock before that group.
+
+    Products whose tail lies in one chunk need no pass.
+    """
+    starts = materialize(_first_starts(rows), "tail-starts")
+    settled, shift = [], 0
+    while True:
+        split = starts.groupBy("product_id").agg(F.countDistinct("_group").alias("_n")).where("_n > 1").select("product_id")
+        settled.append(starts.join(split, "product_id", "left_anti"))
+        open_starts = starts.join(split, "product_id")
+        if open_starts.isEmpty():
+            break
+        ends = _in_order(rows.select("product_id", "_chunk", "seq", "_cand", "_forced", "_q").join(
+            open_starts, ["product_id", "_chunk"])).mapInPandas(_ends, "product_id long, _group long, _end long")
+        found = open_starts.groupBy("product_id", "_group").agg(F.first("_start").alias("_start")).join(
+            ends, ["product_id", "_group"])
+        by_group = Window.partitionBy("product_id").orderBy("_group")
+        found = found.withColumn("_true", F.coalesce(F.lag("_end").over(by_group), "_start")) \
+            .withColumn("_right", F.min(F.col("_true") == F.col("_start")).over(Window.partitionBy("product_id")))
+        checked = materialize(open_starts.drop("_start").join(
+            found.select("product_id", "_group", F.col("_true").alias("_start"), "_right"), ["product_id", "_group"]),
+            "tail-starts")
+        settled.append(checked.where("_right").select(*starts.columns))
+        merged = F.shiftright("_group", shift)
+        first = F.first("_start").over(Window.partitionBy("product_id", merged).orderBy("_group"))
+        starts = checked.where(~F.col("_right")).select("product_id", "_chunk", merged.alias("_group"), first.alias("_start"))
+        shift = 1
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartition("product_id", "_group").sortWithinPartitions("product_id", "_group", "seq")
+
+
+def _decide_tail(tail: DataFrame, chunk_of) -> DataFrame:
     """Accepted flag and stock after every tail row (see the module text)."""
-    first = F.struct("seq", "_stock0", "_cum", "_q")
-    stats = tail.groupBy("product_id").agg(
-        F.min(first).alias("_first"),
-        F.sum(F.when(F.col("_cand") & (F.col("_q") < 0), -F.col("_q")).otherwise(0)).alias("_raise"),
-        (F.min(chunk_of(F.col("seq"))) < F.max(chunk_of(F.col("seq")))).alias("_split"))
-    r = F.col("_first._stock0") - F.col("_first._cum") + F.col("_first._q")
-    stats = stats.select("product_id", "_split", r.alias("_r"), F.least(r, F.lit(0)).alias("_lo"),
-                         (r + F.col("_raise")).alias("_hi"))
-    # Chunks are chained only for tails that span several chunks and whose
-    # stock range is narrow; any other tail is folded in one ordered pass.
-    narrow = F.col("_split") & ((F.col("_hi") - F.col("_lo") + 1) <= F.lit(max_range))
-    stats = stats.withColumn("_narrow", narrow).drop("_split")
-    rows = tail.join(stats, "product_id")
-    rows = rows.withColumn("_chunk", F.when(F.col("_narrow"), chunk_of(F.col("seq")))
-                           .otherwise(F.lit(0)).cast("long"))
-    order = ["product_id", "_chunk", "seq"]
-    functions = (rows.where(F.col("_narrow"))
-                 .select("product_id", "_chunk", "seq", "_cand", "_q", "_lo", "_hi")
-                 .repartition("product_id", "_chunk").sortWithinPartitions(*order)
-                 .mapInPandas(_transfer, TRANSFER_SCHEMA))
-    chained = (functions.join(stats.select("product_id", "_r", "_lo"), "product_id")
-               .groupBy("product_id").applyInPandas(
-                   _chain, "product_id long, _chunk long, _start long"))
-    wide = stats.where(~F.col("_narrow")).select(
-        "product_id", F.lit(0).cast("long").alias("_chunk"), F.col("_r").alias("_start"))
-    starts = chained.unionByName(wide)
-    with_start = rows.join(starts, ["product_id", "_chunk"])
+    rows = tail.withColumn("_chunk", chunk_of(F.col("seq")))
+    with_start = rows.join(_true_starts(rows), ["product_id", "_chunk"])
     out_schema = T.StructType(with_start.schema.fields + [
         T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.LongType())])
-    return (with_start.repartition("product_id", "_chunk").sortWithinPartitions(*order)
-            .mapInPandas(_fold, out_schema)
-            .drop("_r", "_lo", "_hi", "_narrow", "_chunk", "_start"))
+    return _in_order(with_start).mapInPandas(_decisions, out_schema).drop("_chunk", "_group", "_start")
 
 
 def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = None,
-          max_tail_range: int = MAX_TAIL_RANGE) -> DataFrame:
+          forced: str | None = None) -> DataFrame:
     """Decide every call against the stock left by the calls before it.
 
     ``calls`` needs seq (unique), product_id and quantity; ``products`` needs
@@ -184,6 +142,7 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
     ``_known`` (product exists with known stock), ``accepted`` and
     ``stock_after`` (stock after the call; null when not ``_known``). Calls
     with a null quantity are never accepted and leave the stock as it is.
+    Calls whose column ``forced`` is true take their quantity whatever the stock.
     """
     stock = products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock0"))
     j = calls.join(stock, "product_id", "left")
@@ -200,20 +159,22 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
               .agg(F.sum(-F.col("quantity").cast("long")).alias("_raises")))
     ceiling = F.col("_stock0") + F.coalesce(F.col("_raises"), F.lit(0))
     valid = (known_rows.join(raises, "product_id", "left")
+             .withColumn("_forced", F.col(forced) if forced else F.lit(False))
              .withColumn("_cand", F.col("quantity").isNotNull()
-                         & (F.col("quantity").cast("long") <= ceiling))
+                         & (F.col("_forced") | (F.col("quantity").cast("long") <= ceiling)))
+             .withColumn("_checked", F.col("_cand") & ~F.col("_forced"))
              .withColumn("_q", F.when(F.col("_cand"), F.col("quantity")).otherwise(F.lit(0))
                          .cast("long"))
              .drop("_raises"))
     plan = plan_chunks(calls, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     # Head and tail both read the scan: write it once instead of running it twice.
-    scanned = materialize(prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_cand",
+    scanned = materialize(prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_checked",
                                       plan=plan), "admission-scan")
     in_tail = F.coalesce(F.col("_peak") > F.col("_stock0"), F.lit(False))
     head = (scanned.where(~in_tail)
             .withColumn("accepted", F.col("_cand"))
             .withColumn("stock_after", F.col("_stock0") - F.col("_cum")))
-    tail = _decide_tail(scanned.where(in_tail), plan.chunk_of, max_tail_range)
+    tail = _decide_tail(scanned.where(in_tail), plan.chunk_of)
     decided = head.unionByName(tail).withColumn("_known", F.lit(True))
     keep = calls.columns + DECISION_COLUMNS
     return (decided.select(*keep).unionByName(unknown.select(*keep))

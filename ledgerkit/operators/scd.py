@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -334,3 +336,79 @@ def scd_type2_days(dim: DataFrame, daily: DataFrame, key: str = KEY,
                       .alias("_r"))
               .select(key, *[F.col("_r")[c].alias(c) for c in cols[1:]]))
     return passing.unionByName(folded)
+
+
+def scd_type4_days(dim: DataFrame, daily: DataFrame, key: str = KEY,
+                   attributes: Sequence[str] = ATTRIBUTES) -> tuple[DataFrame, DataFrame]:
+    """Successive type 4 loads, one per ``load_date`` of ``daily``; returns (dimension, history).
+
+    A load gives all rows of a key the same image. So only a key's first image
+    meets the dimension's own rows; each later one meets the image before it,
+    once for every row that the key has.
+    """
+    cols = [key, *attributes]
+    by_day = Window.partitionBy(key).orderBy("load_date")
+    images = daily.select("load_date", *cols, F.lag(F.struct(*attributes)).over(by_day).alias("_before"),
+                          F.lead("load_date").over(by_day).isNull().alias("_last"))
+    met = images.where("_before IS NULL").join(
+        dim.select(key, F.struct(*attributes).alias("_held")), key)
+    rows = dim.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_rows"))
+    again = images.where("_before IS NOT NULL").join(rows, key, "left").withColumn(
+        "_held", F.explode(F.array_repeat("_before", F.coalesce("_rows", F.lit(1)))))
+    seen = met.select("load_date", *cols, "_held").unionByName(again.select("load_date", *cols, "_held"))
+    old = seen.select("load_date", key, *[F.col(a).alias("s_" + a) for a in attributes],
+                      *[F.col("_held")[a].alias("d_" + a) for a in attributes])
+    history = old.where(changed(attributes=attributes)).select(
+        key, *[F.col("d_" + a).alias(a) for a in attributes],
+        F.col("load_date").cast("timestamp_ntz").alias("archive_date"))
+    return scd_type1(dim, images.where("_last").select(*cols), key, attributes), history
+
+
+def scd_type6_days(dim: DataFrame, daily: DataFrame, key: str = KEY, attributes: Sequence[str] = ATTRIBUTES,
+                   tracked: str = "address", previous: str = "previous_address") -> DataFrame:
+    """Successive type 6 loads, one per ``load_date`` of ``daily``, so that previous values chain across days.
+
+    As in ``scd_type2_days``, only current rows of keys with images are folded
+    over their images. Each changed one is closed and followed by its successor.
+    """
+    cols = [key, *attributes, previous, "start_date", "end_date", "is_current"]
+    dim = dim.select(*cols)
+    touched = daily.select(key).distinct()
+    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
+    passing = dim.where(~is_cur).unionByName(dim.where(is_cur).join(touched, key, "left_anti").select(*cols))
+    held = dim.join(touched, key, "left_semi").groupBy(key).agg(
+        F.collect_list(F.when(is_cur, F.struct(*cols[1:]))).alias("_rows"))
+    images = daily.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("load_date", *attributes))).alias("_days"))
+
+    def opened(image: Column, before: Column) -> Column:
+        return F.struct(*[image[a].alias(a) for a in attributes], before.alias(previous),
+                        image["load_date"].alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+                        F.lit(True).alias("is_current"))
+
+    def step(rows: Column, image: Column) -> Column:
+        def follow(row: Column) -> Column:
+            differs = F.coalesce(reduce(or_, [row[a] != image[a] for a in attributes]), F.lit(False))
+            closed = row.withField("end_date", image["load_date"]).withField("is_current", F.lit(False))
+            return F.when(row["is_current"] & differs, F.array(closed, opened(image, row[tracked]))).otherwise(F.array(row))
+        return F.flatten(F.transform(rows, follow))
+
+    # A key without any row starts with its first image; the fold over that image leaves it as it is.
+    first = F.array(opened(F.col("_days")[0], F.lit(None).cast("string")))
+    folded = images.join(held, key, "left").withColumn("_rows", F.coalesce("_rows", first)) \
+        .select(key, F.explode(F.aggregate("_days", F.col("_rows"), step)).alias("_r")).select(key, "_r.*")
+    return passing.unionByName(folded.select(*cols))
+
+
+def repaired(dim: DataFrame, key: str = KEY) -> DataFrame:
+    """The dimension without overlapping versions: each ends at the latest when the next one starts.
+
+    ``is_current`` is derived anew: a version without an end is the current
+    one. Rows that differ in nothing else count once.
+    """
+    columns = [c for c in dim.columns if c != "is_current"]
+    values = [c for c in columns if c not in (key, "start_date", "end_date")]
+    following = Window.partitionBy(key).orderBy("start_date", F.asc_nulls_last("end_date"),
+                                                *[F.asc_nulls_first(c) for c in values])
+    end = F.least("end_date", F.lead("start_date").over(following))
+    return dim.select(*columns).distinct().withColumn("end_date", end) \
+        .withColumn("is_current", F.col("end_date").isNull()).select(*dim.columns).distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import orders
+from ledgerkit.operators import order_desk, orders
 from ledgerkit.operators.admission import stock_after_run
 from ledgerkit.operators.scan import plan_chunks
 from ledgerkit.sources import snapshots
@@ -85,6 +85,43 @@ def guarded_insert_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.read_snapshot(spark, run_placement(spark, base_dir, guarded=True), "products")
 
 
+# --- the whole log on shared tables ---------------------------------------------
+
+def run_order_desk(spark: SparkSession, base_dir: str, target: str | None = None) -> str:
+    """Run every call of the log, whatever its kind, on the same headers, lines and stock.
+
+    Returns the committed set folder holding outcomes, line_versions (every
+    state of every line), order_headers, order_lines and products.
+    """
+    actions, headers, lines, products = _tables(spark, base_dir, "order_actions", "order_headers",
+                                                "order_lines", "products")
+    desk = order_desk.settle(actions, headers, lines, products)
+    snap = snapshots.SnapshotSet(spark, target or new_run_dir(spark, "order_desk"))
+    snap.write("outcomes", order_desk.outcomes(actions, desk))
+    versions = snap.write("line_versions", order_desk.line_versions(desk))
+    snap.write("order_headers", order_desk.headers_left(desk, headers))
+    snap.write("order_lines", versions.where("to_seq IS NULL").select(*lines.columns))
+    snap.write("products", order_desk.stock_left(desk, products))
+    return snap.commit({"job": "order_desk"})
+
+
+def desk_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.read_snapshot(spark, run_order_desk(spark, base_dir), "outcomes")
+
+
+def desk_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.read_snapshot(spark, run_order_desk(spark, base_dir), "order_lines")
+
+
+def desk_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.read_snapshot(spark, run_order_desk(spark, base_dir), "products")
+
+
+def desk_line_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail: each state of each order line with the calls that began and ended it."""
+    return snapshots.read_snapshot(spark, run_order_desk(spark, base_dir), "line_versions")
+
+
 # --- restartable placement -----------------------------------------------------
 
 def place_batch(spark: SparkSession, calls: DataFrame, products: DataFrame, base_line_id: int,

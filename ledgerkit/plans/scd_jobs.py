@@ -9,6 +9,7 @@ that folder, so later steps do not recompute the load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,12 @@ def _type4_loads(spark: SparkSession, root: str) -> dict[str, str]:
 
 def _type4(spark: SparkSession, base_dir: str, as_of: dt.date, target: str | None) -> str:
     root = target or new_run_dir(spark, "scd_type4")
-    done = _type4_loads(spark, root).get(as_of.isoformat())
-    if done:
-        return done
+    done = _type4_loads(spark, root)
+    if as_of.isoformat() in done:
+        return done[as_of.isoformat()]
     dim, images = _inputs(spark, base_dir)
+    if done:
+        dim = snapshots.read_snapshot(spark, snapshots.latest_snapshot_set(spark, root), "dim_customer")
     stamp = dt.datetime(as_of.year, as_of.month, as_of.day)
     out, history = scd.scd_type4(dim, scd.clean_images(images), stamp)
     return snapshots.write_snapshot_set(
@@ -98,8 +101,9 @@ def load_type4_history(spark: SparkSession, base_dir: str, as_of: dt.date = LOAD
                        target: str | None = None) -> DataFrame:
     """The history table after the load: the rows of every load committed under ``target``.
 
-    A load adds its rows by committing its set, so a stopped load adds none. A
-    load date that is committed already is not loaded again.
+    A load starts from the dimension that the last committed one left, and adds
+    its rows by committing its set, so a stopped load adds none. A load date
+    that is committed already is not loaded again.
     """
     root = target or new_run_dir(spark, "scd_type4")
     _type4(spark, base_dir, as_of, root)
@@ -148,7 +152,19 @@ def replay_type2(spark: SparkSession, base_dir: str, run_dir: str | None = None,
     called again with the same ``run_dir``. ``stop_after`` ends the call
     after that many newly committed batches.
     """
-    run = run_dir or new_run_dir(spark, "scd_type2_replay")
+    return _replay(spark, base_dir, "scd_type2_replay", scd.SCD2_COLUMNS,
+                   lambda dim, images: {"dim_customer": scd.scd_type2_days(dim, images)},
+                   run_dir, stop_after, days_per_load)[0]
+
+
+def _replay(spark: SparkSession, base_dir: str, job: str, columns: list[str],
+            load: Callable[[DataFrame, DataFrame], dict[str, DataFrame]], run_dir: str | None,
+            stop_after: int | None, days_per_load: int) -> tuple[DataFrame, list[str]]:
+    """Run ``load`` over batches of extract days, each onto the dimension that the one before left.
+
+    Returns the last dimension and the folders of all committed sets.
+    """
+    run = run_dir or new_run_dir(spark, job)
     images_path = f"{run}/daily_images"
     staging = read_table(spark, base_dir, "staging_customer")
     daily = scd.clean_images(scd.staging_images(staging, per_day=True))
@@ -158,20 +174,54 @@ def replay_type2(spark: SparkSession, base_dir: str, run_dir: str | None = None,
     daily = spark.read.schema(daily_schema).parquet(images_path)
     # One entry per calendar day: a small, bounded list.
     days = sorted(r[0] for r in daily.select("load_date").distinct().collect())
-    dim = read_table(spark, base_dir, "dim_customer").select(*scd.SCD2_COLUMNS)
+    dim = read_table(spark, base_dir, "dim_customer").select(*columns)
     batches = [days[i:i + days_per_load] for i in range(0, len(days), days_per_load)]
-    loaded = 0
+    loaded, folders = 0, []
     for batch in batches:
         name = batch[-1].isoformat()
         folder = f"{run}/loads/{name}"
-        if snapshots.path_exists(spark, f"{folder}/{snapshots.MARKER}"):
-            dim = snapshots.read_snapshot(spark, folder, "dim_customer")
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
-        images = daily.where(F.col("load_date").between(batch[0], batch[-1]))
-        snap = snapshots.SnapshotSet(spark, f"{run}/loads", name)
-        dim = snap.write("dim_customer", scd.scd_type2_days(dim, images))
-        snap.commit({"first_day": batch[0].isoformat(), "last_day": name})
-        loaded += 1
-    return dim
+        if not snapshots.path_exists(spark, f"{folder}/{snapshots.MARKER}"):
+            if stop_after is not None and loaded >= stop_after:
+                break
+            images = daily.where(F.col("load_date").between(batch[0], batch[-1]))
+            snap = snapshots.SnapshotSet(spark, f"{run}/loads", name)
+            for table, frame in load(dim, images).items():
+                snap.write(table, frame)
+            snap.commit({"first_day": batch[0].isoformat(), "last_day": name})
+            loaded += 1
+        dim = snapshots.read_snapshot(spark, folder, "dim_customer")
+        folders.append(folder)
+    return dim, folders
+
+
+def replay_type4_history(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                         stop_after: int | None = None, days_per_load: int = 31) -> DataFrame:
+    """The history that successive daily type 4 loads leave, each onto the dimension after the last.
+
+    Batches, commits and restarts work as in ``replay_type2``. A set holds its
+    loads' history rows beside the dimension they leave, so both grow together
+    and a repeated or stopped run neither loses nor repeats rows.
+    """
+    def load(dim: DataFrame, images: DataFrame) -> dict[str, DataFrame]:
+        after, history = scd.scd_type4_days(dim, images)
+        return {"dim_customer": after, "history": history}
+
+    dim, folders = _replay(spark, base_dir, "scd_type4_replay", [scd.KEY, *scd.ATTRIBUTES], load, run_dir,
+                           stop_after, days_per_load)
+    if not folders:                                      # no extract, no history
+        return dim.limit(0).withColumn("archive_date", F.lit(None).cast("timestamp_ntz"))
+    return spark.read.parquet(*[f"{folder}/history" for folder in folders])
+
+
+def replay_type6(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                 stop_after: int | None = None, days_per_load: int = 31) -> DataFrame:
+    """The dimension after one type 6 load per extract day, with batches and restarts as in ``replay_type2``."""
+    return _replay(spark, base_dir, "scd_type6_replay", scd.SCD6_COLUMNS,
+                   lambda dim, images: {"dim_customer": scd.scd_type6_days(dim, images)},
+                   run_dir, stop_after, days_per_load)[0]
+
+
+def repair_dimension(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The customer dimension without overlapping versions, written as a new snapshot set."""
+    dim = read_table(spark, base_dir, "dim_customer")
+    return _load(spark, "dim_customer_repair", {"dim_customer": scd.repaired(dim)}, "dim_customer", target)

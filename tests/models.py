@@ -79,10 +79,9 @@ def type2_load(dim, images, day):
     return out
 
 
-def replay(dim, staging):
-    """staging rows: (id, name, email, address, extracted_at); one type 2 load per extract day."""
-    days = sorted({r[4].date() for r in staging})
-    for day in days:
+def daily_images(staging):
+    """staging rows: (id, name, email, address, extracted_at); (day, id -> image) in date order."""
+    for day in sorted({r[4].date() for r in staging}):
         rows = {}
         for r in staging:
             if r[4].date() == day:
@@ -93,10 +92,39 @@ def replay(dim, staging):
             distinct = {r[1:4] for r in rs if r[4] == top}
             if len(distinct) == 1:
                 images[key] = distinct.pop()
+        yield day, images
+
+
+def replay(dim, staging):
+    """One type 2 load per extract day."""
+    for day, images in daily_images(staging):
         dim = type2_load(dim, images, day)
     return dim
 
 
+def replay_type4(dim, staging):
+    """dim rows: (id, name, email, address). The history rows (id, name, email, address, day) of daily loads."""
+    history = []
+    for day, images in daily_images(staging):
+        history += [(*r, day) for r in dim if r[0] in images and _changed(r, images[r[0]])]
+        known = {r[0] for r in dim}
+        dim = [(r[0], *images.get(r[0], r[1:])) for r in dim] + [(k, *i) for k, i in images.items() if k not in known]
+    return history
+
+
+def replay_type6(dim, staging):
+    """dim rows: (id, name, email, address, previous, start, end, current)."""
+    for day, images in daily_images(staging):
+        known, out = {r[0] for r in dim}, []
+        for r in dim:
+            if r[0] in images and r[7] is True and _changed(r, images[r[0]]):
+                out += [(*r[:6], day, False), (r[0], *images[r[0]], r[3], day, None, True)]
+            else:
+                out.append(r)
+        dim = out + [(k, *i, None, day, None, True) for k, i in images.items() if k not in known]
+    return dim
+
+
 def as_date(value: str) -> dt.date:
     return dt.date.fromisoformat(value)
 
@@ -128,3 +156,61 @@ def update(lines, calls, stock):
             r[5] = disc if disc is not None else r[5]
             status[seq] = "updated"
     return status, {k: tuple(v) for k, v in rows.items()}, stock
+
+
+def order_desk(actions, headers, lines, products):
+    """actions: (seq, action, order, product, price, quantity, discount); headers: order ids;
+    lines: (id, order, product, quantity, price, discount); products: id -> (stock or None, list price).
+
+    Returns seq -> (action, status), the states of all lines as (order, product, quantity, price, discount,
+    from_seq, to_seq, ended_by), the headers left and product -> stock.
+    """
+    held = [[*line[1:], None] for line in lines]
+    headers, stock = set(headers), {p: s for p, (s, _) in products.items()}
+    status, states = {}, []
+
+    def end(line, seq, action):
+        states.append((*line, seq, action))
+
+    for seq, action, oid, pid, price, quantity, discount in sorted(actions, key=lambda a: a[0]):
+        pair = [x for x in held if None not in (oid, pid) and x[0] == oid and x[1] == pid]
+        if action == "place":
+            if stock.get(pid) is None:
+                result = "invalid_product"
+            elif quantity is None:
+                result = "invalid_quantity"
+            elif stock[pid] < quantity:
+                result = "insufficient_stock"
+            else:
+                result = "placed"
+                stock[pid] -= quantity
+                held.append([oid, pid, quantity, products[pid][1] if price is None else price, discount, seq])
+        elif action == "update":
+            if len(pair) > 1:
+                result = "duplicate_line"
+            elif not pair or pair[0][2] is None:
+                result = "not_found"
+            else:
+                result, line = "updated", pair[0]
+                end(line, seq, action)
+                new = [old if x is None else x for x, old in zip((quantity, price, discount), line[2:5])]
+                if stock.get(pid) is not None:
+                    stock[pid] += line[2] - new[0]
+                line[2:] = [*new, seq]
+        elif action in ("delete_line", "cancel_order"):
+            gone = pair if action == "delete_line" else [x for x in held if oid in headers and x[0] == oid]
+            found = bool(pair) if action == "delete_line" else oid in headers
+            result = {"delete_line": "deleted", "cancel_order": "cancelled"}[action] if found else "not_found"
+            for line in gone:
+                end(line, seq, action)
+            held = [x for x in held if not any(x is y for y in gone)]
+            if action == "cancel_order":
+                headers.discard(oid)
+        elif action == "lookup":
+            result = "found" if oid is not None and any(x[0] == oid for x in held) else "not_found"
+        else:
+            continue
+        status[seq] = (action, result)
+    for line in held:
+        end(line, None, None)
+    return status, states, headers, stock

@@ -125,9 +125,8 @@ def test_placement_worked_case(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("rows_per_chunk,max_tail_range", [(3, 1024), (50, 1024), (7, 4),
-                                                           (1_000_000, 1024)])
-def test_placement_matches_sequential_model(spark, seed, rows_per_chunk, max_tail_range):
+@pytest.mark.parametrize("rows_per_chunk", [3, 50, 1_000_000])
+def test_placement_matches_sequential_model(spark, seed, rows_per_chunk):
     rng = random.Random(seed)
     stock = {p: rng.choice([None, 0, 5, 20, 60, 500]) for p in range(1, 12)}
     stock[1] = 400  # a hot product with large stock
@@ -137,14 +136,29 @@ def test_placement_matches_sequential_model(spark, seed, rows_per_chunk, max_tai
         qty = rng.choice([None, -3, 0, 1, 2, 5, 7, 13, 30, 50_000])
         calls.append(action(seq, "place", seq, pid, qty))
     products = [product(p, s, 10) for p, s in stock.items()]
-    decisions, prods = _placement(spark, calls, products, rows_per_chunk=rows_per_chunk,
-                                  max_tail_range=max_tail_range)
+    decisions, prods = _placement(spark, calls, products, rows_per_chunk=rows_per_chunk)
     got = {r.seq: (r.status, r.stock_after)
            for r in orders.place_outcomes(decisions, prods).collect()}
     want = models.place([(c[0], c[3], c[5]) for c in calls], stock)
     assert got == want
 
 
+def test_a_hot_product_with_much_stock_is_decided_by_several_tasks(spark):
+    """The second call is too large, so all that follow depend on each other over a wide range of stock."""
+    rng = random.Random(5)
+    calls = [(1, 1, 10), (2, 1, 60_000)] + [(s, 1, rng.randint(1, 900)) for s in range(3, 900)] + [(900, 1, -50_000)]
+    rows = spark.createDataFrame(calls, "seq long, product_id long, quantity int")
+    decisions = admission.admit(rows, spark.createDataFrame([(1, 50_000)], "product_id long, units_in_stock int"),
+                                rows_per_chunk=100)
+    want = models.place(calls, {1: 50_000})
+    assert {r.seq: r.stock_after for r in decisions.collect()} == {s: w[1] for s, w in want.items()}
+    tail = rows.where("seq > 1").selectExpr(
+        "seq", "product_id", "seq div 100 AS _chunk", "true AS _cand", "false AS _forced", "CAST(quantity AS BIGINT) AS _q",
+        "50000L AS _stock0", "if(seq = 2, 60010L, 0L) AS _cum")
+    groups = admission._true_starts(tail).select("_group").distinct().count()
+    assert groups > 2
+
+
 def test_placement_is_partition_independent(spark):
     rng = random.Random(7)
     calls = [action(s, "place", s, rng.choice([1, 2, 3]), rng.randint(1, 9)) for s in range(1, 300)]
@@ -318,10 +332,10 @@ def test_reloading_changes_nothing(spark, load):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
 
 
-def test_type4_history_grows_by_each_load_once(spark, tmp_path, sf0001):
+def test_type4_load_of_the_same_images_archives_nothing(spark, tmp_path, sf0001):
     days = [D(2027, 1, 4), D(2027, 1, 5), D(2027, 1, 4)]
     sizes = [scd_jobs.load_type4_history(spark, sf0001, day, str(tmp_path)).count() for day in days]
-    assert sizes[0] > 0 and sizes[1:] == [2 * sizes[0]] * 2
+    assert sizes[0] > 0 and sizes[1:] == [sizes[0]] * 2
 
 
 def test_audit_statuses(spark):

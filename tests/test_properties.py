@@ -6,30 +6,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerkit.operators import orders
-from ledgerkit.operators.admission import _Transfer
 from ledgerkit.sources.tables import SCHEMAS
 from tests import models
 
 quantities = st.one_of(st.none(), st.integers(min_value=-5, max_value=40))
 
 
-@given(lo=st.integers(min_value=-10, max_value=0), width=st.integers(min_value=0, max_value=80),
-       qs=st.lists(st.integers(min_value=-5, max_value=40), max_size=60))
-@settings(max_examples=300, deadline=None)
-def test_transfer_function_matches_direct_runs(lo, width, qs):
-    t = _Transfer(lo, lo + width)
-    for q in qs:
-        t.step(q)
-    want = []
-    for start in range(lo, lo + width + 1):
-        s = start
-        for q in qs:
-            if s >= q:
-                s -= q
-        want.append(s)
-    assert t.result() == want
-
-
 calls_strategy = st.lists(
     st.tuples(st.sampled_from([None, 1, 2, 3, 9]), quantities), min_size=1, max_size=60)
 
@@ -37,16 +19,15 @@ calls_strategy = st.lists(
 @given(calls=calls_strategy,
        stock=st.fixed_dictionaries({1: st.one_of(st.none(), st.integers(0, 120)),
                                     2: st.integers(-5, 30), 3: st.integers(0, 10)}),
-       rows_per_chunk=st.sampled_from([2, 5, 1_000_000]), tail_range=st.sampled_from([3, 1024]))
+       rows_per_chunk=st.sampled_from([2, 5, 1_000_000]))
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-def test_placement_matches_model(spark, calls, stock, rows_per_chunk, tail_range):
+def test_placement_matches_model(spark, calls, stock, rows_per_chunk):
     rows = [(seq, "place", seq, pid, None, qty, None, None, None)
             for seq, (pid, qty) in enumerate(calls, start=1)]
     products = [(p, f"p{p}", None, None, s, None, None, None, False) for p, s in stock.items()]
     acts = spark.createDataFrame(rows, SCHEMAS["order_actions"])
     prods = spark.createDataFrame(products, SCHEMAS["products"])
-    decisions = orders.place_decisions(acts, prods, rows_per_chunk=rows_per_chunk,
-                                       max_tail_range=tail_range)
+    decisions = orders.place_decisions(acts, prods, rows_per_chunk=rows_per_chunk)
     got = {r.seq: (r.status, r.stock_after)
            for r in orders.place_outcomes(decisions, prods).collect()}
     want = models.place([(r[0], r[3], r[5]) for r in rows], stock)
