@@ -34,9 +34,8 @@ def placement_from_stream(spark: SparkSession, base_dir: str, root: str | None =
                           max_files_per_trigger: int | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "placement_stream")
     products = read_table(spark, base_dir, "products")
-    lines = read_table(spark, base_dir, "order_lines")
     stream = stream_table(spark, base_dir, "order_actions", max_files_per_trigger)
-    ledger = order_streams.placement_stream(spark, stream, products, lines, root)
+    ledger = order_streams.placement_stream(spark, stream, products, root)
     columns = ["seq", "order_id", "product_id", "status", "message", "return_code",
                "stock_after", "below_reorder"]
     return order_streams.committed_rows(

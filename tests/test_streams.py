@@ -13,6 +13,7 @@ import pytest
 
 from ledgerkit.plans import order_jobs, scd_jobs, stream_jobs
 from ledgerkit.plans.sql import load_sql
+from ledgerkit.sources.tables import read_table
 from tests.oracle import assert_same, multiset, spark_rows
 
 OTHER_TABLES = ["products", "order_lines", "order_headers", "dim_customer", "subject_allotments"]
@@ -124,7 +125,6 @@ def test_restartable_placement_resumes(spark, tmp_path, sf0001):
 
 
 def test_placement_stream_stock_equals_batch_stock(spark, tmp_path, sf0001):
-    from ledgerkit.sources.tables import read_table
     from ledgerkit.streaming import order_streams
 
     data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
@@ -166,17 +166,22 @@ def test_order_report_stream_in_batches_and_after_restart(spark, tmp_path, sf000
     assert_same(got, load_sql("customer_orders"), sf0001)
 
 
-def test_placement_stream_rejects_calls_out_of_order(spark, tmp_path, sf0001):
-    import pytest
+@pytest.mark.parametrize("seed", [1, 2])
+def test_placement_stream_with_late_calls_equals_batch(spark, tmp_path, sf0001, seed):
+    """Calls arrive in any order, and the stream stops and restarts in between."""
+    from ledgerkit.streaming import order_streams
 
     data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
-    early, late = seq_parts(data, 2)
-    live = str(tmp_path / "live")
-    # The later seq range arrives first, so the next file goes back in seq.
-    split_table(sf0001, live, "order_actions", [late, early])
-    with pytest.raises(Exception, match="out of seq order"):
-        stream_jobs.placement_from_stream(spark, live, root=str(tmp_path / "state"),
-                                          max_files_per_trigger=1)
+    live, root = str(tmp_path / "live"), str(tmp_path / "state")
+    parts = random_parts(data, 4, seed)
+    for arrived in (parts[:2], parts):
+        split_table(sf0001, live, "order_actions", arrived)
+        got = stream_jobs.placement_from_stream(spark, live, root=root, max_files_per_trigger=1)
+    assert_same(got, load_sql("place_order_outcomes"), sf0001)
+    ledger = order_streams.BatchLedger(spark, root)
+    products, lines = read_table(spark, sf0001, "products"), read_table(spark, sf0001, "order_lines")
+    assert_same(order_streams.stream_stock(spark, ledger, products), load_sql("place_order_stock"), sf0001)
+    assert rows_of(order_streams.stream_lines(ledger, products, lines)) == rows_of(order_jobs.placement_lines(spark, sf0001))
 
 
 def rows_of(frame):
