@@ -11,8 +11,8 @@ pieces, about one for each half window, that hold each window once.
    that very many copies never meet in one task.
 3. The pieces of an anchor meet in a shard, where the caller's ``search``
    locates the windows that repeat. An anchor with very many different pieces
-   would fill its shard; such pieces are filed again, each window by itself,
-   and so spread over all shards.
+   would fill its shard; such pieces are filed again under anchors of twice the
+   length, as often as needed, and so spread over all shards.
 
 Texts are told apart by a 64-bit fingerprint of id and text and by their length.
 """
@@ -137,11 +137,11 @@ def _texts(docs: DataFrame, wanted: DataFrame, units: Units) -> DataFrame:
 
 
 def _crowded_spans(texts: DataFrame, units: Units, search: Search) -> DataFrame:
-    """Repeated spans of pieces whose anchor has very many: each window is a piece, its own anchor."""
+    """Repeated spans of pieces whose anchor has very many, filed again under anchors of twice the length."""
     keyed = texts.select("anchor", "content", "copies", F.xxhash64("anchor", "content").alias("doc"),
                          F.octet_length("piece").alias("size"), F.col("piece").alias("text"))
     twice = keyed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc", "size", "text")
-    spans = repeated_spans(twice, replace(units, gram=units.window), search)
+    spans = repeated_spans(twice, replace(units, gram=min(2 * units.gram, units.window)), search)
     return keyed.select("anchor", "content", "doc", "size").distinct().join(spans, ["doc", "size"]).select(
         "anchor", "content", F.inline("spans"))
 

@@ -87,21 +87,30 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int, rows: int =
 
 
 def repeats(pieces: list[bytes], anchors: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Spans of all ``window``-byte strings that occur more than once, as piece, first byte and end."""
-    sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-    text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    own = np.repeat(np.arange(len(pieces)), sizes)
+    """Spans of all ``window``-byte strings that occur more than once, as piece, first byte and end.
+
+    Equal pieces are sorted as one: in the suffix array of both, each suffix
+    stands next to its twin and shares all of it.
+    """
+    first_of: dict[bytes, int] = {}
+    twin = np.zeros(len(pieces), dtype=bool)
+    for i, piece in enumerate(pieces):
+        twin[first_of.setdefault(piece, i)] |= first_of[piece] != i
+    piece_of = np.fromiter(first_of.values(), dtype=np.int64, count=len(first_of))
+    sizes = np.fromiter(map(len, first_of), dtype=np.int64, count=len(first_of))
+    text = np.frombuffer(b"".join(first_of), dtype=np.uint8)
+    own = np.repeat(np.arange(len(sizes)), sizes)
     begin = np.cumsum(sizes) - sizes
     order = suffix_array(text, window)
     order = order[order + window <= (begin + sizes)[own[order]]]     # windows inside a piece
     common = common_prefixes(text, order, window)
     again = np.zeros(len(text), dtype=bool)
-    again[order] = (common >= window) | np.append(common[1:] >= window, False)
+    again[order] = (common >= window) | np.append(common[1:] >= window, False) | twin[piece_of[own[order]]]
     at = np.flatnonzero(again)
     cut = np.ones(len(at), dtype=bool)
     cut[1:] = (np.diff(at) > 1) | (own[at[1:]] != own[at[:-1]])
     first, last = at[cut], at[np.append(cut[1:], True)] if len(at) else at
-    return own[first], first - begin[own[first]], last + window - begin[own[first]]
+    return piece_of[own[first]], first - begin[own[first]], last + window - begin[own[first]]
 
 
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
