@@ -12,13 +12,14 @@ survives is confirmed on the full sets.
 
 A band that many sets share is not expanded into pairs. All its sets are first
 compared with one of them, a different one in each band, which connects most.
-Only those still apart are then compared with the rest, signature by signature
-in blocks, and nothing is confirmed that other links have joined already.
+Only those still apart are then compared with the rest, in pairs of blocks of
+bounded size. A task gives the links that connect its sets, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -34,7 +35,7 @@ HASHES = 320        # places of a signature, one byte each
 BAND = 8            # places of a band: a band is a signature's bytes read as whole numbers
 BATCH = 32          # places compared at once
 MISS = 1e-6         # a pair is dropped when it is similar with a smaller probability
-BLOCK = 1024        # sets of a band that are compared at once
+BLOCK = 1 << 21     # bytes of texts and signatures of a band that are compared at once
 
 _seeds = np.random.default_rng(20240611)
 FLIP, ODD = (_seeds.integers(1, 1 << 32, HASHES, dtype=np.uint32) for _ in range(2))
@@ -120,40 +121,72 @@ def _surviving(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long, same long")
 
 
-def _surviving_rest(buckets: DataFrame, labels: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """As ``_surviving``, for sets of a band that are still apart and have not been compared.
+def apart_links(a: dict[str, np.ndarray], b: dict[str, np.ndarray], band: int, size: int,
+                percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets of two blocks of a band that connect their components.
+
+    A block has arrays of equal length: ``set``, ``component``, ``signature`` and ``text``. A pair
+    that agrees in an earlier band is left to that one.
+    """
+    least, links = fewest_matches(percent), []
+    label_a, label_b = a["component"].copy(), b["component"].copy()
+    bands_a, bands_b = (x["signature"].view(np.int64) for x in (a, b))
+    marks_of = cache(lambda text: shingles([text.encode()], size)[0])
+    for one in range(len(label_a)):
+        others = np.flatnonzero(label_b != label_a[one])
+        kept, _ = likely(a["signature"], b["signature"], np.full(len(others), one), others, least)
+        others = others[kept]
+        others = others[(bands_b[others] == bands_a[one]).argmax(axis=1) == band]
+        if not len(others):
+            continue
+        own = marks_of(a["text"][one])
+        theirs = [marks_of(text) for text in b["text"][others]]
+        sizes = np.fromiter(map(len, theirs), dtype=np.int64, count=len(theirs))
+        marks = np.concatenate(theirs)
+        at = np.minimum(np.searchsorted(own, marks), len(own) - 1)
+        both = np.add.reduceat((own[at] == marks).astype(np.int64), np.cumsum(sizes) - sizes)
+        for other in others[100 * both >= percent * (len(own) + sizes - both)]:
+            if label_b[other] != label_a[one]:
+                links.append((a["set"][one], b["set"][other]))
+                gone = label_b[other]
+                for label in (label_a, label_b):
+                    label[label == gone] = label_a[one]
+    return links
+
+
+def _rest_links(buckets: DataFrame, labels: DataFrame, signed: DataFrame, texts: DataFrame, size: int,
+                percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between sets of a band that are still apart and have not been compared.
 
     The sets outside a band's largest component are compared with all others.
     """
-    sets = stored(buckets.where("set != pivot").select("band", "set").join(labels, "set"), "band-components")
-    parts = sets.groupBy("band", "component").agg(F.count("*").alias("n"))
+    weight = F.octet_length("text") + HASHES
+    sets = stored(buckets.where("set != pivot").join(labels, "set").join(texts.select("set", weight.alias("bytes")), "set")
+                  .select("band", "place", "set", "component", "bytes"), "band-components")
+    parts = sets.groupBy("band", "component").agg(F.sum("bytes").alias("bytes"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    mixed = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")) \
-        .where("n > most.n").select("band", F.col("most.component").alias("largest"), blocks(F.col("n")).alias("wide"),
-                                    blocks(F.col("n") - F.col("most.n")).alias("deep"))
-    rows = stored(sets.join(mixed, "band").join(signed, "set"), "bands-apart")
+    mixed = parts.groupBy("band").agg(F.max("bytes").alias("most"), F.max_by("component", "bytes").alias("largest"),
+                                      F.sum("bytes").alias("bytes")).where("bytes > most") \
+        .select("band", "largest", blocks(F.col("bytes")).alias("wide"), blocks(F.col("bytes") - F.col("most")).alias("deep"))
+    rows = stored(sets.join(mixed, "band").join(signed.select("set", "signature"), "set").join(texts, "set"), "bands-apart")
     own = lambda n: F.pmod(F.xxhash64("set"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    block = lambda side, name: side.groupBy("band", "i", "j").agg(
-        F.collect_list(F.struct("set", "component", "signature")).alias(name))
+    fields = ["set", "component", "signature", "text"]
+    block = lambda side, name: side.groupBy("band", "place", "i", "j").agg(F.collect_list(F.struct(*fields)).alias(name))
     apart = block(rows.where("component != largest").withColumn("i", own(F.col("deep"))).withColumn("j", every("wide")), "a")
     all_of = block(rows.withColumn("j", own(F.col("wide"))).withColumn("i", every("deep")), "b")
-    least = fewest_matches(percent)
+
+    def arrays(rows: pa.StructArray) -> dict[str, np.ndarray]:
+        found = {name: rows.field(name) for name in fields}
+        return {name: _bytes(x) if name == "signature" else x.to_numpy(zero_copy_only=False) for name, x in found.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column("a"), batch.column("b")):
-                (a, ca, sa), (b, cb, sb) = (
-                    (x.values.field("set").to_numpy(), x.values.field("component").to_numpy(),
-                     _bytes(x.values.field("signature"))) for x in (left, right))
-                for at in range(0, len(a), 64):          # so many rows against the whole block at once
-                    one, other = np.nonzero(ca[at:at + 64, None] != cb)
-                    kept, same = likely(sa[at:], sb, one, other, least)
-                    yield pa.RecordBatch.from_arrays([pa.array(a[at:][one[kept]]), pa.array(b[other[kept]]),
-                                                      pa.array(same)], ["a", "b", "same"])
+            links = [link for place, a, b in zip(batch.column("place").to_pylist(), batch.column("a"), batch.column("b"))
+                     for link in apart_links(arrays(a.values), arrays(b.values), place, size, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return apart.join(all_of, ["band", "i", "j"]).select("a", "b") \
-        .mapInArrow(run, "a long, b long, same long").distinct()
+    return apart.join(all_of, ["band", "place", "i", "j"]).select("place", "a", "b").mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,22 +210,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         .mapInArrow(run, "a long, b long")
 
 
-def _connect(labels: DataFrame, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``labels`` after joining the components of all similar ``pairs``.
-
-    Each set's likeliest pair is confirmed first, and then what is still apart.
-    """
-    for best in (True, False):
-        side = lambda name: labels.toDF(name, "c" + name)
-        apart = pairs.join(side("a"), "a").join(side("b"), "b").where("ca != cb").drop("ca", "cb")
-        if best:
-            apart = apart.groupBy("b").agg(F.max(F.struct("same", "a")).alias("best")).select("best.a", "b")
-        found = stored(_confirmed(apart, texts, size, percent), "confirmed-links")
-        if not found.isEmpty():
-            merged = components(found.join(side("a"), "a").join(side("b"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-            labels = stored(labels.join(merged.toDF("component", "onward"), "component", "left")
-                            .select("set", F.coalesce("onward", "component").alias("component")), "set-labels")
-    return labels
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels``, the component of every set, after joining the components of linked sets."""
+    if links.isEmpty():
+        return labels
+    side = lambda name: labels.toDF(name, "c" + name)
+    merged = components(links.join(side("a"), "a").join(side("b"), "b")
+                        .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    return stored(labels.join(merged.toDF("component", "onward"), "component", "left")
+                  .select("set", F.coalesce("onward", "component").alias("component")), "set-labels")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -213,7 +239,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = stored(_sketches(keyed, size), "sketches")
     signed = stored(rows.where(F.size("signature") > 0).groupBy("set").agg(
         F.first("signature").alias("signature"), F.min("row").alias("row")), "signatures")
-    bands = signed.select("set", F.posexplode("signature")).select("set", F.xxhash64("pos", "col").alias("band"))
+    bands = signed.select("set", F.posexplode("signature").alias("place", "part")) \
+        .select("set", "place", F.xxhash64("place", "part").alias("band"))
     pivots = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.col("set").bitwiseXOR(F.col("band"))).alias("least")) \
         .where("n > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("pivot"))
     buckets = stored(bands.join(pivots, "band"), "bands")
@@ -223,9 +250,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     labels = texts.select("set", F.col("set").alias("component"))
     pairs = buckets.where("set != pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-    labels = _connect(labels, stored(_surviving(pairs, signed, percent), "likely-pairs"), texts, size, percent)
-    rest = stored(_surviving_rest(buckets, labels, signed, percent), "likely-pairs")
-    labels = _connect(labels, rest, texts, size, percent)
+    pairs = stored(_surviving(pairs, signed, percent), "likely-pairs")
+    best = pairs.groupBy("b").agg(F.max_by("a", "same").alias("a"))
+    labels = _merged(labels, stored(_confirmed(best, texts, size, percent), "confirmed-links"))
+    side = lambda name: labels.toDF(name, "c" + name)
+    apart = pairs.join(side("a"), "a").join(side("b"), "b").where("ca != cb")
+    labels = _merged(labels, stored(_confirmed(apart, texts, size, percent), "confirmed-links"))
+    labels = _merged(labels, stored(_rest_links(buckets, labels, signed, texts, size, percent), "confirmed-links"))
 
     grouped = stored(rows.join(labels, "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("component")), "set-components")
