@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators import admission
-from ledgerkit.operators.scan import plan_chunks
+from ledgerkit.operators.scan import plan_chunks, prefix_scan
 
 ACTIONS = ("place", "update", "delete_line", "cancel_order", "lookup")
 LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price", "discount"]
@@ -111,6 +111,37 @@ def stock_ledger(products: DataFrame, decisions: DataFrame) -> DataFrame:
         .alias("closing_stock"))
 
 
+def stock_ledger_by_day(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and day of client time with placed calls: opening stock, placed quantity, closing stock.
+
+    Calls are decided in ``seq`` order; the days only group them, so stock may be negative.
+    """
+    calls = calls_of(actions, "place").select("seq", "product_id", "quantity", F.to_date("requested_at").alias("stock_day"))
+    days = admission.admit(calls, products).where("accepted").groupBy("product_id", "stock_day").agg(
+        F.sum("quantity").alias("placed_quantity"))
+    so_far = F.sum("placed_quantity").over(Window.partitionBy("product_id").orderBy("stock_day"))
+    return days.join(products.select("product_id", "units_in_stock"), "product_id").select(
+        "product_id", "stock_day", (F.col("units_in_stock") - so_far + F.col("placed_quantity")).alias("opening_stock"),
+        "placed_quantity", (F.col("units_in_stock") - so_far).alias("closing_stock"))
+
+
+def unmet_demand(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Products with refused place calls, what was refused, and the opening stock that would have met all calls.
+
+    A call passes with all earlier ones when the opening stock covers their
+    summed quantity, so the greatest running sum is what was needed.
+    """
+    decided = admission.admit(calls_of(actions, "place").select("seq", "product_id", "quantity"), products) \
+        .where("_known AND quantity IS NOT NULL").select("seq", "product_id", "quantity", "accepted")
+    refused = decided.where("NOT accepted").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("refused_calls"), F.sum("quantity").alias("refused_quantity"))
+    calls = decided.join(refused.select("product_id"), "product_id", "left_semi") \
+        .select("seq", "product_id", F.col("quantity").cast("long").alias("quantity"))
+    needed = prefix_scan(calls, ["product_id"], "seq", "quantity").groupBy("product_id").agg(
+        F.max("_cum").alias("stock_needed"))
+    return products.select("product_id", "units_in_stock").join(refused, "product_id").join(needed, "product_id")
+
+
 def reorder_alerts(products_after: DataFrame) -> DataFrame:
     """Products whose stock is strictly below their reorder level."""
     return (products_after.where(F.col("units_in_stock") < F.col("reorder_level"))

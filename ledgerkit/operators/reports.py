@@ -274,3 +274,17 @@ def customer_order_totals(headers: DataFrame, lines: DataFrame, products: DataFr
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_price").cast(T.DecimalType(38, 4)).alias("revenue"))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that two or more orders hold, and how much more often than by chance (``lift``)."""
+    held = lines.select("order_id", "product_id").where("order_id IS NOT NULL").distinct()
+    orders = held.agg(F.count_distinct("order_id")).first()[0]
+    count = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    side = lambda name: held.withColumnRenamed("product_id", f"product_{name}")
+    pairs = side("a").join(side("b"), "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together")).where("orders_together > 1")
+    for name in ("a", "b"):
+        pairs = pairs.join(count.toDF(f"product_{name}", f"orders_{name}"), f"product_{name}")
+    lift = F.col("orders_together") * float(orders) / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -62,6 +62,14 @@ def placement_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.stock_ledger(products, orders.place_decisions(actions, products))
 
 
+def placement_ledger_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.stock_ledger_by_day(*_tables(spark, base_dir, "order_actions", "products"))
+
+
+def placement_unmet_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.unmet_demand(*_tables(spark, base_dir, "order_actions", "products"))
+
+
 def _stock_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products after the placement run, for reports that need no new order lines."""
     actions, products = _tables(spark, base_dir, "order_actions", "products")

@@ -135,3 +135,7 @@ def approx_line_total_quantiles_report(spark: SparkSession, base_dir: str) -> Da
 
 def customer_order_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_order_totals(*_order_tables(spark, base_dir))
+
+
+def products_bought_together_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.products_bought_together(read_table(spark, base_dir, "order_lines"))

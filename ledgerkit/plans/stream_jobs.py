@@ -53,6 +53,19 @@ def customer_orders_from_stream(spark: SparkSession, base_dir: str, root: str |
         read_table(spark, base_dir, "products"), read_table(spark, base_dir, "dim_customer"), root)
 
 
+def customer_orders_from_two_streams(spark: SparkSession, base_dir: str, root: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The customer order report while headers and lines both arrive, in either order and by any delay.
+
+    A row is published once both are there. The stream's state keeps every
+    header and line, as a match may come at any time.
+    """
+    root = root or new_run_dir(spark, "customer_orders_two_streams")
+    headers, lines = (stream_table(spark, base_dir, name, max_files_per_trigger) for name in ("order_headers", "order_lines"))
+    return order_streams.customer_orders_stream(
+        spark, lines, headers, read_table(spark, base_dir, "products"), read_table(spark, base_dir, "dim_customer"), root)
+
+
 def change_requests_from_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 compact_every: int = 50) -> DataFrame:

@@ -33,6 +33,9 @@ JOBS = {
     "order_placement_stream": stream_jobs.placement_from_stream,
     "stock_reorder_alerts": order_jobs.placement_reorder_alerts,
     "stock_ledger": order_jobs.placement_ledger,
+    "stock_ledger_by_day": order_jobs.placement_ledger_by_day,
+    "unmet_demand": order_jobs.placement_unmet_demand,
+    "products_bought_together": report_jobs.products_bought_together_report,
     "guarded_insert_outcomes": order_jobs.guarded_insert_outcomes,
     "guarded_insert_lines": order_jobs.guarded_insert_lines,
     "guarded_insert_stock": order_jobs.guarded_insert_stock,

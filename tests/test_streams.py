@@ -19,10 +19,11 @@ from tests.oracle import assert_same, multiset, spark_rows
 OTHER_TABLES = ["products", "order_lines", "order_headers", "dim_customer", "subject_allotments"]
 
 
-def split_table(src: str, dst: str, table: str, parts: list, first_time: int = 1_700_000_000):
+def split_table(src: str, dst: str, table: str, parts: list, first_time: int = 1_700_000_000,
+                others: list[str] = OTHER_TABLES):
     """Write ``parts`` (row masks) of ``table`` as separate files with increasing times."""
     os.makedirs(dst, exist_ok=True)
-    for name in OTHER_TABLES:
+    for name in others:
         if name != table:
             shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
@@ -166,6 +167,18 @@ def test_order_report_stream_in_batches_and_after_restart(spark, tmp_path, sf000
     assert_same(got, load_sql("customer_orders"), sf0001)
 
 
+def test_order_report_of_two_streams_equals_batch(spark, tmp_path, sf0001):
+    """Headers come before or after their lines, and the stream restarts in between."""
+    live, root = str(tmp_path / "live"), str(tmp_path / "state")
+    tables = {name: random_parts(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), 3, seed)
+              for seed, name in enumerate(("order_headers", "order_lines"))}
+    for count in (1, 3):
+        for name, parts in tables.items():
+            split_table(sf0001, live, name, parts[:count], others=["products", "dim_customer"])
+        got = stream_jobs.customer_orders_from_two_streams(spark, live, root=root, max_files_per_trigger=1)
+    assert_same(got, load_sql("customer_orders"), sf0001)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_placement_stream_with_late_calls_equals_batch(spark, tmp_path, sf0001, seed):
     """Calls arrive in any order, and the stream stops and restarts in between."""
