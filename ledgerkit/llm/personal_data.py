@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 # Words before an account number, a secret or another identifier.
-CUES = ("account", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
+CUES = ("account", "apiKey", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
 
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"//[^\s/?#@:]+(?::[^\s/?#@]*)?@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"""[ "']{0,2}[=:#]? ?["']?([A-Za-z0-9][A-Za-z0-9_-]{7,})""")
+ACCOUNT = re.compile(r"""(?![A-Za-z])[ "']{0,2}[=:#]? ?["']?([A-Za-z0-9][A-Za-z0-9_-]{7,})""")
 
 
 @functools.cache
@@ -40,7 +40,7 @@ def anchors() -> ahocorasick.Automaton:
         words[f"{a}.{b}"] = "ip"
         words |= {f"{a}{gap}{b}": "card" for gap in ("", " ", "-")}
     words |= {f"+{a}": "phone" for a in string.digits}
-    words |= {form: "account" for cue in CUES for form in (cue, cue.capitalize(), cue.upper())}
+    words |= {form: "account" for cue in CUES for form in (cue, cue[0].upper() + cue[1:], cue.upper())}
     for word, kind in words.items():
         found.add_word(word, (kind, len(word)))
     found.make_automaton()

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -170,6 +171,20 @@ def test_shards_are_near_equal_and_gapless(docs, rows):
         assert sorted(one["slot"]) == list(range(len(one)))
 
 
+def test_cues_end_with_their_word_and_have_any_usual_case():
+    """The values are made up for the test."""
+    for text in ("accounts_2024_0131", "Tokenization12345", "secretary 12345"):
+        assert personal_data.find(text) == []
+    assert [personal_data.mask(f"{cue}=abcd1234efgh5678") for cue in ("apiKey", "ApiKey", "API_KEY")] == \
+        ["apiKey=[ACCOUNT]", "ApiKey=[ACCOUNT]", "API_KEY=[ACCOUNT]"]
+
+
+def test_a_million_digits_take_little_time():
+    start = time.perf_counter()
+    assert ("ip", 1_000_003, 1_000_010) in personal_data.find("1" * 1_000_000 + ".1 1.2.3.4")
+    assert time.perf_counter() - start < 10
+
+
 def test_personal_data_at_anchors():
     # Invented addresses and numbers.
     text = "a.b@c.example.org@x.org 1.2.3.4.5.6.7.8 999.1.1.1 card 4111-1111 1111 1111 +1 (202) 555-0123 token = 'ab12cd34ef' é@é"
