@@ -157,8 +157,9 @@ def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | Non
     Called again with the same ``run_dir`` after a stop, it resumes after the
     last committed seq, with the stock that batch left, whatever the new
     ``batch_rows``. ``stop_after`` ends the call after that many newly
-    committed batches. Once no call is left, the set ``final`` holds the
-    ``order_lines`` and ``products`` of the whole run. Returns ``run_dir``.
+    committed batches. Once no call is left, the newest set under ``final``
+    holds the ``order_lines`` and ``products`` of the whole run; calls that
+    arrive later add batches and a new set. Returns ``run_dir``.
     """
     run = run_dir or new_run_dir(spark, "placement_batches")
     actions, products, lines = _tables(spark, base_dir, "order_actions", "products", "order_lines")
@@ -186,7 +187,7 @@ def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | Non
         placed_total = meta["placed_total"]
         calls = calls.where(F.col("seq") > F.lit(last_seq))
         number, newly = number + 1, newly + 1
-    final = snapshots.SnapshotSet(spark, run, "final")
+    final = snapshots.SnapshotSet(spark, f"{run}/final", f"{number:08d}")
     if not final.committed():
         added = (spark.read.schema(lines.schema).parquet(f"{run}/batches/*/new_lines")
                  if number else lines.limit(0))
@@ -196,6 +197,11 @@ def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | Non
     return run
 
 
+def batches_lines(spark: SparkSession, run: str) -> DataFrame:
+    """The order lines after the whole run."""
+    return snapshots.read_snapshot(spark, snapshots.latest_snapshot_set(spark, f"{run}/final"), "order_lines")
+
+
 def batches_outcomes(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/batches/*/outcomes")
 
@@ -217,8 +223,7 @@ def restartable_placement_outcomes(spark: SparkSession, base_dir: str,
 
 def restartable_placement_lines(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """The order lines that such a run leaves: all earlier ones and one for each placed call."""
-    run = _stopped_and_resumed(spark, base_dir, batches)
-    return snapshots.read_snapshot(spark, f"{run}/final", "order_lines")
+    return batches_lines(spark, _stopped_and_resumed(spark, base_dir, batches))
 
 
 # --- updates, lookups, deletes, cancellations -------------------------------------

@@ -19,6 +19,7 @@ from ledgerkit.operators import change_requests, scd
 from ledgerkit.streaming.ledger import BatchLedger, BucketedState, PartitionedLog, run_available
 
 STAGING_COLUMNS = ["customer_id", "name", "email", "address", "extracted_at"]
+CONFLICT_SCHEMA = "customer_id long, load_date date, images long"
 
 
 def _key_log(ledger: BatchLedger, state: BucketedState, compact_every: int) -> PartitionedLog:
@@ -85,11 +86,13 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
 
     Loading every day in order overwrites each key with each day's image, so
     the result is the dimension with every key's image from its latest
-    non-conflicting day. Conflicting keys are reported per day.
+    non-conflicting day. Keys skipped as conflicts are kept beside it, one row
+    per key and day (``upsert_conflicts``); a late row may add or settle one.
     """
     ledger = BatchLedger(spark, root)
     base = dim.select("customer_id", "name", "email", "address")
     state = BucketedState(ledger, base, "customer_id", buckets)
+    skipped = _conflict_state(ledger, buckets)
 
     log = _key_log(ledger, state, compact_every)
 
@@ -104,15 +107,26 @@ def upsert_stream(spark: SparkSession, staging_stream: DataFrame, dim: DataFrame
         touched = batch.select("customer_id").distinct()
         history = log.read(batch.columns, meta, batch_id, _touched_buckets(state, touched))
         images, conflicts = latest_day_images(history.join(touched, "customer_id", "left_semi"))
-        ledger.write("conflicts", batch_id, conflicts)
         recomputed = scd.scd_type1(base.join(touched, "customer_id", "left_semi"), images)
-        ledger.commit(batch_id, {"buckets": state.replace(batch_id, touched, recomputed),
+        ledger.commit(batch_id, {state.entry: state.replace(batch_id, touched, recomputed),
+                                 skipped.entry: skipped.replace(batch_id, touched, conflicts),
                                  **log.commit_meta(batch_id, meta, batch.columns)})
 
     run_available(staging_stream, handle, f"{root}/_checkpoint")
     return ledger
 
 
+def _conflict_state(ledger: BatchLedger, buckets: int) -> BucketedState:
+    return BucketedState(ledger, ledger.spark.createDataFrame([], CONFLICT_SCHEMA), "customer_id", buckets,
+                         table="conflicts")
+
+
+def upsert_conflicts(ledger: BatchLedger, buckets: int = 64) -> DataFrame:
+    """Keys that the upsert stream skipped: ``customer_id``, ``load_date`` and the number of differing ``images``."""
+    state = _conflict_state(ledger, buckets)
+    return state.rows(state.manifest())
+
+
 def _load_days(spark: SparkSession, ledger: BatchLedger, tag: str, log: PartitionedLog,
                meta: dict | None, current_batch: int | None, dim: DataFrame,
                loaded: dict[str, str], days: list[dt.date]) -> dict[str, str]:

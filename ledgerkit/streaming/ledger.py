@@ -89,22 +89,26 @@ class BucketedState:
     The committed manifest maps each rewritten bucket to its folder; buckets
     never rewritten are still the initial rows. A batch writes its buckets
     under its own folder before committing, so a replayed batch overwrites
-    only its own, uncommitted files.
+    only its own, uncommitted files. A stream that keeps several such tables
+    gives each its own ``table`` name and commits each manifest as ``entry``.
     """
 
-    def __init__(self, ledger: BatchLedger, initial: DataFrame, key: str, buckets: int = 64):
+    def __init__(self, ledger: BatchLedger, initial: DataFrame, key: str, buckets: int = 64,
+                 table: str = "state"):
         self.ledger = ledger
         self.spark = ledger.spark
         self.initial = initial
         self.key = key
         self.buckets = buckets
+        self.table = table
+        self.entry = "buckets" if table == "state" else f"{table}_buckets"
 
     def bucket_of(self, frame: DataFrame) -> Column:
         return F.pmod(F.xxhash64(frame[self.key]), F.lit(self.buckets)).cast("int")
 
     def manifest(self) -> dict[str, str | None]:
         last = self.ledger.last()
-        return {} if last is None else last.get("buckets", {})
+        return {} if last is None else last.get(self.entry, {})
 
     def rows(self, manifest: dict[str, str | None], buckets: list[int] | None = None) -> DataFrame:
         """The state rows of ``buckets`` (all buckets when None)."""
@@ -133,7 +137,7 @@ class BucketedState:
         before = self.rows(manifest, touched)
         kept = before.join(touched_keys, self.key, "left_anti").select(*self.initial.columns)
         new = kept.unionByName(recomputed.select(*self.initial.columns))
-        path = self.ledger.folder("state", batch_id)
+        path = self.ledger.folder(self.table, batch_id)
         (new.withColumn("_bucket", self.bucket_of(new)).hint("rebalance", "_bucket")
          .write.mode("overwrite").partitionBy("_bucket").parquet(path))
         out = dict(manifest)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import shutil
@@ -14,6 +15,7 @@ import pytest
 from ledgerkit.plans import order_jobs, scd_jobs, stream_jobs
 from ledgerkit.plans.sql import load_sql
 from ledgerkit.sources.tables import read_table
+from ledgerkit.streaming import dimension_streams
 from tests.oracle import assert_same, multiset, spark_rows
 
 OTHER_TABLES = ["products", "order_lines", "order_headers", "dim_customer", "subject_allotments"]
@@ -101,6 +103,29 @@ def test_staging_upsert_stream_with_late_rows(spark, tmp_path, sf0001):
     assert_same(got, load_sql("staging_customer_stream_upsert"), sf0001)
 
 
+def test_upsert_stream_reports_each_conflict_once(spark, tmp_path):
+    """Made-up rows: a late one adds a conflict, another settles one, and one key comes in every batch."""
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour)
+    batches = [[(1, "a", at(1, 8)), (2, "x", at(1, 8)), (2, "y", at(1, 8))],
+               [(1, "b", at(2, 8)), (2, "z", at(2, 8)), (3, "p", at(2, 8)), (3, "q", at(2, 8))],
+               [(1, "c", at(1, 8)), (2, "z", at(3, 8)), (3, "r", at(2, 9))]]
+    live, root = tmp_path / "live", str(tmp_path / "state")
+    live.mkdir()
+    schema = pa.schema([("customer_id", pa.int64()), ("name", pa.string()), ("email", pa.string()),
+                        ("address", pa.string()), ("extracted_at", pa.timestamp("us"))])
+    dim = spark.createDataFrame([(1, "old", None, None)], "customer_id long, name string, email string, address string")
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist([dict(customer_id=k, name=n, extracted_at=t) for k, n, t in rows],
+                                            schema=schema), live / f"{i}.parquet")
+        stream = spark.readStream.schema("customer_id long, name string, email string, address string, "
+                                         "extracted_at timestamp_ntz").parquet(str(live))
+        ledger = dimension_streams.upsert_stream(spark, stream, dim, root)
+    assert sorted(map(tuple, dimension_streams.upsert_conflicts(ledger).collect())) == [
+        (1, dt.date(2024, 3, 1), 2), (2, dt.date(2024, 3, 1), 2)]
+    got = dimension_streams.read_state(spark, ledger, dim, "customer_id").select("customer_id", "name")
+    assert sorted(map(tuple, got.collect())) == [(1, "b"), (2, "z"), (3, "r")]
+
+
 def test_staging_type2_stream_with_late_rows_equals_replay(spark, tmp_path, sf0001):
     data = pq.read_table(os.path.join(sf0001, "staging_customer.parquet"))
     live = str(tmp_path / "live")
@@ -224,5 +249,14 @@ def test_placement_resumes_with_other_batch_sizes(spark, sf0001, sizes):
     order_jobs.run_placement_batches(spark, sf0001, run_dir=run, batch_rows=sizes[2])
     assert rows_of(order_jobs.batches_outcomes(spark, run)) == \
         rows_of(order_jobs.placement_outcomes(spark, sf0001))
-    lines = spark.read.parquet(f"{run}/final/order_lines")
-    assert rows_of(lines) == rows_of(order_jobs.placement_lines(spark, sf0001))
+    assert rows_of(order_jobs.batches_lines(spark, run)) == rows_of(order_jobs.placement_lines(spark, sf0001))
+
+
+def test_calls_after_the_end_of_a_restartable_placement_count(spark, tmp_path, sf0001):
+    data = pq.read_table(os.path.join(sf0001, "order_actions.parquet"))
+    run, parts = str(tmp_path / "run"), seq_parts(data, 2)
+    for name, mask in (("half", parts[0]), ("whole", None)):
+        split_table(sf0001, str(tmp_path / name), "order_actions", [])
+        pq.write_table(data if mask is None else data.filter(mask), tmp_path / name / "order_actions.parquet")
+        order_jobs.run_placement_batches(spark, str(tmp_path / name), run_dir=run, batch_rows=300)
+    assert rows_of(order_jobs.batches_lines(spark, run)) == rows_of(order_jobs.placement_lines(spark, sf0001))
