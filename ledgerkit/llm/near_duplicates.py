@@ -10,6 +10,10 @@ Equal sets are one from the start. Sets that share a signature meet under its
 smallest set, their lead. There, a search from text to text finds which are
 connected by similar ones. It gives one link for each text reached, never all
 pairs, and no connection is lost.
+
+The sets of a large lead are searched in blocks of bounded size, each together
+with the lead, which connects most near copies. Only the sets that are then
+still apart from the largest component are compared with those of other blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from ledgerkit.llm.flat import mix, range_hashes, text_batches, words_of
 from ledgerkit.llm.store import stored
 
 PAIRED = 6      # up to so many differences, pairs of parts make the signatures
-BLOCK = 2048    # sets of one lead that are compared at once
+BLOCK = 1 << 22     # bytes of texts of a block; two blocks are compared at once
 SHARD_BYTES = 1 << 20
 
 
@@ -187,22 +191,9 @@ def spanning_links(texts: list[bytes], size: int, percent: int) -> list[tuple[in
     return links
 
 
-def _links(shared: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar sets among those with a common lead.
-
-    A lead with many sets is worked on in pairs of blocks, so that no task
-    holds more than two blocks of one lead.
-    """
-    pairs = stored(shared.select("lead", "set").distinct(), "candidate-pairs")
-    sizes = stored(pairs.groupBy("lead").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks")),
-                   "candidate-counts")
-    members = pairs.union(sizes.select("lead", F.col("lead").alias("set"))).join(sizes, "lead") \
-        .withColumn("block", F.pmod("set", "blocks").cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("set", F.xxhash64("lead", F.least("block", "other"), F.greatest("block", "other")).alias("cluster"))
-    full = members.join(texts, "set")
-    mean = texts.agg(F.coalesce(F.avg(F.octet_length("text")), F.lit(0))).first()[0]
-    shards = int(mean * members.count()) // SHARD_BYTES + 1
+def _searched(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar sets of each ``cluster``; ``members`` has ``cluster``, ``set`` and ``bytes``."""
+    shards = (members.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES + 1
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
@@ -213,7 +204,52 @@ def _links(shared: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                 found.append(pd.DataFrame(sets[np.array(links)], columns=["a", "b"]))
         return pd.concat(found)
 
-    return full.groupBy(F.pmod("cluster", F.lit(shards))).applyInPandas(link, "a long, b long")
+    return members.select("cluster", "set").join(texts, "set") \
+        .groupBy(F.pmod("cluster", F.lit(shards))).applyInPandas(link, "a long, b long")
+
+
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / BLOCK).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _links(shared: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets among those with a common lead."""
+    own = shared.select("lead", "set").union(shared.select("lead", F.col("lead").alias("set"))).distinct()
+    pairs = stored(own.join(texts.select("set", F.octet_length("text").alias("bytes")), "set"), "candidate-pairs")
+    leads = pairs.groupBy("lead").agg(_blocks(F.sum("bytes")).alias("blocks"))
+    members = stored(pairs.join(leads, "lead"), "candidate-blocks")
+    block = F.pmod(F.xxhash64("set"), "blocks").cast("int")
+    clusters = members.where("set != lead").withColumn("block", block) \
+        .unionByName(members.where("set = lead").withColumn("block", _every("blocks"))) \
+        .select(F.xxhash64("lead", "block").alias("cluster"), "set", "bytes")
+    links = stored(_searched(clusters, texts, size, percent), "block-links")
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.union(_links_between_blocks(large, links, texts, size, percent))
+
+
+def _links_between_blocks(large: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between sets of a lead that ``links`` leave apart.
+
+    The sets outside a lead's largest component are compared with all of its sets, in pairs of blocks.
+    """
+    labels = components(links).withColumnRenamed("node", "set")
+    sets = stored(large.join(labels, "set", "left").withColumn("component", F.coalesce("component", "set")), "lead-components")
+    parts = sets.groupBy("lead", "component").agg(F.sum("bytes").alias("bytes"))
+    mixed = parts.groupBy("lead").agg(F.max_by("component", F.struct("bytes", "component")).alias("largest"),
+                                      (F.sum("bytes") - F.max("bytes")).alias("apart")) \
+        .where("apart > 0").select("lead", "largest", _blocks(F.col("apart")).alias("deep"))
+    rows = stored(sets.join(mixed, "lead"), "leads-apart")
+    block = lambda count: F.pmod(F.xxhash64("set"), count).cast("int")
+    apart = rows.where("component != largest").withColumn("i", block("deep")).withColumn("j", _every("blocks"))
+    every = rows.withColumn("j", block("blocks")).withColumn("i", _every("deep"))
+    clusters = apart.unionByName(every).select(F.xxhash64("lead", "i", "j").alias("cluster"), "set", "bytes").distinct()
+    return _searched(clusters, texts, size, percent)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ def test_suffix_array_orders_all_suffixes():
         assert order.tolist() == sorted(range(500), key=lambda i: raw[i:])
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300])
+def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = []
     for i, t, *_ in rows:
         w = WORD.findall((t or "").lower())
@@ -255,3 +257,25 @@ def test_empty_tables_give_empty_results(spark):
     assert packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
     ranker = quality_ranking.fit(spark.createDataFrame([], "text string, label int"))
     assert quality_ranking.score(none, ranker).count() == 0
+
+
+def test_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    """A hundred times the bytes of a block: texts are sent a few times each, not once for every block."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        words[rng.randrange(120)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    sent = []
+    search = near_duplicates._searched
+    monkeypatch.setattr(near_duplicates, "_searched", lambda members, *rest: sent.append(members.count()) or search(members, *rest))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2000)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+    in_blocks = sum(sent)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1 << 22)
+    sent.clear()
+    near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert len(sent) == 1 and in_blocks <= 2 * sent[0]
