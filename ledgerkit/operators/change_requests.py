@@ -16,20 +16,22 @@ a busy student's requests over time-range chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, previous_value
+from ledgerkit.session import materialize
 
 ALLOTMENT_COLUMNS = ["student_id", "subject_id", "is_valid"]
 
 
-
-
 def effective_requests(allotments: DataFrame, requests: DataFrame,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """The requests that take effect, with ``is_last`` marking each student's final one."""
+    """The requests that take effect, with ``is_last`` marking each student's final one.
+
+    They are written once, as everything that follows from them reads them several times.
+    """
     reqs = (requests.where(F.col("subject_id").isNotNull())
             .select("student_id", "subject_id", "requested_at").distinct()
             .withColumn("_t", wall_clock_micros("requested_at")))
@@ -46,12 +48,11 @@ def effective_requests(allotments: DataFrame, requests: DataFrame,
                 & (F.col("_min_s") == F.col("subject_id")) & (F.col("_max_s") == F.col("subject_id")))
     effective = F.when(F.col("_has_prev"), F.col("subject_id") != F.col("_prev")) \
         .otherwise(~F.coalesce(all_same, F.lit(False)))
-    eff = j.where(effective).select("student_id", "subject_id", "_t")
+    eff = materialize(j.where(effective).select("student_id", "subject_id", "requested_at"), "effective-requests")
     last = eff.groupBy("student_id").agg(
-        F.max(F.struct("_t", "subject_id")).alias("_last"))
+        F.max(F.struct("requested_at", "subject_id")).alias("_last"))
     return (eff.join(last, "student_id")
-            .withColumn("is_last", (F.col("_t") == F.col("_last._t"))
-                        & (F.col("subject_id") == F.col("_last.subject_id")))
+            .withColumn("is_last", F.struct("requested_at", "subject_id") == F.col("_last"))
             .drop("_last"))
 
 
@@ -59,7 +60,7 @@ def apply_change_requests(allotments: DataFrame, requests: DataFrame,
                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """All allotment rows with their validity after the requests, plus the added rows."""
     eff = effective_requests(allotments, requests, rows_per_chunk)
-    movers = eff.select("student_id").distinct().withColumn("_moved", F.lit(True))
+    movers = eff.where("is_last").select("student_id").withColumn("_moved", F.lit(True))
     kept = (allotments.join(movers, "student_id", "left")
             .select("student_id", "subject_id",
                     F.when(F.col("is_valid") & F.col("_moved").isNotNull(), F.lit(False))
@@ -68,6 +69,37 @@ def apply_change_requests(allotments: DataFrame, requests: DataFrame,
     return kept.unionByName(added)
 
 
+def enrolment_by_day(allotments: DataFrame, requests: DataFrame,
+                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Students who joined and left each subject per day of requests, and those enrolled at its end.
+
+    A student holds the subjects of their valid rows, each once. Only days on
+    which a subject gained or lost students have a row; changes undone within
+    the day do not count.
+    """
+    held = (allotments.where(F.col("is_valid") & F.col("subject_id").isNotNull())
+            .select("student_id", "subject_id").distinct())
+    by_day = Window.partitionBy("student_id").orderBy("enrolment_day")       # one row per day
+    ends = (effective_requests(allotments, requests, rows_per_chunk)
+            .groupBy("student_id", F.to_date("requested_at").alias("enrolment_day"))
+            .agg(F.max(F.struct("requested_at", "subject_id"))["subject_id"].alias("subject_id"))
+            .withColumn("_before", F.lag("subject_id").over(by_day)))
+    keys = ["student_id", "enrolment_day", "subject_id"]
+    after = ends.select(*keys, F.lit(1).alias("_change"))
+    before = (ends.where(F.col("_before").isNotNull())
+              .select("student_id", "enrolment_day", F.col("_before").alias("subject_id")))
+    at_first = ends.where(F.col("_before").isNull()).select("student_id", "enrolment_day").join(held, "student_id")
+    moves = (after.unionByName(before.unionByName(at_first).withColumn("_change", F.lit(-1)))
+             .groupBy(*keys).agg(F.sum("_change").alias("_change")).where(F.col("_change") != 0))
+    days = moves.groupBy("subject_id", "enrolment_day").agg(
+        F.count_if(F.col("_change") > 0).alias("joined"), F.count_if(F.col("_change") < 0).alias("departed"))
+    opening = held.groupBy("subject_id").agg(F.count(F.lit(1)).alias("_opening"))
+    so_far = Window.partitionBy("subject_id").orderBy("enrolment_day")       # one row per day
+    enrolled = F.coalesce("_opening", F.lit(0)) + F.sum(F.col("joined") - F.col("departed")).over(so_far)
+    return (days.join(opening, "subject_id", "left")
+            .select("subject_id", "enrolment_day", "joined", "departed", enrolled.alias("enrolled")))
+
+
 def allotment_conflicts(allotments: DataFrame) -> DataFrame:
     """Students holding two or more valid rows (exact repeats counted separately)."""
     return (allotments.where(F.col("is_valid")).groupBy("student_id")

@@ -12,34 +12,51 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+PIECES = 256
 
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """Cuts an ordering column into ``chunks`` ranges of equal width starting at ``low``."""
-    low: int
-    width: int
-    chunks: int
+    """Cuts an ordering column before each of ``limits``, which ascend; ``high`` is its greatest value."""
+    limits: tuple[int, ...] = ()
+    high: int | None = None
 
     def chunk_of(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        """The number of limits up to ``order``, by binary search."""
+        if not self.limits:
+            return F.lit(0).cast("long")
+        limits = F.split(F.lit(",".join(map(str, self.limits))), ",").cast("array<long>")
+        steps = [1 << i for i in reversed(range(len(self.limits).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
+            F.get(limits, at + step - 1) <= order, at + step).otherwise(at)).cast("long")
+
+    def end_of_first(self) -> int | None:
+        """The greatest value that belongs to the first chunk."""
+        return self.limits[0] - 1 if self.limits else self.high
 
 
 def plan_chunks(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> ChunkPlan:
-    """Pick chunk ranges from the row count and the span of ``order`` (one small aggregate)."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
-                   F.max(order).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None:
-        return ChunkPlan(0, 1, 1)
-    chunks = max(1, -(-n // max(1, rows_per_chunk)))
-    width = max(1, (hi - lo) // chunks + 1)
-    return ChunkPlan(int(lo), int(width), int(chunks))
+    """Pick chunk limits so that chunks hold about ``rows_per_chunk`` rows, however ``order`` is spread.
+
+    One aggregate finds the limits of 256 pieces with equal numbers of rows;
+    chunk limits are interpolated between them. Values far from the others
+    thus stretch one piece and leave the rest even.
+    """
+    grid = [i / PIECES for i in range(PIECES + 1)]
+    stats = df.agg(F.count(order).alias("n"), F.min(order).alias("low"), F.max(order).alias("high"),
+                   F.percentile_approx(order, grid).alias("pieces")).first()
+    if not stats["n"]:
+        return ChunkPlan()
+    chunks = -(-stats["n"] // max(1, rows_per_chunk))
+    cuts = np.interp(np.arange(1, chunks) / chunks, grid, stats["pieces"])
+    limits = {int(c) + 1 for c in cuts if stats["low"] <= int(c) < stats["high"]}
+    return ChunkPlan(tuple(sorted(limits)), stats["high"])
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: str, value: str,

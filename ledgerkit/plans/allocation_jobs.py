@@ -61,6 +61,11 @@ def changed_allotments(spark: SparkSession, base_dir: str) -> DataFrame:
                                    "subject_allotments")
 
 
+def enrolment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_requests.enrolment_by_day(read_table(spark, base_dir, "subject_allotments"),
+                                            read_table(spark, base_dir, "subject_requests"))
+
+
 def allotment_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_requests.allotment_conflicts(read_table(spark, base_dir, "subject_allotments"))
 

@@ -178,8 +178,7 @@ def run_placement_batches(spark: SparkSession, base_dir: str, run_dir: str | Non
     while not calls.isEmpty():
         if stop_after is not None and newly >= stop_after:
             return run
-        plan = plan_chunks(calls, "seq", batch_rows)
-        last_seq = plan.low + plan.width - 1
+        last_seq = plan_chunks(calls, "seq", batch_rows).end_of_first()
         meta = place_batch(spark, calls.where(F.col("seq") <= F.lit(last_seq)), products, base,
                            placed_total, f"{run}/batches", f"{number:08d}",
                            {"batch": number, "last_seq": last_seq})

@@ -210,6 +210,21 @@ def test_previous_value_matches_lag(spark):
             prev, first = s, False
 
 
+def test_chunks_stay_even_beside_outlying_values(spark):
+    df = spark.range(10_000).selectExpr("CASE WHEN id < 9995 THEN id ELSE id * 1000000000 END AS t")
+    plan = plan_chunks(df, "t", 1_000)
+    sizes = df.groupBy(plan.chunk_of(F.col("t"))).count().toPandas()["count"]
+    assert len(sizes) == 10 and sizes.max() < 1_100
+
+
+def test_chunk_limits_hold_for_few_distinct_values(spark):
+    df = spark.createDataFrame([(5,)] * 50 + [(7,)] * 3 + [(None,)], "t long")
+    plan = plan_chunks(df, "t", 10)
+    assert plan.end_of_first() >= 5
+    assert plan_chunks(df.where("t = 5"), "t", 10).end_of_first() == 5
+    assert plan_chunks(df.limit(0), "t", 10).limits == ()
+
+
 # --- updates, deletes, lookups, cancellations -----------------------------------------------
 
 def _line(line_id, order_id, pid, qty, price=None, disc=None):
@@ -441,6 +456,30 @@ def test_change_requests_match_sequential_model(spark, rows_per_chunk):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_enrolment_follows_the_requests_day_by_day(spark):
+    rng = random.Random(12)
+    students = ["R1", "R1 ", "r1", "R2", "R3", "R4"]
+    allot = [(s, rng.choice(["P", "Q", None]), rng.choice([True, True, None]))
+             for s in students for _ in range(rng.randint(0, 3))]
+    reqs = [(rng.choice(students), rng.choice(["P", "Q", "S", None]),
+             TS(2026, 8, rng.randint(1, 9), rng.randint(0, 2))) for _ in range(60)]
+    got = change_requests.enrolment_by_day(
+        frame(spark, "subject_allotments", allot), frame(spark, "subject_requests", reqs), rows_per_chunk=7)
+
+    def holders(until):
+        rows = models.change_requests(allot, [r for r in reqs if r[2] < until])
+        return {(subject, student) for student, subject, valid in rows if valid and subject}
+
+    want = set()
+    for day in range(1, 10):
+        before, after = holders(TS(2026, 8, day)), holders(TS(2026, 8, day + 1))
+        for subject in {s for s, _ in before ^ after}:
+            joined, departed, enrolled = (sum(s == subject for s, _ in rows)
+                                          for rows in (after - before, before - after, after))
+            want.add((subject, TS(2026, 8, day).date(), joined, departed, enrolled))
+    assert set(map(tuple, got.collect())) == want and got.count() == len(want)
+
+
 # --- reports --------------------------------------------------------------------------------
 
 def test_above_average_departments_worked_case(spark):

@@ -74,6 +74,7 @@ JOBS = {
     "subject_demand": allocation_jobs.subject_demand,
     "apply_change_requests": allocation_jobs.changed_allotments,
     "change_requests_stream": stream_jobs.change_requests_from_stream,
+    "subject_enrolment_by_day": allocation_jobs.enrolment_by_day,
     "subject_allotment_conflicts": allocation_jobs.allotment_conflicts,
     "restock_plan": order_jobs.placement_restock_plan,
     "allocation_cutoffs": allocation_jobs.cutoffs,
