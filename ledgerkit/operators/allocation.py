@@ -57,8 +57,16 @@ def candidates(students: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def _best_proposals(cands: DataFrame) -> DataFrame:
-    best = cands.groupBy("student_id").agg(F.min("rank").alias("rank"))
-    return cands.join(best, ["student_id", "rank"])
+    """Each student's candidate of lowest rank."""
+    rest = [c for c in cands.columns if c not in ("student_id", "rank")]
+    return (cands.groupBy("student_id").agg(F.min(F.struct("rank", *rest)).alias("_best"))
+            .select("student_id", "_best.*"))
+
+
+def _still_open(cands: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The candidates that no cutoff rejects."""
+    return (cands.join(cutoffs.select("subject_id", "_cutoff.*"), "subject_id", "left")
+            .where(F.col("_c_id").isNull() | ~_after_cutoff()).select(cands.columns))
 
 
 def _boundary(counts: DataFrame, group: list[str], order: list[str], need: str) -> DataFrame:
@@ -116,23 +124,22 @@ def _after_cutoff() -> Column:
 def allocate(spark: SparkSession, students: DataFrame, subjects: DataFrame) -> DataFrame:
     """(student_id, subject_id) of every allotted student.
 
-    Each round writes the remaining candidates to the work folder, so the plan does not grow
-    with the number of rounds and a lost executor recomputes one round only.
+    The candidates are written once. A round writes only the cutoffs, at most one row per
+    subject, so the plan does not grow with the number of rounds and a lost executor
+    recomputes one round only.
     """
     cands = materialize(candidates(students, subjects), "allocation-candidates")
+    proposals, known = _best_proposals(cands), None
     while True:                                          # every round rejects a candidate or ends
-        proposals = _best_proposals(cands)
-        # At most one row per subject with seats, kept in memory for the check and the
-        # join; its lineage starts at the written candidates, so it can be rebuilt.
-        cut = _cutoffs(proposals).cache()
-        if cut.isEmpty():
-            cut.unpersist()
+        found = _cutoffs(proposals).select(
+            "subject_id", F.struct("_c_null", "_c_gpa", "_c_id").alias("_cutoff"), F.lit(True).alias("_new"))
+        both = found if known is None else found.unionByName(known.withColumn("_new", F.lit(False)))
+        # Cutoffs only rise, so a subject's latest one is the smallest priority.
+        known = materialize(both.groupBy("subject_id").agg(
+            F.min("_cutoff").alias("_cutoff"), F.max("_new").alias("_new")), "allocation-cutoffs")
+        if known.where("_new").isEmpty():
             return proposals.select("student_id", "subject_id")
-        kept = (cands.join(cut, "subject_id", "left")
-                .where(F.col("_c_id").isNull() | ~_after_cutoff())
-                .drop("_c_null", "_c_gpa", "_c_id"))
-        cands = materialize(kept, "allocation-candidates")
-        cut.unpersist()
+        proposals = _best_proposals(_still_open(cands, known))
 
 
 def unallotted(students: DataFrame, allotments: DataFrame) -> DataFrame:
