@@ -6,6 +6,10 @@ the longer word then has it as a gram, shifted by one place at most; the two
 lengths tell the shift, so a word gives only the grams that a chunk can meet.
 Half a word is a weak key: thousands of words begin alike. So the half that
 holds the edit is cut in the same way, and the key is one half with one quarter.
+
+Word lists take little room as files and ten times as much or more in memory,
+above all with their keys. So joins of them are merge joins: a broadcast,
+chosen by the size of the files, would fill the memory of the driver.
 """
 
 from __future__ import annotations
@@ -57,7 +61,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
                          F.explode(F.concat(_keys(length), _keys(length - 1))).alias("key"))
     longer = F.char_length("near") > F.char_length("word")
-    pairs = chunks.join(grams, "key").where((longer | (F.col("word") < F.col("near")))
+    pairs = chunks.join(grams.hint("merge"), "key").where((longer | (F.col("word") < F.col("near")))
                                             & (F.levenshtein("word", "near", 1) == 1)).drop("key").distinct()
     ways = [F.struct(*[F.col(c).alias(name) for c, name in zip(order, ["word", "n", "near", "near_n"])])
             for order in (["word", "n", "near", "near_n"], ["near", "near_n", "word", "n"])]
@@ -69,7 +73,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots, moved = forms.select("word", F.col("form").alias("root")), True
     while moved:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(roots.join(onward, "root", "left").select(
+        step = stored(roots.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         moved = not step.where("moved").isEmpty()
         roots = step.select("word", "root")
@@ -90,10 +94,10 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form")))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= ratio * F.col("n")
-    found = stored(words.join(near, "word", "left").select(
+    found = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("best.form")).alias("form"),
         F.when(usual, -F.col("best.less")).alias("form_n")), "word-forms")
-    return found.join(_roots(found.where("form IS NOT NULL")), "word", "left").select(
+    return found.join(_roots(found.where("form IS NOT NULL")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

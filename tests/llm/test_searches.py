@@ -90,6 +90,15 @@ def components_of_all_pairs(rows, size, percent):
     return {(i, len(s), min(j for (j, _), r in zip(sets, root) if r == root[k])) for k, (i, s) in enumerate(sets)}
 
 
+def test_joins_of_words_are_not_broadcast(spark):
+    """A list of words is small as a file, but its keys fill the driver's memory."""
+    words = spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long").coalesce(1)
+    plan = spelling_variants.group_variants(words)._jdf.queryExecution().executedPlan().toString()
+    near = spelling_variants.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "SortMergeJoin" in near
+    assert "Broadcast" not in plan + near
+
+
 @pytest.mark.parametrize("block", [1 << 21, 3000])
 def test_minhash_groups_equal_comparing_all_pairs(spark, monkeypatch, block):
     """A large group of near copies around the threshold, copies, odd rows and columns of clashing names."""
