@@ -2,13 +2,17 @@
 
 Bradley-Terry model: the chance that one text is preferred to another is the
 logistic function of the difference of their scores, and a score is linear in
-the text's features. Preferences are pairs of a good and a bad labelled text.
+the text's features. Every good labelled text is preferred to every bad one.
 The threshold is a quantile of the labelled texts' scores.
+
+The pairs are never written out. How a pair pulls at the weights depends on two
+scores only, so the texts are summed up by score, in bins that are narrow
+against the logistic curve, and the bins are compared in place of the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.flat import text_batches, words_of
+from ledgerkit.llm.store import stored
 
 THRESHOLD = 0.7
 # Kinds of characters whose neighbourhoods describe a text's style.
@@ -27,6 +32,8 @@ KIND = np.full(256, len(GROUPS), dtype=np.int64)         # all other bytes: lett
 for _i, _group in enumerate(GROUPS):
     KIND[list(_group.encode())] = _i
 KINDS = len(GROUPS) + 1
+WIDTH = KINDS ** 2 + 3                                   # number of features
+FINE, FAR = 16, 64                                       # bins per unit of score; scores beyond FAR share a bin
 
 
 def features(texts: list[bytes]) -> np.ndarray:
@@ -59,54 +66,98 @@ class Ranker:
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: float = 3.0,
-              steps: int = 25, seed: int = 7) -> Ranker:
-    """Newton steps on the logistic loss of feature differences, good minus bad.
+def _bins(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A number for the score and the label; it is odd for good texts."""
+    return 2 * np.floor(np.clip(x @ weights, -FAR, FAR) * FINE).astype(np.int64) + good
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        if batch.num_rows:
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, WIDTH)
+            yield x.astype(float), batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+            size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys, and for each the sum of the vectors of ``size`` that ``part`` gives it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, good in _arrays(batches):
+            keys, sums = part(x, good)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(list(sums), pa.list_(pa.float64()))],
+                                             ["key", "v"])
 
-    The cut is the quantile of the scores at the share of bad texts. With one
+    found = rows.mapInArrow(run, "key long, v array<double>").groupBy("key").agg(
+        *[F.sum(F.get("v", F.lit(i))).alias(f"v{i}") for i in range(size)]).toArrow()
+    table = np.column_stack([c.to_numpy() for c in found.columns]) if found.num_rows else np.zeros((0, size + 1))
+    table = table[np.argsort(table[:, 0])]
+    return table[:, 0].astype(np.int64), table[:, 1:]
+
+
+def fit_pairs(rows: DataFrame, penalty: float = 6e-5, steps: int = 25) -> Ranker:
+    """Newton steps on the mean logistic loss of all pairs of a good and a bad text.
+
+    ``rows`` has features ``x`` and labels ``good``; each step reads it twice. The
+    cut is the quantile of the scores at the share of bad texts. With one
     label only there is nothing to prefer: all scores are then equal, and the
     cut keeps or rejects all.
     """
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(worst):
-        return Ranker(np.zeros(x.shape[1]), -1.0 if len(best) or not len(x) else 1.0)
-    rng = np.random.default_rng(seed)
-    diff = x[rng.choice(best, pairs)] - x[rng.choice(worst, pairs)]
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(WIDTH)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(diff @ weights, -500, 500)))    # of the wrong preference
-        hess = (diff * (p * (1 - p))[:, None]).T @ diff + penalty * np.eye(len(weights))
-        step = np.linalg.solve(hess, diff.T @ p - penalty * weights)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        def by_score(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            key = _bins(x, good, weights)
+            order = np.argsort(key, kind="stable")
+            keys, first = np.unique(key[order], return_index=True)
+            return keys, np.add.reduceat(np.column_stack([np.ones(len(x)), x])[order], first)
+
+        keys, sums = _summed(rows, by_score, WIDTH + 1)
+        odd = keys % 2 == 1
+        if odd.all() or not odd.any():
+            return Ranker(weights, -1.0 if odd.any() or not len(keys) else 1.0)
+        (n, best), (m, worst) = [(s[:, 0], s[:, 1:]) for s in (sums[odd], sums[~odd])]
+        ahead = (best @ weights / n)[:, None] - worst @ weights / m
+        wrong = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))         # chance of the wrong preference
+        spread, pairs = wrong * (1 - wrong), n.sum() * m.sum()
+        pull = np.zeros(len(keys))
+        pull[odd], pull[~odd] = spread @ m / pairs, n @ spread / pairs
+
+        def moments(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            weight = pull[np.searchsorted(keys, _bins(x, good, weights)).clip(max=len(keys) - 1)]
+            return np.arange(WIDTH), (x * weight[:, None]).T @ x
+
+        mixed = best.T @ spread @ worst / pairs
+        hess = _summed(rows, moments, WIDTH)[1] - mixed - mixed.T + penalty * np.eye(WIDTH)
+        slope = (wrong @ m @ best - n @ wrong @ worst) / pairs - penalty * weights
+        step = np.linalg.solve(hess, slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-2:
             break
-    return Ranker(weights, float(np.quantile(x @ weights, 1 - good.mean())))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, _ in _arrays(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x @ weights)], ["z"])
+
+    bad, count = float(m.sum()), float(m.sum() + n.sum())
+    below, above = rows.mapInArrow(scores, "z double").agg(
+        F.percentile_approx("z", [(bad - 0.5) / count, (bad + 0.5) / count], 100_000)).first()[0]
+    cut = below + (above - below) * (1 - bad / count)               # the last bad text's place and the next one
+    return Ranker(weights, float(cut))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-        sample: int = 10_000) -> Ranker:
-    """Fit on at most about ``sample`` labelled texts, drawn by the hash of the row but for its label.
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> Ranker:
+    """Fit on all labelled texts, copies one by one.
 
-    Copies of a text under other ids are so drawn one by one. Rows without a label are left out. An empty table gives a ranker that keeps all.
+    Rows without a label are left out. An empty table gives a ranker that keeps all.
     """
-    # Without the label, Spark can draw documents before they are joined with their labels.
-    own = [c for c in labelled.columns if c != label_col]
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-        F.pmod(F.xxhash64(*own, F.lit("sample")), F.lit(1 << 20)).alias("draw"))
-    share = sample / max(rows.count(), 1)
-    drawn = F.col("draw") < share * (1 << 20)
+        F.col(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
             x = pa.array(list(features(texts).astype(np.float32)), pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([x, batch.column("label")], ["x", "label"])
+            yield pa.RecordBatch.from_arrays([x, batch.column("good")], ["x", "good"])
 
-    got = rows.where(drawn).mapInArrow(run, "x array<float>, label int").toArrow()
-    if not got.num_rows:
-        return fit_pairs(np.zeros((0, KINDS ** 2 + 3)), np.zeros(0, dtype=bool))
-    x = got["x"].combine_chunks().flatten().to_numpy().reshape(got.num_rows, -1).astype(float)
-    return fit_pairs(x, got["label"].to_numpy() == 1)
+    return fit_pairs(stored(rows.mapInArrow(run, "x array<float>, good boolean"), "labelled-features"))
 
 
 def score(docs: DataFrame, ranker: Ranker, text_col: str = "text") -> DataFrame:

@@ -243,10 +243,24 @@ def test_ranking_separates_held_out_texts(spark):
 
 def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
     sizes = []
-    monkeypatch.setattr(quality_ranking, "fit_pairs", lambda x, good: sizes.append(len(x)))
+    monkeypatch.setattr(quality_ranking, "fit_pairs", lambda rows: sizes.append(rows.count()))
     rows = [(i, "the same text", i % 2) for i in range(4000)]
-    quality_ranking.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"), sample=400)
-    assert 300 < sizes[0] < 500
+    quality_ranking.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert sizes == [4000]
+
+
+def test_ranking_minimises_the_loss_of_all_pairs(spark):
+    """At the weights found, the slope of the loss over every good and bad text is near nothing."""
+    rng = np.random.default_rng(5)
+    good = rng.random(400) < 0.6
+    x = np.zeros((400, quality_ranking.WIDTH), dtype=np.float32)
+    x[:, :4] = rng.normal(size=(400, 4)) + good[:, None] * [1, 0.5, 0, -0.5]
+    ranker = quality_ranking.fit_pairs(spark.createDataFrame(
+        [(v.tolist(), bool(g)) for v, g in zip(x, good)], "x array<float>, good boolean"))
+    diff = (x[good][:, None] - x[~good]).reshape(-1, quality_ranking.WIDTH).astype(float)
+    slope = (diff / (1 + np.exp(diff @ ranker.weights))[:, None]).mean(axis=0) - 6e-5 * ranker.weights
+    assert np.abs(slope).max() < 1e-3 and np.abs(ranker.weights).max() > 0.5
+    assert abs(ranker.cut - np.quantile(x @ ranker.weights, 1 - good.mean())) < 1e-6
 
 
 def test_empty_tables_give_empty_results(spark):
