@@ -1,18 +1,5 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate tables in the cluster's shared checkpoint folder, under the name that the text operators use."""
 
-A table that several steps read is written once, so that it is computed once,
-its lineage is cut, and a lost executor costs only a re-read.
-"""
+from ledgerkit.session import materialize as stored
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-from ledgerkit.session import new_run_dir
-
-
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to a fresh folder under the shared checkpoint folder and read it back."""
-    path = new_run_dir(frame.sparkSession, label)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["stored"]

@@ -11,8 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,18 +60,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(frame, label: str):
-    """Compute ``frame`` once, write it to the checkpoint folder and return it with its lineage cut.
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder under the shared checkpoint folder and read it back.
 
-    The frame is persisted before the checkpoint, so the checkpoint files are
-    written from the computed blocks: the plan runs once (a bare
-    ``checkpoint()`` runs it a second time to write its files). ``label``
-    names the step for readers of the code and logs.
+    A table that several steps read is so computed once, its lineage is cut, and
+    a lost executor costs only a re-read.
     """
-    checkpoint_root(frame.sparkSession)
-    frame.sparkSession.sparkContext.setJobDescription(f"materialize {label}")
-    cached = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    frame.sparkSession.sparkContext.setJobDescription(None)
-    return out
+    path = new_run_dir(frame.sparkSession, label)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
