@@ -28,10 +28,7 @@ ALLOTMENT_COLUMNS = ["student_id", "subject_id", "is_valid"]
 
 def effective_requests(allotments: DataFrame, requests: DataFrame,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """The requests that take effect, with ``is_last`` marking each student's final one.
-
-    They are written once, as everything that follows from them reads them several times.
-    """
+    """The requests that take effect. They are written once, so that later steps start from few rows."""
     reqs = (requests.where(F.col("subject_id").isNotNull())
             .select("student_id", "subject_id", "requested_at").distinct()
             .withColumn("_t", wall_clock_micros("requested_at")))
@@ -48,7 +45,11 @@ def effective_requests(allotments: DataFrame, requests: DataFrame,
                 & (F.col("_min_s") == F.col("subject_id")) & (F.col("_max_s") == F.col("subject_id")))
     effective = F.when(F.col("_has_prev"), F.col("subject_id") != F.col("_prev")) \
         .otherwise(~F.coalesce(all_same, F.lit(False)))
-    eff = materialize(j.where(effective).select("student_id", "subject_id", "requested_at"), "effective-requests")
+    return materialize(j.where(effective).select("student_id", "subject_id", "requested_at"), "effective-requests")
+
+
+def _with_last(eff: DataFrame) -> DataFrame:
+    """Effective requests with ``is_last`` marking each student's final one."""
     last = eff.groupBy("student_id").agg(
         F.max(F.struct("requested_at", "subject_id")).alias("_last"))
     return (eff.join(last, "student_id")
@@ -59,7 +60,7 @@ def effective_requests(allotments: DataFrame, requests: DataFrame,
 def apply_change_requests(allotments: DataFrame, requests: DataFrame,
                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """All allotment rows with their validity after the requests, plus the added rows."""
-    eff = effective_requests(allotments, requests, rows_per_chunk)
+    eff = _with_last(effective_requests(allotments, requests, rows_per_chunk))
     movers = eff.where("is_last").select("student_id").withColumn("_moved", F.lit(True))
     kept = (allotments.join(movers, "student_id", "left")
             .select("student_id", "subject_id",
@@ -84,13 +85,13 @@ def enrolment_by_day(allotments: DataFrame, requests: DataFrame,
             .groupBy("student_id", F.to_date("requested_at").alias("enrolment_day"))
             .agg(F.max(F.struct("requested_at", "subject_id"))["subject_id"].alias("subject_id"))
             .withColumn("_before", F.lag("subject_id").over(by_day)))
-    keys = ["student_id", "enrolment_day", "subject_id"]
-    after = ends.select(*keys, F.lit(1).alias("_change"))
-    before = (ends.where(F.col("_before").isNotNull())
-              .select("student_id", "enrolment_day", F.col("_before").alias("subject_id")))
-    at_first = ends.where(F.col("_before").isNull()).select("student_id", "enrolment_day").join(held, "student_id")
-    moves = (after.unionByName(before.unionByName(at_first).withColumn("_change", F.lit(-1)))
-             .groupBy(*keys).agg(F.sum("_change").alias("_change")).where(F.col("_change") != 0))
+    at_first = held.groupBy("student_id").agg(F.collect_list("subject_id").alias("_held"))
+    none = F.array().cast("array<string>")
+    before = F.when(F.col("_before").isNotNull(), F.array("_before")).otherwise(F.coalesce("_held", none))
+    own = F.array("subject_id")
+    change = lambda subjects, by: F.transform(subjects, lambda s: F.struct(s.alias("subject_id"), F.lit(by).alias("_change")))
+    moves = ends.join(at_first, "student_id", "left").select("enrolment_day", F.inline(F.concat(
+        change(F.array_except(own, before), 1), change(F.array_except(before, own), -1))))
     days = moves.groupBy("subject_id", "enrolment_day").agg(
         F.count_if(F.col("_change") > 0).alias("joined"), F.count_if(F.col("_change") < 0).alias("departed"))
     opening = held.groupBy("subject_id").agg(F.count(F.lit(1)).alias("_opening"))

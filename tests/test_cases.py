@@ -456,6 +456,15 @@ def test_change_requests_match_sequential_model(spark, rows_per_chunk):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_enrolment_reads_the_effective_requests_once(spark):
+    """Several reads in one stage would hold that many sorted copies of the requests in a task."""
+    held = spark.createDataFrame([("a", "X", True)], "student_id string, subject_id string, is_valid boolean")
+    asked = spark.createDataFrame([("a", "Y", dt.datetime(2026, 8, 1))],
+                                  "student_id string, subject_id string, requested_at timestamp_ntz")
+    plan = change_requests.enrolment_by_day(held, asked)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Union" not in plan
+
+
 def test_enrolment_follows_the_requests_day_by_day(spark):
     rng = random.Random(12)
     students = ["R1", "R1 ", "r1", "R2", "R3", "R4"]
