@@ -1,5 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder, under the name that the text operators use."""
 
-from ledgerkit.session import materialize as stored
+from ledgerkit.session import stored
 
 __all__ = ["stored"]

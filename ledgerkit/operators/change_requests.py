@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import wall_clock_micros
 from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, plan_chunks, previous_value
-from ledgerkit.session import materialize
+from ledgerkit.session import stored
 
 ALLOTMENT_COLUMNS = ["student_id", "subject_id", "is_valid"]
 
@@ -45,7 +45,7 @@ def effective_requests(allotments: DataFrame, requests: DataFrame,
                 & (F.col("_min_s") == F.col("subject_id")) & (F.col("_max_s") == F.col("subject_id")))
     effective = F.when(F.col("_has_prev"), F.col("subject_id") != F.col("_prev")) \
         .otherwise(~F.coalesce(all_same, F.lit(False)))
-    return materialize(j.where(effective).select("student_id", "subject_id", "requested_at"), "effective-requests")
+    return stored(j.where(effective).select("student_id", "subject_id", "requested_at"), "effective-requests")
 
 
 def _with_last(eff: DataFrame) -> DataFrame:

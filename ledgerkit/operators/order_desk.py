@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import admission
 from ledgerkit.operators.orders import LINE_COLUMNS, PAIR, calls_of, max_line_id
 from ledgerkit.operators.scan import prefix_scan
-from ledgerkit.session import materialize
+from ledgerkit.session import stored
 
 VALUES = ["quantity", "unit_price", "discount"]
 
@@ -114,31 +114,31 @@ def settle(actions: DataFrame, headers: DataFrame, lines: DataFrame, products: D
            rows_per_chunk: int | None = None) -> Desk:
     """Run the log. Actions match exactly, null keys match nothing, and removals restock nothing."""
     calls = calls_of(actions, "place").select("seq", *PAIR, *VALUES)
-    cancels = materialize(cancelling_calls(actions, headers), "order-cancels")
-    updated = materialize(_pairs_of(calls_of(actions, "update")), "updated-pairs")
-    held = materialize(lines.join(updated, PAIR, "left_semi"), "updated-lines")
-    decisions = materialize(admission.admit(calls, products, rows_per_chunk), "desk-decisions")
+    cancels = stored(cancelling_calls(actions, headers), "order-cancels")
+    updated = stored(_pairs_of(calls_of(actions, "update")), "updated-pairs")
+    held = stored(lines.join(updated, PAIR, "left_semi"), "updated-lines")
+    decisions = stored(admission.admit(calls, products, rows_per_chunk), "desk-decisions")
     moves = actions.sparkSession.createDataFrame([], "seq long, product_id long, quantity int")
     while True:
-        found = materialize(_stock_moves(actions, held, decisions, cancels, updated), "stock-moves")
+        found = stored(_stock_moves(actions, held, decisions, cancels, updated), "stock-moves")
         other = moves.exceptAll(found).union(found.exceptAll(moves)).select("product_id").distinct()
-        changed = materialize(other, "products-to-decide")
+        changed = stored(other, "products-to-decide")
         moves = found
         if changed.isEmpty():
             break
         again = calls.withColumn("forced", F.lit(False)).unionByName(
             moves.withColumn("forced", F.lit(True)), allowMissingColumns=True).join(changed, "product_id", "left_semi")
         redone = admission.admit(again, products, rows_per_chunk, forced="forced").where("NOT forced").drop("forced")
-        decisions = materialize(decisions.join(changed, "product_id", "left_anti").unionByName(redone), "desk-decisions")
+        decisions = stored(decisions.join(changed, "product_id", "left_anti").unionByName(redone), "desk-decisions")
     prices = products.select("product_id", F.col("unit_price").alias("_list_price"))
     placed = decisions.where("accepted").join(prices, "product_id", "left").withColumn(
         "unit_price", F.coalesce("unit_price", "_list_price")).select("seq", *PAIR, *VALUES)
     numbered = admission.number_new_rows(placed, "seq", max_line_id(lines), rows_per_chunk=rows_per_chunk)
-    created = materialize(lines.select(F.lit(None).cast("long").alias("seq"), *LINE_COLUMNS)
+    created = stored(lines.select(F.lit(None).cast("long").alias("seq"), *LINE_COLUMNS)
                           .unionByName(numbered.select("seq", *LINE_COLUMNS)), "all-lines")
     called = _pairs_of(actions.where(F.col("action").isin("update", "delete_line")))
     touched = called.union(created.join(cancels.select("order_id"), "order_id", "left_semi").select(*PAIR)).distinct()
-    states = materialize(line_states(actions, created, cancels, touched), "line-states")
+    states = stored(line_states(actions, created, cancels, touched), "line-states")
     return Desk(decisions, moves, cancels, states, created)
 
 

@@ -56,7 +56,7 @@ def test_strict_reader_allows_extra_columns(spark, tmp_path, sf0001):
 
 def test_intermediate_tables_are_compact_files(spark):
     """Serialized rows take many times the room, and long to write and to read again."""
-    from ledgerkit.session import materialize
-    out = materialize(spark.range(10).withColumnRenamed("id", "n"), "numbers")
+    from ledgerkit.session import stored
+    out = stored(spark.range(10).withColumnRenamed("id", "n"), "numbers")
     assert out.inputFiles() and all(f.endswith(".parquet") for f in out.inputFiles())
     assert sorted(r.n for r in out.collect()) == list(range(10))
