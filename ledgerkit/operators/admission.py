@@ -4,7 +4,12 @@ A call is admitted when the product's current stock covers its quantity;
 then the stock falls by the quantity (negative quantities raise it). A
 rejected call uses no stock, so a later, smaller call may pass: stock 10 with
 calls 6, 6, 4 admits the first and the third. A running sum alone gets this
-wrong, so the decision runs in two phases, both parallel within a product.
+wrong.
+
+Most products have few calls. Theirs are decided one after another in a single
+pass, with the products spread over the tasks. A product with more calls than
+a chunk holds (``busy_products``) is decided in two phases, both parallel
+within the product.
 
 1. Head. While every call is admitted, the stock before call j is
    ``S - cum(j-1)``, and call j passes iff ``S >= cum(j)``. So all calls up to
@@ -19,8 +24,7 @@ wrong, so the decision runs in two phases, both parallel within a product.
    neighbouring chunks are joined first. The passes are thus bounded by the
    logarithm of the number of chunks, whatever the stock.
 
-All folds stream rows sorted by (product, chunk, seq) through
-``mapInPandas`` with constant state, one Arrow batch at a time.
+All folds stream sorted rows with constant state, one Arrow batch at a time.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +138,44 @@ def _decide_tail(tail: DataFrame, chunk_of) -> DataFrame:
     return _in_order(with_start).mapInPandas(_decisions, out_schema).drop("_chunk", "_group", "_start")
 
 
+def busy_products(calls: DataFrame, most: int) -> list[int]:
+    """Products with more than ``most`` calls, so at most one for each ``most`` rows."""
+    busy = calls.where("product_id IS NOT NULL").groupBy("product_id").count().where(F.col("count") > most)
+    return [r["product_id"] for r in busy.collect()]
+
+
+def is_busy(busy: list[int]) -> Column:
+    return F.coalesce(F.col("product_id").isin(busy), F.lit(False))
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide the calls of one product after another; ``_first`` marks where a product begins."""
+    stock = None
+    for batch in batches:
+        accepted, after = [], []
+        columns = ["_first", "_stock0", "quantity", "_forced"]
+        for first, start, quantity, forced in zip(*[batch.column(c).to_pylist() for c in columns]):
+            if first:
+                stock = start
+            passes = stock is not None and quantity is not None and (forced or stock >= quantity)
+            if passes:
+                stock -= quantity
+            accepted.append(passes)
+            after.append(stock)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(accepted, pa.bool_()), pa.array(after, pa.int64())],
+                                         [*batch.schema.names, "accepted", "stock_after"])
+
+
+def in_product_order(rows: DataFrame, products: DataFrame, *order: str | Column) -> DataFrame:
+    """``rows`` with the stock before the run, ``_stock0``, each product's together and in ``order``.
+
+    ``_first`` marks a product's first row.
+    """
+    stock = products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock0"))
+    turn = F.row_number().over(Window.partitionBy("product_id").orderBy(*order))
+    return rows.join(stock, "product_id", "left").withColumn("_first", turn == 1)
+
+
 def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = None,
           forced: str | None = None) -> DataFrame:
     """Decide every call against the stock left by the calls before it.
@@ -144,6 +187,21 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
     with a null quantity are never accepted and leave the stock as it is.
     Calls whose column ``forced`` is true take their quantity whatever the stock.
     """
+    chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    busy = busy_products(calls, chunk)
+    few = calls.where(~is_busy(busy)) if busy else calls
+    rows = in_product_order(few.withColumn("_forced", F.col(forced) if forced else F.lit(False)), products, "seq")
+    schema = T.StructType(rows.schema.fields + [
+        T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.LongType())])
+    decided = rows.mapInArrow(_one_by_one, schema).withColumn("_known", F.col("_stock0").isNotNull()) \
+        .withColumn("stock_after", F.col("stock_after").cast("int")).select(*calls.columns, *DECISION_COLUMNS)
+    if not busy:
+        return decided
+    return decided.unionByName(_admit_in_chunks(calls.where(is_busy(busy)), products, chunk, forced))
+
+
+def _admit_in_chunks(calls: DataFrame, products: DataFrame, rows_per_chunk: int, forced: str | None) -> DataFrame:
+    """``admit`` for products with very many calls, in two phases (see the module text)."""
     stock = products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock0"))
     j = calls.join(stock, "product_id", "left")
     known = F.col("_stock0").isNotNull()
@@ -166,7 +224,7 @@ def admit(calls: DataFrame, products: DataFrame, rows_per_chunk: int | None = No
              .withColumn("_q", F.when(F.col("_cand"), F.col("quantity")).otherwise(F.lit(0))
                          .cast("long"))
              .drop("_raises"))
-    plan = plan_chunks(calls, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    plan = plan_chunks(calls, "seq", rows_per_chunk)
     # Head and tail both read the scan: write it once instead of running it twice.
     scanned = materialize(prefix_scan(valid, ["product_id"], "seq", "_q", max_flag="_checked",
                                       plan=plan), "admission-scan")

@@ -159,6 +159,16 @@ def test_a_hot_product_with_much_stock_is_decided_by_several_tasks(spark):
     assert groups > 2
 
 
+def test_products_with_few_calls_are_decided_in_one_pass(spark, monkeypatch):
+    def scan(*args, **kwargs):
+        raise AssertionError("scanned in chunks")
+    monkeypatch.setattr(admission, "prefix_scan", scan)
+    rows = spark.createDataFrame([(1, 1, 6), (2, 1, 6), (3, 1, 4), (4, 2, 1), (5, None, 1)], "seq long, product_id long, quantity int")
+    decided = admission.admit(rows, spark.createDataFrame([(1, 10)], "product_id long, units_in_stock int"))
+    assert {r.seq: (r.accepted, r.stock_after) for r in decided.collect()} == {
+        1: (True, 4), 2: (False, 4), 3: (True, 0), 4: (False, None), 5: (False, None)}
+
+
 def test_placement_is_partition_independent(spark):
     rng = random.Random(7)
     calls = [action(s, "place", s, rng.choice([1, 2, 3]), rng.randint(1, 9)) for s in range(1, 300)]
