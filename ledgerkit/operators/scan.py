@@ -70,16 +70,17 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, value: str,
     global scan.
     """
     plan = plan or plan_chunks(df, order, rows_per_chunk)
-    rows = df.withColumn("_chunk", plan.chunk_of(F.col(order)))
+    cut = df.withColumn("_chunk", plan.chunk_of(F.col(order)))
     upto = (Window.partitionBy(*keys, "_chunk").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_lcum", F.sum(value).over(upto))
+    rows = cut.withColumn("_lcum", F.sum(value).over(upto))
     chunk_aggs = [F.sum(value).alias("_ctot")]
     if max_flag:
         flagged = F.when(F.col(max_flag), F.col("_lcum"))
         rows = rows.withColumn("_lpeak", F.max(flagged).over(upto))
         chunk_aggs.append(F.max(flagged).alias("_cpeak"))
-    chunks = rows.groupBy(*keys, "_chunk").agg(*chunk_aggs)
+    # Sums alone need no order: they are taken before the rows are sorted.
+    chunks = (rows if max_flag else cut).groupBy(*keys, "_chunk").agg(*chunk_aggs)
     before = (Window.partitionBy(*keys).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_ctot").over(before), F.lit(0)))
