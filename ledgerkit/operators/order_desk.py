@@ -1,15 +1,20 @@
 """The whole request log of the order desk on one shared state, in ``seq`` order.
 
 Placed lines can be updated, deleted and cancelled by later calls, and an
-update moves the stock that decides later placements. Two facts keep this
-parallel:
+update moves the stock that decides later placements. All of this stays within
+a product, apart from cancelled orders, which are known beforehand. So the
+calls of a product are run one after another in a single pass, with the
+products spread over the tasks (``_run_products``).
+
+A product with more calls than one task should take is settled in passes, each
+of them parallel within the product. Two facts allow this:
 
 - Given which place calls pass, the life of every line follows from the calls
   about its (order, product) pair alone (``line_states``).
 - Given how updates move stock, which place calls pass is an admission run
   over all products at once (``admission.admit``).
 
-``settle`` alternates between the two until nothing changes. The result is
+``_settle_busy`` alternates between the two until nothing changes. The result is
 that of one call after another: a decision depends on earlier calls only, so
 in every pass at least the first wrong one of each product is put right, and
 a state without a change has none. Only products whose stock moves changed
@@ -18,14 +23,17 @@ are decided again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerkit.operators import admission
 from ledgerkit.operators.orders import LINE_COLUMNS, PAIR, calls_of, max_line_id
-from ledgerkit.operators.scan import prefix_scan
+from ledgerkit.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_scan
 from ledgerkit.session import stored
 
 VALUES = ["quantity", "unit_price", "discount"]
@@ -110,26 +118,94 @@ def _stock_moves(actions: DataFrame, lines: DataFrame, decisions: DataFrame, can
         .select("seq", "product_id", (F.col("quantity") - F.col("old")).alias("quantity"))
 
 
-def settle(actions: DataFrame, headers: DataFrame, lines: DataFrame, products: DataFrame,
-           rows_per_chunk: int | None = None) -> Desk:
-    """Run the log. Actions match exactly, null keys match nothing, and removals restock nothing."""
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run the calls of one product after another; ``_first`` marks where a product begins.
+
+    ``taken`` is what a call took from the stock.
+    """
+    stock, lines = None, {}                              # by order: how many lines it has, and the first one's quantity
+    for batch in batches:
+        accepted, after, moved = [], [], []
+        columns = ["_first", "_stock0", "kind", "order_id", "quantity"]
+        for first, start, kind, order, quantity in zip(*[batch.column(c).to_pylist() for c in columns]):
+            if first:
+                stock, lines = start, {}
+            count, held = lines.get(order, (0, None))
+            passes, taken = False, 0
+            if kind == "place":
+                passes = stock is not None and quantity is not None and stock >= quantity
+                taken = quantity if passes else 0
+            elif kind == "update":
+                if count == 1 and held is not None and quantity is not None:
+                    taken = quantity - held
+                    lines[order] = 1, quantity
+            elif kind != "line":
+                lines.pop(order, None)
+            if passes or kind == "line":
+                lines[order] = count + 1, held if count else quantity
+            if stock is not None:
+                stock -= taken
+            accepted.append(passes)
+            after.append(stock)
+            moved.append(taken)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(accepted, pa.bool_()), pa.array(after, pa.int64()), pa.array(moved, pa.int64())],
+            [*batch.schema.names, "accepted", "stock_after", "taken"])
+
+
+def _run_products(calls: DataFrame, lines: DataFrame, cancels: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decisions on place calls and the stock moves of updates, each product's calls in one task."""
+    events = calls.unionByName(lines.withColumn("kind", F.lit("line")), allowMissingColumns=True) \
+        .unionByName(cancels.withColumn("kind", F.lit("cancel_order")), allowMissingColumns=True)
+    rows = admission.in_product_order(events, products, F.asc_nulls_first("seq"), "line_id")
+    schema = T.StructType(rows.schema.fields + [
+        T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.LongType()),
+        T.StructField("taken", T.LongType())])
+    run = stored(rows.mapInArrow(_one_by_one, schema).where("kind = 'place' OR kind = 'update' AND taken != 0"), "desk-run")
+    decisions = run.where("kind = 'place'").withColumn("_known", F.col("_stock0").isNotNull()) \
+        .withColumn("stock_after", F.col("stock_after").cast("int"))
+    return (decisions.select("seq", *PAIR, *VALUES, *admission.DECISION_COLUMNS),
+            run.where("kind = 'update'").select("seq", "product_id", F.col("taken").cast("int").alias("quantity")))
+
+
+def _settle_busy(actions: DataFrame, lines: DataFrame, cancels: DataFrame, updated: DataFrame, products: DataFrame,
+                 rows_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Decisions on place calls and the stock moves of updates, in passes over all calls (see the module text)."""
     calls = calls_of(actions, "place").select("seq", *PAIR, *VALUES)
-    cancels = stored(cancelling_calls(actions, headers), "order-cancels")
-    updated = stored(_pairs_of(calls_of(actions, "update")), "updated-pairs")
-    held = stored(lines.join(updated, PAIR, "left_semi"), "updated-lines")
     decisions = stored(admission.admit(calls, products, rows_per_chunk), "desk-decisions")
     moves = actions.sparkSession.createDataFrame([], "seq long, product_id long, quantity int")
     while True:
-        found = stored(_stock_moves(actions, held, decisions, cancels, updated), "stock-moves")
+        found = stored(_stock_moves(actions, lines, decisions, cancels, updated), "stock-moves")
         other = moves.exceptAll(found).union(found.exceptAll(moves)).select("product_id").distinct()
         changed = stored(other, "products-to-decide")
         moves = found
         if changed.isEmpty():
-            break
+            return decisions, moves
         again = calls.withColumn("forced", F.lit(False)).unionByName(
             moves.withColumn("forced", F.lit(True)), allowMissingColumns=True).join(changed, "product_id", "left_semi")
         redone = admission.admit(again, products, rows_per_chunk, forced="forced").where("NOT forced").drop("forced")
         decisions = stored(decisions.join(changed, "product_id", "left_anti").unionByName(redone), "desk-decisions")
+
+
+def settle(actions: DataFrame, headers: DataFrame, lines: DataFrame, products: DataFrame,
+           rows_per_chunk: int | None = None) -> Desk:
+    """Run the log. Actions match exactly, null keys match nothing, and removals restock nothing."""
+    cancels = stored(cancelling_calls(actions, headers), "order-cancels")
+    updated = stored(_pairs_of(calls_of(actions, "update")), "updated-pairs")
+    held = stored(lines.join(updated, PAIR, "left_semi"), "updated-lines")
+    cancelled = cancels.join(updated, "order_id")
+    places, changes = F.col("action") == "place", F.col("action").isin("update", "delete_line")
+    calls = actions.where(places | (changes & F.col("order_id").isNotNull() & F.col("product_id").isNotNull())) \
+        .select("seq", F.col("action").alias("kind"), *PAIR, *VALUES)
+    chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    busy = admission.busy_products(calls.select("product_id").union(held.select("product_id"))
+                                   .union(cancelled.select("product_id")), chunk)
+    few = lambda frame: frame.where(~admission.is_busy(busy)) if busy else frame
+    decisions, moves = _run_products(few(calls), few(held), few(cancelled), products)
+    if busy:
+        many = admission.is_busy(busy)
+        more = _settle_busy(actions.where(many), held.where(many), cancels, updated.where(many), products, chunk)
+        decisions, moves = decisions.unionByName(more[0]), moves.unionByName(more[1])
     prices = products.select("product_id", F.col("unit_price").alias("_list_price"))
     placed = decisions.where("accepted").join(prices, "product_id", "left").withColumn(
         "unit_price", F.coalesce("unit_price", "_list_price")).select("seq", *PAIR, *VALUES)

@@ -75,3 +75,18 @@ def test_an_empty_log_changes_nothing(spark, sf0001):
     assert order_desk.outcomes(spark.createDataFrame([], SCHEMAS["order_actions"]), desk).isEmpty()
     assert order_desk.lines_left(desk).exceptAll(lines).isEmpty()
     assert order_desk.stock_left(desk, products).exceptAll(products).isEmpty()
+
+
+def test_products_with_few_calls_are_run_in_one_pass(spark, monkeypatch):
+    """An update refills the stock that a later call needs; no pass over all calls has to find that out."""
+    def passes(*args):
+        raise AssertionError("settled in passes")
+    monkeypatch.setattr(order_desk, "_settle_busy", passes)
+    call = lambda seq, action, order, quantity: (seq, action, order, 1, None, quantity, None, None, None)
+    actions = spark.createDataFrame([call(1, "place", 1, 5), call(2, "place", 2, 4), call(3, "update", 1, 1),
+                                     call(4, "place", 3, 4)], SCHEMAS["order_actions"])
+    products = spark.createDataFrame([(1, "p", None, Decimal(7), 5, None, None, None, False)], SCHEMAS["products"])
+    empty = [spark.createDataFrame([], SCHEMAS[name]) for name in ("order_headers", "order_lines")]
+    desk = order_desk.settle(actions, *empty, products)
+    assert {r.seq: r.accepted for r in desk.decisions.collect()} == {1: True, 2: False, 4: True}
+    assert order_desk.stock_left(desk, products).first().units_in_stock == 0
