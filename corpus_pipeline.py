@@ -31,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     Null texts score as empty ones. Without labels all documents stay.
     """
     labels = table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    ranker = quality_ranking.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    ranker = quality_ranking.fit_with_labels(docs, labels)
     return _kept(docs, lambda d: quality_ranking.score(d, ranker).where(F.col("score") >= quality_ranking.THRESHOLD))
 
 

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerkit.llm.flat import text_batches, words_of
 from ledgerkit.llm.store import stored
@@ -144,20 +145,41 @@ def fit_pairs(rows: DataFrame, penalty: float = 6e-5, steps: int = 25) -> Ranker
     return Ranker(weights, float(cut))
 
 
+def _described(rows: DataFrame) -> DataFrame:
+    """``rows`` with features ``x`` in place of ``text``."""
+    others = [c for c in rows.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches, "text"):
+            x = pa.array(list(features(texts).astype(np.float32)), pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([x, *map(batch.column, others)], ["x", *others])
+
+    kept = [T.StructField("x", T.ArrayType(T.FloatType())), *[rows.schema[c] for c in others]]
+    return rows.mapInArrow(run, T.StructType(kept))
+
+
+def _good(label_col: str) -> Column:
+    return (F.col(label_col).cast("int") == 1).alias("good")
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> Ranker:
     """Fit on all labelled texts, copies one by one.
 
     Rows without a label are left out. An empty table gives a ranker that keeps all.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("good"))
+    rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), _good(label_col))
+    return fit_pairs(stored(_described(rows), "labelled-features"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches, "text"):
-            x = pa.array(list(features(texts).astype(np.float32)), pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([x, batch.column("good")], ["x", "good"])
 
-    return fit_pairs(stored(rows.mapInArrow(run, "x array<float>, good boolean"), "labelled-features"))
+def fit_with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    label_col: str = "label") -> Ranker:
+    """``fit`` on the documents that have a row in ``labels``, which is a table of its own.
+
+    Labels meet the features of their documents, so that no text is sent between executors.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), _good(label_col))
+    rows = _described(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).join(known, "id")
+    return fit_pairs(stored(rows.select("x", "good"), "labelled-features"))
 
 
 def score(docs: DataFrame, ranker: Ranker, text_col: str = "text") -> DataFrame:

@@ -50,7 +50,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    ranker = quality_ranking.fit(docs.join(labels.where(~held_out), "doc_id"))
+    ranker = quality_ranking.fit_with_labels(docs.where(~held_out), labels.where(~held_out))
     return quality_ranking.score(docs, ranker).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted"))

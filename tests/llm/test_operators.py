@@ -293,3 +293,13 @@ def test_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, monkeyp
     sent.clear()
     near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).count()
     assert len(sent) == 1 and in_blocks <= 2 * sent[0]
+
+
+def test_labels_join_features_and_not_texts(spark, monkeypatch):
+    """The texts are made up for the test."""
+    monkeypatch.setattr(quality_ranking, "fit_pairs", lambda rows: sorted((r.good, list(r.x)) for r in rows.collect()))
+    docs = spark.createDataFrame([(i, "Plain words, in order." if i % 2 else "$$ ## 12 || <>") for i in range(8)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5)] + [(6, None), (99, 1)], "doc_id long, label int")
+    found = quality_ranking.fit_with_labels(docs, labels)
+    assert len(found) == 5 and found == quality_ranking.fit(docs.join(labels, "doc_id"))
