@@ -19,36 +19,57 @@ WINDOW = 200
 
 def small_suffixes(text: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller than their successors; not the last one."""
-    n = len(text)
     change = np.flatnonzero(text[1:] != text[:-1])       # last place of each run of one symbol
-    small = np.zeros(n, dtype=bool)
-    ends = np.searchsorted(change, np.arange(n))
-    inside = ends < len(change)
-    at = change[ends[inside]]
-    small[inside] = text[at] < text[at + 1]
-    return small
+    small = np.repeat(text[change] < text[change + 1], np.diff(change, prepend=-1))
+    return np.append(small, np.zeros(len(text) - len(small), dtype=bool))
+
+
+def sorting(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The order of ``keys`` (uint64, below 2**bits), equal ones as they come.
+
+    Keys that leave room for their places are sorted together with these as
+    plain numbers, several times as fast as ``argsort``.
+    """
+    room = len(keys).bit_length()
+    if bits + room > 64:
+        return np.argsort(keys, kind="stable")
+    packed = np.sort(keys << np.uint64(room) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << room) - 1)).astype(np.int64)
+
+
+def ranks(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each key among the distinct ones."""
+    order = sorting(keys, bits)
+    inorder = keys[order]
+    rank = np.zeros(len(keys), dtype=np.uint64)
+    rank[order[1:]] = np.cumsum(inorder[1:] != inorder[:-1])
+    return rank
 
 
 def direct_order(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """``suffixes`` sorted by their first ``depth`` symbols, eight at a time; ties need another look."""
-    padded = np.concatenate([text, np.zeros(depth + 8, dtype=np.uint8)])
-    eight = np.zeros(len(text) + depth + 1, dtype=np.uint64)
-    for i in range(8):
-        eight = (eight << np.uint64(8)) | padded[i:i + len(eight)]
-    order = suffixes[np.argsort(eight[suffixes], kind="stable")]
-    group = np.cumsum(np.append(True, eight[order][1:] != eight[order][:-1])) if len(order) else order
-    tied, done = np.arange(len(order)), 8
-    while done < depth:
-        alone = np.append(True, group[1:] != group[:-1]) & np.append(group[1:] != group[:-1], True)
-        tied, group = tied[~alone], group[~alone]
-        if not len(tied):
-            break
+    """``suffixes`` sorted by their first ``depth`` symbols, ten at a time; ties need another look.
+
+    Ten symbols are compared by their rank among all such strings of the text,
+    which is found from the ranks of their halves.
+    """
+    n = len(text) + depth + 10
+    padded = np.append(text, np.zeros(depth + 15, dtype=np.uint8))
+    five = np.zeros(n, dtype=np.uint64)
+    for i in range(5):
+        five = five << np.uint64(8) | padded[i:i + n]
+    half, bits = ranks(five, 40), n.bit_length()
+    ten = ranks(half[:-5] << np.uint64(bits) | half[5:], 2 * bits)
+    order, tied, done = suffixes.copy(), np.arange(len(suffixes)), 0
+    group = np.zeros(len(suffixes), dtype=np.uint64)
+    while done < depth and len(tied):
         own = order[tied]
-        key = eight[own + done]
-        again = np.lexsort((key, group))
+        key = group << np.uint64(bits) | ten[own + done]
+        again = sorting(key, bits + int(group[-1]).bit_length())
         order[tied], key = own[again], key[again]
-        group = np.cumsum(np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1])))
-        done += 8
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        left = ~(new[1:] & new[:-1])
+        tied, group = tied[left], np.cumsum(new[:-1][left]).astype(np.uint64)
+        done += 10
     return order
 
 

@@ -98,6 +98,19 @@ def test_suffix_array_orders_all_suffixes():
         assert order.tolist() == sorted(range(500), key=lambda i: raw[i:])
 
 
+def test_long_ties_are_sorted_ten_symbols_at_a_time(monkeypatch):
+    """Two texts of 300 equal symbols, and keys with and without room for their places."""
+    sorts, sorting = [], suffix_dedup.sorting
+    monkeypatch.setattr(suffix_dedup, "sorting", lambda *args: sorts.append(args) or sorting(*args))
+    half = np.random.default_rng(2).integers(0, 256, 300).astype(np.uint8)
+    text = np.append(half, half)
+    order = suffix_dedup.direct_order(text, np.arange(400), 200)
+    assert [text[i:i + 200].tobytes() for i in order] == sorted(text[i:i + 200].tobytes() for i in range(400))
+    assert len(sorts) <= 2 + 200 / 10
+    keys = np.array([7, 3, 7, 0, 3], dtype=np.uint64)
+    assert sorting(keys, 3).tolist() == sorting(keys, 64).tolist() == [3, 1, 4, 0, 2]
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300])
 def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
