@@ -148,13 +148,21 @@ def is_busy(busy: list[int]) -> Column:
     return F.coalesce(F.col("product_id").isin(busy), F.lit(False))
 
 
+def values_of(batch: pa.RecordBatch, columns: list[str]) -> list[list]:
+    """Columns of numbers, flags or texts without nulls as lists, null numbers and flags as None.
+
+    Whole columns are converted at once, which ``to_pylist`` does value by value.
+    """
+    return [batch.column(c).to_pandas(integer_object_nulls=True).tolist() for c in columns]
+
+
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide the calls of one product after another; ``_first`` marks where a product begins."""
     stock = None
     for batch in batches:
         accepted, after = [], []
         columns = ["_first", "_stock0", "quantity", "_forced"]
-        for first, start, quantity, forced in zip(*[batch.column(c).to_pylist() for c in columns]):
+        for first, start, quantity, forced in zip(*values_of(batch, columns)):
             if first:
                 stock = start
             passes = stock is not None and quantity is not None and (forced or stock >= quantity)

@@ -127,7 +127,7 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         accepted, after, moved = [], [], []
         columns = ["_first", "_stock0", "kind", "order_id", "quantity"]
-        for first, start, kind, order, quantity in zip(*[batch.column(c).to_pylist() for c in columns]):
+        for first, start, kind, order, quantity in zip(*admission.values_of(batch, columns)):
             if first:
                 stock, lines = start, {}
             count, held = lines.get(order, (0, None))

@@ -7,9 +7,10 @@ import os
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from ledgerkit.operators import order_desk
+from ledgerkit.operators import admission, order_desk
 from ledgerkit.plans import order_jobs
 from ledgerkit.sources import snapshots
 from ledgerkit.sources.tables import SCHEMAS, read_table
@@ -90,3 +91,11 @@ def test_products_with_few_calls_are_run_in_one_pass(spark, monkeypatch):
     desk = order_desk.settle(actions, *empty, products)
     assert {r.seq: r.accepted for r in desk.decisions.collect()} == {1: True, 2: False, 4: True}
     assert order_desk.stock_left(desk, products).first().units_in_stock == 0
+
+
+def test_columns_become_lists_of_exact_values():
+    """Large numbers next to nulls stay whole numbers."""
+    columns = {"stock": [None, 2**62 + 1], "known": [None, True], "kind": ["place", "update"], "none": [None, None]}
+    types = [pa.int64(), pa.bool_(), pa.string(), pa.int32()]
+    batch = pa.RecordBatch.from_arrays(list(map(pa.array, columns.values(), types)), list(columns))
+    assert admission.values_of(batch, list(columns)) == list(columns.values())
