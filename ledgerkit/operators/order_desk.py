@@ -251,9 +251,9 @@ def _lookups(actions: DataFrame, desk: Desk, rows_per_chunk: int | None) -> Data
     added = desk.created.select("order_id", F.coalesce("seq", first).alias("seq"), F.lit(1).alias("n"))
     removed = desk.states.where("kind IN ('delete_line', 'cancel_order')").select(
         "order_id", "seq", -F.col("live").alias("n"))
-    events = added.union(removed).join(orders, "order_id", "left_semi") \
-        .union(calls.where("order_id IS NOT NULL").select("order_id", "seq", F.lit(0))) \
-        .groupBy("order_id", "seq").agg(F.sum("n").alias("n"))
+    events = stored(added.union(removed).join(orders, "order_id", "left_semi")
+                    .union(calls.where("order_id IS NOT NULL").select("order_id", "seq", F.lit(0)))
+                    .groupBy("order_id", "seq").agg(F.sum("n").alias("n")), "line-counts")
     kwargs = {"rows_per_chunk": rows_per_chunk} if rows_per_chunk else {}
     counted = prefix_scan(events, ["order_id"], "seq", "n", **kwargs).select("order_id", "seq", "_cum")
     return calls.join(counted, ["order_id", "seq"], "left").select("seq", _found(F.col("_cum") > 0, "found"))
